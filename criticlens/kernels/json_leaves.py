@@ -1,0 +1,45 @@
+"""Flattening nested metrics."""
+
+import json
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
+
+_LEAF = pa.struct({"metric": pa.string(), "number_value": pa.float64(), "text_value": pa.string()})
+
+
+def _walk(tree: Mapping, prefix: str) -> Iterator[tuple[str, object]]:
+    for key, value in tree.items():
+        if isinstance(value, Mapping):
+            yield from _walk(value, f"{prefix}{key}.")
+        else:
+            yield f"{prefix}{key}", value
+
+
+def leaves(tree: Mapping) -> list[tuple[str, float | None, str | None]]:
+    """Each leaf's dotted path, and its value if that is a number or a text."""
+    return [
+        (
+            path,
+            float(value) if isinstance(value, int | float) and not isinstance(value, bool) else None,
+            value if isinstance(value, str) else None,
+        )
+        for path, value in dict(_walk(tree, "")).items()
+    ]
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _leaves_of_document(document: str | None) -> list | None:
+    try:
+        tree = json.loads(document or "", parse_int=float, parse_constant=_refuse)
+    except ValueError:
+        return None
+    return leaves(tree) if isinstance(tree, dict) else None
+
+
+def leaves_of_documents(documents: pa.Array) -> pa.Array:
+    """The leaves of each text that is a well-formed JSON object; null for all others."""
+    return pa.array(map(_leaves_of_document, documents.to_pylist()), pa.list_(_LEAF))
