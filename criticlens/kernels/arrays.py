@@ -15,3 +15,9 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     height, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Every row scaled to length 1; a row of zeros stays as it is."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)

@@ -57,7 +57,8 @@ class SentimentModel(LinearTextModel):
     def fit(self, documents: DataFrame) -> "SentimentModel":
         """Learn from all these rows of `text_cleaned` and `label`."""
         vectoriser = self.vectoriser.fit(documents)
-        with term_matrix(documents, vectoriser, F.col("label") == POSITIVE) as matrix:
+        is_positive = (F.col("label") == POSITIVE).cast("int")
+        with term_matrix(documents, vectoriser, is_positive) as matrix:
             sizes = (matrix.height - matrix.target_sum, matrix.target_sum)
             weights = [matrix.height / (2 * max(size, 1)) for size in sizes]
             loss = LogLoss(*weights) if self.balanced else LogLoss()

@@ -11,6 +11,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from criticlens.kernels.arrays import to_matrix
 from criticlens.kernels.sparse import SparseRows
 from criticlens.models.vectoriser import Vectoriser
 
@@ -44,6 +45,10 @@ class TermMatrix:
         partial_sums = self._blocks.mapPartitions(partition_sum)
         return partial_sums.treeAggregate(0.0, np.add, np.add, depth) + next(partition_sum([]))
 
+    def gram_times(self, vectors: np.ndarray) -> np.ndarray:
+        """One pass: each row of `vectors` multiplied by the matrix and then by its transpose."""
+        return self.sum(lambda rows, _: np.array([rows.transposed_dot(rows.dot(v)) for v in vectors]))
+
     def merge_small_tasks(self) -> None:
         """Prepare for many light passes. A matrix of well-filled partitions stays as it is."""
         tasks = max(1, math.ceil(self.entries / _ENTRIES_PER_TASK))
@@ -67,10 +72,12 @@ def term_matrix(
         for batch in batches:
             rows = encoder.encode(batch["terms"])
             columns, values = rows.columns.astype(column_type), rows.values.astype(np.float32)
-            block = rows.lengths, columns, values, batch["target"].to_numpy()
+            given = batch["target"]
+            targets = to_matrix(given) if pa.types.is_list(given.type) else given.to_numpy()
+            block = rows.lengths, columns, values, targets.astype(float)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    targets = (F.lit(0) if target is None else target).cast("double").alias("target")
+    targets = (F.lit(0) if target is None else target).alias("target")
     packed = documents.select(vectoriser.token_lists().alias("terms"), targets).mapInArrow(
         pack, "block binary"
     )

@@ -96,7 +96,7 @@ def _singular_axes(matrix: TermMatrix, count: int) -> np.ndarray:
         block = _new_directions(candidates, basis)
         if not len(block):
             break
-        candidates = _gram_times(matrix, block)
+        candidates = matrix.gram_times(block)
         basis, images = np.vstack([basis, block]), np.vstack([images, candidates])
         captured = energies[-count:].sum()
         energies, mixtures = np.linalg.eigh(basis @ images.T)
@@ -105,10 +105,6 @@ def _singular_axes(matrix: TermMatrix, count: int) -> np.ndarray:
     return _strongest_axes(energies[-count:], mixtures[:, -count:].T @ basis, count)
 
 
-def _gram_times(matrix: TermMatrix, block: np.ndarray) -> np.ndarray:
-    return matrix.sum(lambda rows, _: np.array([rows.transposed_dot(rows.dot(v)) for v in block]))
-
-
 def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Orthonormal rows that span what the candidates add to an orthonormal basis."""
     for _ in range(2):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from criticlens.functions.labels import verdict_label
 from criticlens.jobs import experiments, scoring
-from criticlens.operators import lexicon, wording
+from criticlens.operators import lemmas, lexicon, wording
 from criticlens.plans.staging import stage_reviews
 from criticlens.reports import sketches, words
 from criticlens.sources.tables import read_table
@@ -52,6 +52,18 @@ def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lemmatised_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's content words beside their dictionary forms."""
+    stop_words = read_table(spark, data_dir, "stop_words")
+    return lemmas.lemmatise(stage_reviews(spark, data_dir), stop_words).withColumns(
+        {
+            "token_count": F.size("lemmas"),
+            "unique_lemmas": F.size(F.array_distinct("lemmas")),
+            "lemmas_text": F.concat_ws(" ", "lemmas"),
+        }
+    )
+
+
 def token_frequency_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often positive and negative reviews use each content word."""
     label = verdict_label(F.col("review_type_encoded"))
