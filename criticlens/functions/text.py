@@ -10,7 +10,7 @@ WORD_CHARACTERS = r"\p{L}\p{N}_"
 _TAG = r"<[^>]++>"
 _LINK = rf"(?:https?://|www\.){NON_SPACE}+"
 _LOOSE_LINK = rf"(?:http|www\.){NON_SPACE}+"
-_ASCII_PUNCTUATION = r"\p{Punct}+"
+_ASCII_PUNCTUATION = r"\p{Punct}"
 # Emoji and other symbols: everything from U+24C2 up, and four code points below it.
 _SYMBOLS = r"[\x{24C2}-\x{10FFFF}\x{200D}\x{231A}\x{23CF}\x{23E9}]+"
 _STATED_FRACTION = rf"\p{{Nd}}{SPACE}*+(?:/|out of){SPACE}*+\p{{Nd}}"
@@ -24,8 +24,14 @@ def or_empty(text: Column) -> Column:
 
 def squeeze(text: Column, gap: str = SPACE) -> Column:
     """Turn each run of `gap` characters into one space and trim the ends."""
-    # The lookahead skips lone spaces, so that most texts are not rebuilt word by word.
-    return F.trim(F.regexp_replace(text, rf"(?! (?!{gap})){gap}++", " "))
+    return F.trim(F.regexp_replace(text, f"{gap}+", " "))
+
+
+def _without_markup(text: Column, filler: str, link: str = _LINK) -> Column:
+    """Replace tags and then links. Most texts have neither, and plain searches show that faster."""
+    may_have_any = text.contains("<") | text.contains("http") | text.contains("www.")
+    stripped = F.regexp_replace(F.regexp_replace(text, _TAG, filler), link, filler)
+    return F.when(may_have_any, stripped).otherwise(or_empty(text))
 
 
 def clean_text(text: Column) -> Column:
@@ -34,9 +40,7 @@ def clean_text(text: Column) -> Column:
     Markup, links and ASCII punctuation go. So do digits, because a score restated in the prose
     would hand the answer to the model that predicts scores.
     """
-    untagged = F.regexp_replace(or_empty(text), _TAG, " ")
-    prose = F.regexp_replace(untagged, _LINK, " ")
-    return squeeze(lower_without_punctuation(prose), rf"[{SPACE}\p{{Nd}}]")
+    return squeeze(lower_without_punctuation(_without_markup(text, " ")), rf"[{SPACE}\p{{Nd}}]")
 
 
 def clean_keeping_digits(text: Column) -> Column:
@@ -46,15 +50,12 @@ def clean_keeping_digits(text: Column) -> Column:
 
 def clean_any_language(text: Column) -> Column:
     """Lower-case text without markup and links; punctuation, digits and diacritics stay."""
-    untagged = F.regexp_replace(or_empty(text), _TAG, "")
-    return F.lower(squeeze(F.regexp_replace(untagged, _LOOSE_LINK, "")))
+    return F.lower(squeeze(_without_markup(text, "", _LOOSE_LINK)))
 
 
 def without_markup_and_emoji(text: Column) -> Column:
     """Delete tags, then links, then symbols, leaving nothing in their place."""
-    for pattern in (_TAG, _LINK, _SYMBOLS):
-        text = F.regexp_replace(text, pattern, "")
-    return text
+    return F.regexp_replace(_without_markup(text, ""), _SYMBOLS, "")
 
 
 def lower_without_punctuation(text: Column) -> Column:

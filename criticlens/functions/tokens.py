@@ -1,10 +1,10 @@
-"""Splitting texts into words and terms, and statistics over the pieces."""
+"""Splitting texts into words, and statistics over them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from criticlens.functions.numeric import ratio_or_zero
-from criticlens.functions.text import NON_SPACE, WORD_CHARACTERS, or_empty
+from criticlens.functions.text import NON_SPACE, or_empty
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -26,30 +26,6 @@ def words_and_gaps(text: Column) -> Column:
     return _matches(text, r"\p{L}++(?:['\x{2019}]\p{L}++)*+|\P{L}++")
 
 
-def model_tokens(text: Column) -> Column:
-    """The runs of two or more letters, numbers or underscores, from which terms are made."""
-    return _matches(text, f"[{WORD_CHARACTERS}]{{2,}}")
-
-
-def ngrams(tokens: Column, longest: int) -> Column:
-    """Every run of 1 to `longest` consecutive tokens, joined by spaces."""
-    if longest == 1:
-        return tokens
-    # Binding the array to a lambda variable evaluates it once, rather than once per token.
-    return F.transform(
-        F.array(tokens),
-        lambda bound: F.concat(bound, *(_runs(bound, n) for n in range(2, longest + 1))),
-    )[0]
-
-
-def _runs(tokens: Column, length: int) -> Column:
-    count = F.greatest(F.size(tokens) - (length - 1), F.lit(0))
-    return F.transform(
-        F.slice(tokens, 1, count),
-        lambda first, at: F.concat_ws(" ", first, *(tokens[at + n] for n in range(1, length))),
-    )
-
-
 def word_statistics(pieces: Column) -> dict[str, Column]:
     """word_count, avg_word_length and lexical_diversity of an array of words; 0 if it is empty."""
     count = F.size(pieces)

@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from criticlens.kernels.terms import occurrences
+
 
 class SparseRows(NamedTuple):
     """Compressed sparse rows: the number of entries of each, and all entries in row order."""
@@ -37,28 +39,22 @@ class SparseRows(NamedTuple):
 
 
 class TermEncoder(NamedTuple):
-    """Turns lists of tokens into matrix rows: term counts or, given `idf`, unit-length TF-IDF."""
+    """Turns texts into matrix rows: term counts or, given `idf`, unit-length TF-IDF."""
 
     terms: pa.Array
     longest: int
     idf: np.ndarray | None
     sublinear: bool
 
-    def counts(self, documents: pa.ListArray) -> SparseRows:
-        """How often each document holds each vocabulary term, a run of up to `longest` tokens."""
-        width, tokens = len(self.terms), documents.flatten().cast(self.terms.type)
-        rows = np.arange(len(documents)).repeat(documents.value_lengths().to_numpy())
-        found = []
-        for length in range(1, self.longest + 1):
-            starts = max(len(tokens) - length + 1, 0)
-            words = (tokens[shift : shift + starts] for shift in range(length))
-            runs = pc.binary_join_element_wise(*words, " ")
-            ids = pc.index_in(runs, self.terms).fill_null(-1).to_numpy()
-            within_document = rows[:starts] == rows[length - 1 :]
-            found.append((rows[:starts] * width + ids)[within_document & (ids >= 0)])
+    def counts(self, texts: pa.Array) -> SparseRows:
+        """How often each text holds each vocabulary term."""
+        width, found = len(self.terms), []
+        for rows, ids, terms in occurrences(texts, self.longest):
+            columns = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()[ids]
+            found.append((rows * width + columns)[columns >= 0])
         cells, counts = np.unique(np.concatenate(found), return_counts=True)
         rows, columns = np.divmod(cells, max(width, 1))
-        lengths = np.bincount(rows, minlength=len(documents))
+        lengths = np.bincount(rows, minlength=len(texts))
         return SparseRows(lengths, columns, counts.astype(float), width)
 
     def weigh(self, counts: SparseRows) -> SparseRows:
@@ -68,6 +64,6 @@ class TermEncoder(NamedTuple):
         frequency = 1 + np.log(counts.values) if self.sublinear else counts.values
         return counts._replace(values=frequency * self.idf[counts.columns]).with_unit_rows()
 
-    def encode(self, documents: pa.ListArray) -> SparseRows:
-        """The model's input for these documents."""
-        return self.weigh(self.counts(documents))
+    def encode(self, texts: pa.Array) -> SparseRows:
+        """The model's input for these texts."""
+        return self.weigh(self.counts(texts))

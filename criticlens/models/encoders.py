@@ -84,11 +84,11 @@ class DistilledEncoder:
         encoder, mean, word_vectors = self.vectoriser.encoder(), self.mean, self.word_vectors
 
         @F.arrow_udf("array<double>")
-        def sentence_vectors(documents: pa.Array) -> pa.Array:
-            rows = encoder.encode(documents)
+        def sentence_vectors(texts: pa.Array) -> pa.Array:
+            rows = encoder.encode(texts)
             return to_lists(unit_rows(mean + np.column_stack([rows.dot(v) for v in word_vectors])))
 
-        return sentence_vectors(self.vectoriser.token_lists())
+        return sentence_vectors("text_cleaned")
 
 
 def _ridge(matrix: TermMatrix, outputs: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:

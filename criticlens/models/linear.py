@@ -32,10 +32,10 @@ class LinearTextModel:
         encoder, coefficients = self.vectoriser.encoder(), self.coefficients
 
         @F.arrow_udf("double")
-        def weighted_terms(documents: pa.Array) -> pa.Array:
-            return pa.array(encoder.encode(documents).dot(coefficients))
+        def weighted_terms(texts: pa.Array) -> pa.Array:
+            return pa.array(encoder.encode(texts).dot(coefficients))
 
-        return weighted_terms(self.vectoriser.token_lists()) + self.intercept
+        return weighted_terms("text_cleaned") + self.intercept
 
     def term_table(self, spark: SparkSession) -> DataFrame:
         """Every vocabulary term with its doc_count and coefficient."""

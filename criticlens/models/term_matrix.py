@@ -70,7 +70,7 @@ def term_matrix(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = encoder.encode(batch["terms"])
+            rows = encoder.encode(batch["text_cleaned"])
             columns, values = rows.columns.astype(column_type), rows.values.astype(np.float32)
             given = batch["target"]
             targets = to_matrix(given) if pa.types.is_list(given.type) else given.to_numpy()
@@ -78,9 +78,7 @@ def term_matrix(
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     targets = (F.lit(0) if target is None else target).alias("target")
-    packed = documents.select(vectoriser.token_lists().alias("terms"), targets).mapInArrow(
-        pack, "block binary"
-    )
+    packed = documents.select("text_cleaned", targets).mapInArrow(pack, "block binary")
     blocks = packed.rdd.map(lambda row: bytes(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield TermMatrix(blocks, len(encoder.terms))

@@ -76,11 +76,11 @@ class LatentSpace:
         encoder, axes = self.vectoriser.encoder(), self.axes
 
         @F.arrow_udf("array<double>")
-        def latent_position(documents: pa.Array) -> pa.Array:
-            rows = encoder.encode(documents)
+        def latent_position(texts: pa.Array) -> pa.Array:
+            rows = encoder.encode(texts)
             return to_lists(np.column_stack([rows.dot(axis) for axis in axes]))
 
-        return latent_position(self.vectoriser.token_lists())
+        return latent_position("text_cleaned")
 
 
 def _singular_axes(matrix: TermMatrix, count: int) -> np.ndarray:

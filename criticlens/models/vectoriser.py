@@ -1,5 +1,6 @@
 """Vocabularies of words and phrases, and the term weights of documents under them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -8,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from criticlens.errors import NotFittedError
-from criticlens.functions import tokens
 from criticlens.kernels.sparse import TermEncoder
+from criticlens.kernels.terms import term_counts
 from criticlens.operators.ranking import top_k
 
 
@@ -34,23 +35,20 @@ class Vectoriser:
     doc_counts: np.ndarray | None = None
     documents: int = 0
 
-    def token_lists(self) -> Column:
-        """The tokens of `text_cleaned`, of which terms are runs."""
-        return tokens.model_tokens(F.col("text_cleaned"))
-
     def choose_terms(self, documents: DataFrame) -> DataFrame:
         """The vocabulary with its counts, ranked by occurrences and then by term."""
-        # Listing a document's distinct terms before all its terms gives both counts from one
-        # aggregation, with no shuffle by document.
-        every = tokens.ngrams(self.token_lists(), self.longest).alias("every")
-        listed = documents.select(every).withColumn("once", F.array_distinct("every"))
-        mentions = listed.select(
-            F.size("once").alias("distinct"),
-            F.posexplode(F.concat("once", "every")).alias("at", "term"),
-        )
-        counts = mentions.groupBy("term").agg(
-            F.count_if(F.col("at") >= F.col("distinct")).alias("term_count"),
-            F.count_if(F.col("at") < F.col("distinct")).alias("doc_count"),
+        longest = self.longest
+
+        # A document lies within one batch, so both counts add up with no shuffle by document.
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from term_counts(batch["text_cleaned"], longest).to_batches()
+
+        counts = (
+            documents.select("text_cleaned")
+            .mapInArrow(count, "term string, term_count bigint, doc_count bigint")
+            .groupBy("term")
+            .agg(F.sum("term_count").alias("term_count"), F.sum("doc_count").alias("doc_count"))
         )
         common = counts.where(F.col("doc_count") >= self.min_documents)
         return top_k(common, self.max_terms, F.desc("term_count"), "term")
@@ -77,8 +75,8 @@ class Vectoriser:
         encoder = self.encoder()
 
         @F.arrow_udf("array<struct<term: string, occurrences: int, weight: double>>")
-        def term_weights(documents: pa.Array) -> pa.Array:
-            counts = encoder.counts(documents)
+        def term_weights(texts: pa.Array) -> pa.Array:
+            counts = encoder.counts(texts)
             fields = {
                 "term": encoder.terms.take(counts.columns),
                 "occurrences": counts.values.astype(np.int32),
@@ -88,4 +86,4 @@ class Vectoriser:
             offsets = np.r_[0, counts.lengths.cumsum()].astype(np.int32)
             return pa.ListArray.from_arrays(offsets, entries)
 
-        return term_weights(self.token_lists())
+        return term_weights("text_cleaned")

@@ -15,9 +15,9 @@ def look_up(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left
     no later step reuses. A plain join with an aggregate by the same key has neither. Joining on
     a struct of the keys guarantees both. It also makes null keys match each other.
     """
-    key = F.struct(*keys).alias("_key")
-    keyed = dimension.select(key, *(name for name in dimension.columns if name not in keys))
-    return facts.select("*", key).join(keyed, "_key", how).drop("_key")
+    key = F.struct(*keys)
+    keyed = dimension.withColumn("_key", key).drop(*keys)
+    return facts.withColumn("_key", key).join(keyed, "_key", how).drop("_key")
 
 
 def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:

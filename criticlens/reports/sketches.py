@@ -1,13 +1,15 @@
 """Estimates from fixed-size sketches, for data on which the exact answer is not worth a shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from criticlens.functions import tokens
 from criticlens.functions.numeric import or_else
+from criticlens.kernels.terms import term_counts
 from criticlens.operators.shapes import feature_values, with_empty_groups
+from criticlens.sources.files import materialise
 
 QUANTILE_FEATURES = (
     "word_count",
@@ -25,10 +27,8 @@ QUANTILE_ACCURACY = 5000
 DISTINCT_SKETCH_BITS = 14
 # A term is frequent if it makes up at least one in this many term occurrences.
 FREQUENT_ONE_IN = 5000
-# With this many counters, a count is overestimated by less than one in 18,000 occurrences.
-TERM_COUNTERS = 49_152
-# Term sketches are merged in this many groups first, so that no task merges one per input task.
-MERGE_GROUPS = 256
+# A batch reports a term only if it makes up more than one in this many of its occurrences.
+REPORTED_ONE_IN = 20_000
 
 
 def reach_counts(staged: DataFrame) -> DataFrame:
@@ -71,26 +71,33 @@ def feature_quantiles(rows: DataFrame, features: Sequence[str] = QUANTILE_FEATUR
 
 
 def frequent_terms(texts: DataFrame, longest: int = 3) -> DataFrame:
-    """The frequent phrases of `text_cleaned`, without shuffling the long tail of rare ones."""
-    terms = tokens.ngrams(tokens.model_tokens(F.col("text_cleaned")), longest)
-    counters, candidates = F.lit(TERM_COUNTERS), F.lit(2 * FREQUENT_ONE_IN)
-    group = (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
-    term, sketch = F.col("term"), F.col("sketch")
-    merged = (
-        texts.select(group, F.explode(terms).alias("term"))
-        .groupBy("merge_group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", term, counters).alias("sketch"),
-            F.count("*").alias("total_terms"),
-        )
-        .agg(
-            F.call_function("approx_top_k_combine", sketch, counters).alias("sketch"),
-            F.sum("total_terms").alias("total_terms"),
-        )
+    """The frequent phrases of `text_cleaned`, without shuffling the long tail of rare ones.
+
+    Each batch reports only the terms that are not rare within it. What goes unreported of a term
+    therefore adds up to at most one in REPORTED_ONE_IN of all occurrences, however texts are
+    batched. The bar is lowered by as much, so that no frequent term is missed.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = term_counts(batch["text_cleaned"], longest).drop_columns("doc_count")
+            counts = counted["term_count"].to_numpy()
+            yield from counted.filter(counts * REPORTED_ONE_IN > counts.sum()).to_batches()
+            yield pa.record_batch([[None], [counts.sum()]], counted.schema)
+
+    term = F.col("term")
+    estimates = (
+        texts.select("text_cleaned")
+        .mapInArrow(count, "term string, term_count bigint")
+        .groupBy(term)
+        .agg(F.sum("term_count").alias("estimated_count"))
     )
-    heaviest = F.call_function("approx_top_k_estimate", sketch, candidates)
+    stored = materialise(estimates)
+    total = stored.where(term.isNull()).agg(F.sum("estimated_count")).scalar()
+    bar = F.col("total_terms") * (REPORTED_ONE_IN // FREQUENT_ONE_IN - 1)
     return (
-        merged.select("total_terms", F.inline(heaviest).alias("term", "estimated_count"))
-        .where(F.col("estimated_count") * FREQUENT_ONE_IN >= F.col("total_terms"))
+        stored.where(term.isNotNull())
+        .withColumn("total_terms", total)
+        .where(F.col("estimated_count") * REPORTED_ONE_IN >= bar)
         .select(term, F.size(F.split(term, " ")).alias("words"), "estimated_count", "total_terms")
     )

@@ -9,7 +9,7 @@ from criticlens.errors import JobError
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,6 +27,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def row_groups(spark: SparkSession, path: str) -> list[int]:
+    """The number of rows in each row group of a Parquet file; nothing for a folder."""
+    file_system, location = _locate(spark, path)
+    if not file_system.isFile(location):
+        return []
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(file_system.getConf(), location)
+    return [group.getRowCount() for group in footer.getBlocks().toArray()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, location = _locate(spark, path)

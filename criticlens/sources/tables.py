@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from criticlens.sources.files import row_groups
+
 # A review as its publisher sends it, in dumps and in deliveries.
 REVIEW_RECORD = (
     "title_id string, critic_name string, top_critic boolean, publisher_name string, "
@@ -40,11 +42,22 @@ SCHEMAS = {
     "word_expansions": "short_form string, kind string, expansion string",
     "stop_words": "word string, lang string",
 }
+# A row group with fewer rows than this is not worth a shuffle to share out.
+_ROWS_WORTH_SPREADING = 20_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files.
+
+    One task reads one row group. If a lone file has too few to occupy the cores, its rows are
+    dealt out after reading, so that the parsing that follows still runs on all of them.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    groups, cores = row_groups(spark, path), spark.sparkContext.defaultParallelism
+    if 0 < len(groups) <= cores / 4 and max(groups) >= _ROWS_WORTH_SPREADING:
+        return rows.repartition(cores, "_metadata.row_index")
+    return rows
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from criticlens.jobs.training import train_models
 from criticlens.session import build_session
+from criticlens.sources.tables import read_table
 from criticlens.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 
@@ -39,3 +41,12 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture(scope="session")
+def trained(spark, data_dir, tmp_path_factory) -> Warehouse:
+    """A warehouse with the feature mart and the three production models. Tests only read it."""
+    stored = Warehouse(spark, tmp_path_factory.mktemp("trained"))
+    raw = (read_table(spark, data_dir, n) for n in ("raw_reviews", "raw_titles", "raw_corpus"))
+    train_models(stored, *raw)
+    return stored

@@ -1,16 +1,22 @@
 """Helpers shared by the tests: building input rows and comparing results."""
 
+import itertools
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from criticlens.plans.reference import reference_sql
 from criticlens.sources.tables import SCHEMAS
+from criticlens.sources.warehouse import Table
 
 _TYPES = {
     "string": pa.string(),
@@ -89,3 +95,38 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(spark, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(table: Table, earlier_writes: int = 0) -> Iterator[None]:
+    """Expect the job inside to die while writing a table: files are there, but no success mark."""
+    write, writes = table._write, itertools.count()
+
+    def interrupted(*arguments) -> None:
+        write(*arguments)
+        if next(writes) == earlier_writes:
+            (max(Path(table.path).iterdir()) / "_SUCCESS").unlink()
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(table, "_write", interrupted):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield

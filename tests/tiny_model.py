@@ -1,0 +1,48 @@
+"""A made-up sentence model whose token vectors are one-hot, so that its output counts tokens."""
+
+from pathlib import Path
+
+import numpy as np
+import pytest
+
+_FLOAT, _INT64 = 1, 7
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + _varint(number // 128)
+
+
+def _message(*fields: tuple[int, int | bytes]) -> bytes:
+    """Numbered fields in the protobuf wire format, of which an ONNX file consists."""
+    return b"".join(
+        _varint(number << 3) + _varint(value)
+        if isinstance(value, int)
+        else _varint(number << 3 | 2) + _varint(len(value)) + value
+        for number, value in fields
+    )
+
+
+def write_lookup_model(folder: Path, tokens: list[str]) -> None:
+    pytest.importorskip("onnxruntime")
+    tokenizers = pytest.importorskip("tokenizers")
+    vocabulary = {token: number for number, token in enumerate(tokens)}
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(vocabulary, "[UNK]"))
+    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    tokenizer.post_processor = tokenizers.processors.TemplateProcessing(
+        single="[CLS] $A", special_tokens=[("[CLS]", vocabulary["[CLS]"])]
+    )
+    tokenizer.save(str(folder / "tokenizer.json"))
+
+    def tensor_named(name: bytes, element: int) -> bytes:
+        return _message((1, name), (2, _message((1, _message((1, element))))))
+
+    size = len(tokens)
+    one_hot = np.eye(size, dtype="<f4").tobytes()
+    graph = _message(
+        (1, _message((1, b"table"), (1, b"input_ids"), (2, b"vectors"), (4, b"Gather"))),
+        (2, b"lookup"),
+        (5, _message((1, size), (1, size), (2, _FLOAT), (8, b"table"), (9, one_hot))),
+        (11, tensor_named(b"input_ids", _INT64)),
+        (12, tensor_named(b"vectors", _FLOAT)),
+    )
+    (folder / "model.onnx").write_bytes(_message((1, 8), (7, graph), (8, _message((2, 13)))))
