@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from criticlens.functions.text import sentence_marks
+from criticlens.jobs import training
 from criticlens.jobs.parallel import together
-from criticlens.jobs.training import fit_vector_channel
 from criticlens.models.detector import BEHAVIOURAL_FEATURES, SCORE_COLUMNS, Detector
 from criticlens.operators import forum
 from criticlens.operators.corpus import labelled_posts
@@ -15,24 +15,20 @@ from criticlens.operators.joins import look_up
 from criticlens.operators.lexicon import with_lexicon_features
 from criticlens.operators.wording import with_word_statistics
 from criticlens.reports import anomalies
+from criticlens.reports.suspicion import scored_critics
 from criticlens.sources.csv_files import write_csv
 from criticlens.sources.files import materialise
 from criticlens.sources.tables import constant_table
 
 # Days from the release within which a review belongs to a film's first run.
 FIRST_RUN_DAYS = (-30, 365)
-REQUIRED_FEATURES = (
+CAREER_FEATURES = ("is_reviewer_burst_any", "days_active", "unique_movies", "review_count")
+EXTENDED_FEATURES = (
     *BEHAVIOURAL_FEATURES,
     "lexical_diversity",
     "avg_word_length",
     "suspicious_score",
-)
-EXTENDED_FEATURES = (
-    *REQUIRED_FEATURES,
-    "is_reviewer_burst_any",
-    "days_active",
-    "unique_movies",
-    "review_count",
+    *CAREER_FEATURES,
     "sentence_marks",
 )
 FORUM_FEATURES = (
@@ -76,14 +72,18 @@ def first_run_scores(reviews: DataFrame) -> DataFrame:
     return scores
 
 
-def extended_study(reviews: DataFrame, critics: DataFrame, text_vectors: DataFrame) -> Study:
+def extended_study(staged: DataFrame, raw_titles: DataFrame, text_vectors: DataFrame) -> Study:
     """Add word statistics and the critic's suspicion score, on the reviews that lack no feature."""
-    axes, located = fit_vector_channel(reviews, text_vectors)
-    suspicion = critics.select("critic_name", "suspicious_score").dropna()
-    complete = look_up(
-        located.dropna(subset=BEHAVIOURAL_FEATURES), suspicion, "critic_name", how="inner"
+    critics = scored_critics(staged, raw_titles).select("critic_name", "suspicious_score")
+    reviews, suspicion = together(
+        staged.sparkSession,
+        lambda: training.fit_model_features(staged, raw_titles, ("review_text", *CAREER_FEATURES)),
+        lambda: materialise(critics.dropna()),
     )
-    rows = with_word_statistics(complete).withColumn(
+    measured = training.with_words(reviews).dropna(subset=BEHAVIOURAL_FEATURES)
+    axes, located = training.fit_vector_channel(measured, text_vectors)
+    complete = look_up(located, suspicion, "critic_name", how="inner")
+    rows = with_word_statistics(complete, "lexical_diversity", "avg_word_length").withColumn(
         "sentence_marks", sentence_marks(F.col("review_text"))
     )
     context = ("critic_name", "title", "review_date", "review_text", "text_cleaned", "embedding")

@@ -4,18 +4,22 @@ Each `fit_` function only learns. The `train_` function beside it also stores th
 with the stored copy, and records the run's metrics.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from criticlens.functions.labels import in_holdout, in_training
+from criticlens.functions.text import clean_text
 from criticlens.jobs import build
 from criticlens.jobs.parallel import together
-from criticlens.models.detector import Detector, ReviewDetector
+from criticlens.models.detector import BEHAVIOURAL_FEATURES, Detector, ReviewDetector
 from criticlens.models.linear import ScoreModel, SentimentModel
 from criticlens.models.scaling import BiasScale
 from criticlens.models.store import load_model, save_model
 from criticlens.models.text_channels import PrincipalAxes
 from criticlens.operators.corpus import sentiment_corpus
+from criticlens.operators.marts import with_features
 from criticlens.operators.vectors import usable_vectors, with_vectors
 from criticlens.operators.wording import with_cleaned_text
 from criticlens.reports import evaluation
@@ -25,6 +29,17 @@ from criticlens.sources.metrics import record_metrics
 from criticlens.sources.warehouse import Warehouse
 
 SENTIMENT, SCORE, ANOMALY = "sentiment_en", "score_regressor", "anomaly"
+# What reports need to know of a review besides its features.
+_CONTEXT = (
+    "review_id",
+    "critic_name",
+    "title",
+    "review_date",
+    "review_type_encoded",
+    "score_10",
+    "predicted_score",
+    "text_cleaned",
+)
 
 
 def sentiment_documents(staged: DataFrame, raw_corpus: DataFrame | None) -> DataFrame:
@@ -56,9 +71,14 @@ def train_sentiment(
     return predictions
 
 
+def has_score() -> Column:
+    """Whether a review's score could be read."""
+    return F.col("score_10").isNotNull()
+
+
 def scored_texts(reviews: DataFrame) -> DataFrame:
     """The staged or mart rows that have a score, with their cleaned text."""
-    return with_cleaned_text(reviews.where(F.col("score_10").isNotNull()))
+    return with_cleaned_text(reviews.where(has_score()))
 
 
 def fit_score(staged: DataFrame) -> tuple[ScoreModel, DataFrame]:
@@ -81,17 +101,37 @@ def train_score(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return predictions
 
 
-def with_text_gap(mart: DataFrame, score_model: ScoreModel) -> DataFrame:
-    """The scored mart rows, with the distance between their score and what their text implies."""
-    predicted = score_model.with_residuals(scored_texts(mart))
-    return predicted.withColumn("sentiment_diff", F.abs("score_residual"))
+def with_text_gap(reviews: DataFrame, score_model: ScoreModel) -> DataFrame:
+    """Add the score that `text_cleaned` implies, and how far the given score lies from it."""
+    return score_model.with_residuals(reviews).withColumn("sentiment_diff", F.abs("score_residual"))
+
+
+def fit_bias(
+    reviews: DataFrame, score_model: ScoreModel, keep: Sequence[str] = ()
+) -> tuple[BiasScale, DataFrame]:
+    """The bias scale of mart rows from `scored_texts`, and these rows as a detector needs them.
+
+    They hold the behavioural features, what reports show of a review, and the `keep` columns.
+    """
+    features = (name for name in BEHAVIOURAL_FEATURES if name != "bias_score")
+    stored = materialise(with_text_gap(reviews, score_model).select(*_CONTEXT, *keep, *features))
+    scale = BiasScale.fit(stored)
+    return scale, scale.with_bias_score(stored)
 
 
-def fit_bias(mart: DataFrame, score_model: ScoreModel) -> tuple[BiasScale, DataFrame]:
-    """The bias scale, and the scored mart rows with all twelve behavioural features."""
-    reviews = materialise(with_text_gap(mart, score_model))
-    scale = BiasScale.fit(reviews)
-    return scale, scale.with_bias_score(reviews)
+def fit_model_features(
+    staged: DataFrame, raw_titles: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of `fit_bias` straight from staged reviews, for studies that store no mart or model.
+
+    Each text is cleaned once, and only the cleaned texts of scored reviews pass through the joins.
+    """
+    cleaned = staged.withColumn("text_cleaned", F.when(has_score(), clean_text(F.col("review_text"))))
+    history = materialise(cleaned if "review_text" in keep else cleaned.drop("review_text"))
+    scored = history.where(has_score())
+    model = ScoreModel().fit(scored.where(in_training()))
+    _, reviews = fit_bias(with_features(scored, raw_titles, history, history), model, keep)
+    return reviews
 
 
 def with_words(reviews: DataFrame) -> DataFrame:
@@ -118,7 +158,9 @@ def train_anomaly(
         with_sentiment: Whether to record how often the sentiment model agrees with the critics.
     """
     sentiment_model = load_model(warehouse, SENTIMENT) if with_sentiment else None
-    scale, reviews = fit_bias(warehouse.read("review_feature_mart"), load_model(warehouse, SCORE))
+    mart = scored_texts(warehouse.read("review_feature_mart"))
+    raw_text = () if text_vectors is None else ("review_text",)
+    scale, reviews = fit_bias(mart, load_model(warehouse, SCORE), raw_text)
     reviews, untrained, keep = with_words(reviews), Detector(), ()
     if text_vectors is not None:
         axes, located = fit_vector_channel(reviews, text_vectors)

@@ -26,11 +26,15 @@ class SparseRows(NamedTuple):
 
     def dot(self, vector: np.ndarray) -> np.ndarray:
         """The matrix times a vector with one number per column."""
-        return self.row_sums(vector.take(self.columns) * self.values)
+        products = vector.take(self.columns, mode="wrap")
+        products *= self.values
+        return self.row_sums(products)
 
     def transposed_dot(self, vector: np.ndarray) -> np.ndarray:
         """The transposed matrix times a vector with one number per row."""
-        return np.bincount(self.columns, vector.repeat(self.lengths) * self.values, self.width)
+        products = vector.repeat(self.lengths)
+        products *= self.values
+        return np.bincount(self.columns, products, self.width)
 
     def with_unit_rows(self) -> "SparseRows":
         """The matrix with every row that has entries scaled to length 1."""

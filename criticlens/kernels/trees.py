@@ -55,7 +55,9 @@ def path_lengths(tree: Tree, points: np.ndarray) -> np.ndarray:
     cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
     nodes = np.ones(len(points), np.int64)
     for _ in range(width.bit_length() - 1):
-        above = cells.take(row_starts + tree.features.take(nodes)) > tree.cuts.take(nodes)
+        # No index needs wrapping; this mode is just the fastest.
+        tested = cells.take(row_starts + tree.features.take(nodes, mode="wrap"), mode="wrap")
+        above = tested > tree.cuts.take(nodes, mode="wrap")
         nodes += nodes
         nodes += above
     return tree.path_lengths.take(nodes - width)

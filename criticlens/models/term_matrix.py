@@ -1,9 +1,11 @@
 """The document-term matrix of a corpus, kept on the executors for repeated passes."""
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +36,21 @@ class TermMatrix:
         width = self.width
 
         def partition_sum(blocks: Iterator[bytes]) -> Iterator[np.ndarray]:
-            nothing = np.zeros(0, np.intp)
-            total = measure(SparseRows(nothing, nothing, np.zeros(0), width), np.zeros(0))
+            # A worker collects garbage after every task. Exempting its loaded modules, once,
+            # saves about as much time as a pass takes.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            total = 0.0
             for lengths, columns, values, targets in map(pickle.loads, blocks):
-                rows = SparseRows(lengths, columns.astype(np.intp), values, width)
+                rows = SparseRows(lengths, columns.astype(np.intp), values.astype(float), width)
                 total = total + measure(rows, targets)
             yield total
 
         depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _FAN_IN))
         partial_sums = self._blocks.mapPartitions(partition_sum)
-        return partial_sums.treeAggregate(0.0, np.add, np.add, depth) + next(partition_sum([]))
+        # The measure of no rows gives the result its shape when there are no blocks.
+        no_rows = SparseRows(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0), width)
+        return measure(no_rows, np.zeros(0)) + partial_sums.treeAggregate(0.0, add, add, depth)
 
     def gram_times(self, vectors: np.ndarray) -> np.ndarray:
         """One pass: each row of `vectors` multiplied by the matrix and then by its transpose."""

@@ -4,14 +4,13 @@ A channel is fitted once and stored with its detector, so that later texts land
 the forest was grown in.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,6 @@ from criticlens.errors import NotFittedError
 from criticlens.kernels.arrays import to_lists, to_matrix
 from criticlens.models.term_matrix import TermMatrix, term_matrix
 from criticlens.models.vectoriser import Vectoriser
-from criticlens.operators.vectors import VECTOR_LENGTH
 from criticlens.settings import SEED
 
 # A direction with less than this share of the strongest one's energy is rounding noise.
@@ -126,16 +124,27 @@ class PrincipalAxes:
     axes: np.ndarray | None = None
 
     def fit(self, rows: DataFrame) -> "PrincipalAxes":
-        """Learn the mean and the axes of all these vectors, which are scanned a few times."""
-        vectors = rows.select(array_to_vector("embedding").alias("vector"))
-        moments = Summarizer.metrics("mean", "variance").summary(F.col("vector"))
-        summary = vectors.groupBy(F.lit(True)).agg(moments.alias("of")).select("of.*").first()
-        mean = summary["mean"].toArray() if summary else np.zeros(VECTOR_LENGTH)
-        if not summary or not summary["variance"].toArray().any():
-            return replace(self, mean=mean, axes=np.zeros((self.dimensions, len(mean))))
-        found = PCA(k=min(self.dimensions, len(mean)), inputCol="vector").fit(vectors)
-        energies, axes = found.explainedVariance.toArray(), found.pc.toArray().T
-        return replace(self, mean=mean, axes=_strongest_axes(energies, axes, self.dimensions))
+        """Learn the mean and the axes of all these vectors from one scan.
+
+        With a 1 put before each vector, the summed products of its values hold the count, the
+        sums and the second moments.
+        """
+
+        def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vectors = np.c_[np.ones(len(batch)), to_matrix(batch["embedding"])]
+                cells = np.einsum("ni,nj->ij", vectors, vectors).ravel()
+                yield pa.record_batch({"cell": np.arange(len(cells)), "total": cells})
+
+        partial_sums = rows.select("embedding").mapInArrow(products, "cell bigint, total double")
+        cells = partial_sums.groupBy("cell").sum("total").toArrow().sort_by("cell")[1].to_numpy()
+        if not len(cells):
+            return replace(self, mean=np.zeros(1), axes=np.zeros((self.dimensions, 1)))
+        moments = cells.reshape(math.isqrt(len(cells)), -1) / cells[0]
+        mean, squares = moments[0, 1:], moments[1:, 1:]
+        variances, axes = np.linalg.eigh(squares - np.outer(mean, mean))
+        variances[variances < _NOISE * squares.trace()] = 0
+        return replace(self, mean=mean, axes=_strongest_axes(variances, axes.T, self.dimensions))
 
     def project(self) -> Column:
         """The centred `embedding` along the fitted axes."""

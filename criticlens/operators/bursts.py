@@ -7,7 +7,6 @@ window is then bounded by the calendar, however many reviews the critic holds.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from criticlens.functions.numeric import or_else
 from criticlens.operators.joins import look_up
 from criticlens.settings import DEFAULTS, Settings
 
@@ -24,9 +23,9 @@ BURST_COLUMNS = (
 
 
 def daily_counts(staged: DataFrame) -> DataFrame:
-    """`reviews_same_day` per critic and date, in a batch or a stream, without undated reviews."""
-    dated = staged.where(F.col("review_date").isNotNull())
-    return dated.groupBy(*DAY_KEY).agg(F.count("*").alias("reviews_same_day"))
+    """`reviews_same_day` per critic and date, in a batch or a stream; null for undated reviews."""
+    count = F.when(F.col("review_date").isNotNull(), F.count("*"))
+    return staged.groupBy(*DAY_KEY).agg(count.alias("reviews_same_day"))
 
 
 def trailing_week_sum(daily_value: Column) -> Column:
@@ -51,19 +50,25 @@ def with_trailing_week(days: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
-def critic_days(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per critic and date with all burst measures, which that day's reviews share."""
+def with_burst_measures(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add all burst measures to a critic's complete daily counts; null where there is no date."""
     career = F.sum(_genuine_reviews()).over(Window.partitionBy("critic_name"))
     concentrated = F.col("reviewer_burst_ratio_7d") > settings.burst_ratio_threshold
     either = F.col("is_reviewer_burst_7d") | F.col("is_reviewer_burst_normalized")
     return (
-        with_trailing_week(daily_counts(staged), settings)
+        with_trailing_week(days, settings)
         .withColumn("reviewer_burst_ratio_7d", F.col("reviewer_reviews_last_7d") / career)
         .withColumn("is_reviewer_burst_normalized", concentrated)
-        .withColumn("is_reviewer_burst_any", or_else(either, False))
+        .withColumn("is_reviewer_burst_any", ~F.col("is_backfill_batch") & either)
     )
 
 
+def critic_days(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per critic and date with the burst measures that the day's reviews share."""
+    days = with_burst_measures(daily_counts(staged), settings)
+    return days.where(F.col("review_date").isNotNull())
+
+
 def burst_activity(staged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The burst measures of every dated review."""
     measured = look_up(staged, critic_days(staged, settings), *DAY_KEY, how="inner")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from criticlens.functions import text, tokens
+from criticlens.functions.numeric import or_else
 from criticlens.operators.joins import look_up, matching
 from criticlens.operators.wording import english_stop_words, with_nonempty
 from criticlens.sources.files import materialise
@@ -88,8 +89,11 @@ def lemmatise(staged: DataFrame, stop_words: DataFrame) -> DataFrame:
     content = _base_forms(vocabulary).join(english_stop_words(stop_words), "word", "left_anti")
     lemma = F.when(F.col("is_no_verb"), F.col("other_base")).otherwise(F.col("verb_base"))
     entry = F.when(lemma.isNotNull(), F.struct("position", "word", lemma.alias("lemma")))
+    # A text's first row always stays, so that one without content words keeps its empty lists.
+    is_first = or_else("position", 0) == 0
     return (
         look_up(occurrences, materialise(content), "word")
+        .where(lemma.isNotNull() | is_first)
         .groupBy("review_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("kept"))
         .select("review_id", F.col("kept.word").alias("tokens"), F.col("kept.lemma").alias("lemmas"))

@@ -89,14 +89,14 @@ def _floored(deviation: str) -> Column:
     return F.greatest(deviation, F.lit(DEVIATION_FLOOR))
 
 
-def review_features(
+def with_features(
     reviews: DataFrame,
     raw_titles: DataFrame,
     critic_history: DataFrame,
     publisher_history: DataFrame,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The mart rows of some staged reviews, given all reviews of their critics and publishers."""
+    """Add the mart's features to some reviews, given all those of their critics and publishers."""
     score = F.col("score_10")
     rows = with_titles(reviews, raw_titles)
     rows = look_up(rows, _critic_features(critic_history, settings), *bursts.DAY_KEY)
@@ -108,14 +108,12 @@ def review_features(
         rows.withColumns(deviations)
         .withColumn("z_score_critic", from_critic / F.col("critic_std_score_10"))
         .withColumn("publisher_z_score", from_publisher / F.col("publisher_std_score_10"))
-        .select(*MART_COLUMNS)
     )
 
 
 def _critic_features(history: DataFrame, settings: Settings) -> DataFrame:
     """Bursts and habits by critic and date, so that one shuffle brings both to the wide rows."""
-    undated = history.where(F.col("review_date").isNull()).select(*bursts.DAY_KEY).distinct()
-    days = bursts.critic_days(history, settings).unionByName(undated, allowMissingColumns=True)
+    days = bursts.with_burst_measures(bursts.daily_counts(history), settings)
     return look_up(days, baselines.critic_stats(history), "critic_name")
 
 
@@ -123,7 +121,7 @@ def feature_mart(
     staged: DataFrame, raw_titles: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every review with its timing, bursts and distance from critic, publisher and consensus."""
-    return review_features(staged, raw_titles, staged, staged, settings)
+    return with_features(staged, raw_titles, staged, staged, settings).select(*MART_COLUMNS)
 
 
 def critics_with_bursts(staged: DataFrame, settings: Settings, *extra: Column) -> DataFrame:

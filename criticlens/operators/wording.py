@@ -16,10 +16,11 @@ def with_cleaned_text(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("text_cleaned", text.clean_text(F.col("review_text")))
 
 
-def with_word_statistics(rows: DataFrame) -> DataFrame:
-    """Add the word count, mean word length and lexical diversity of `text_cleaned`."""
-    split = rows.withColumn("_words", tokens.words(F.col("text_cleaned")))
-    return split.withColumns(tokens.word_statistics(F.col("_words"))).drop("_words")
+def with_word_statistics(rows: DataFrame, *only: str) -> DataFrame:
+    """Add the word count, mean word length and lexical diversity of `text_cleaned`, or some."""
+    statistics = tokens.word_statistics(F.col("_words"))
+    split = rows.withColumn("_words", F.array_remove(F.split("text_cleaned", " "), ""))
+    return split.withColumns({name: statistics[name] for name in only or statistics}).drop("_words")
 
 
 def with_nonempty(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,11 +1,13 @@
 """Queries that profile the staged reviews and the feature mart."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from criticlens.operators import marts
 from criticlens.plans.marts import enrich_reviews
 from criticlens.plans.staging import stage_reviews
 from criticlens.reports import activity, profiles, sketches
+from criticlens.sources.files import materialise
 from criticlens.sources.tables import read_table
 
 
@@ -21,7 +23,10 @@ def mart_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's columns, ranked by how often they are missing."""
-    return profiles.null_profile(_mart(spark, data_dir))
+    # Only whether a text is null matters here, so its length stands in for it.
+    staged = stage_reviews(spark, data_dir).withColumn("review_text", F.octet_length("review_text"))
+    mart = marts.feature_mart(materialise(staged), read_table(spark, data_dir, "raw_titles"))
+    return profiles.null_profile(mart)
 
 
 def mart_describe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from criticlens.functions.labels import in_training
 from criticlens.jobs import experiments, training
-from criticlens.jobs.parallel import together
 from criticlens.models.linear import ScoreModel
 from criticlens.models.scaling import BIAS_WEIGHTS
-from criticlens.operators import marts
 from criticlens.operators.correlation import correlations
 from criticlens.plans.staging import stage_reviews
 from criticlens.reports import evaluation
@@ -49,16 +47,9 @@ def digit_leak_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scored mart row with its cleaned text, implied score, residual and bias score."""
-    staged = materialise(stage_reviews(spark, data_dir))
+    """Every scored review with its cleaned text and the detector's twelve behavioural features."""
     titles = read_table(spark, data_dir, "raw_titles")
-    (model, _), mart = together(
-        spark,
-        lambda: training.fit_score(staged),
-        lambda: materialise(marts.feature_mart(staged, titles)),
-    )
-    _, reviews = training.fit_bias(mart, model)
-    return reviews
+    return training.fit_model_features(stage_reviews(spark, data_dir), titles)
 
 
 def review_bias_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,13 +30,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def row_groups(spark: SparkSession, path: str) -> list[int]:
-    """The number of rows in each row group of a Parquet file; nothing for a folder."""
+    """The uncompressed bytes of each row group of a Parquet file; nothing for a folder."""
     file_system, location = _locate(spark, path)
     if not file_system.isFile(location):
         return []
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     footer = reader.readFooter(file_system.getConf(), location)
-    return [group.getRowCount() for group in footer.getBlocks().toArray()]
+    return [group.getTotalByteSize() for group in footer.getBlocks().toArray()]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -69,7 +71,21 @@ def materialise(rows: DataFrame) -> DataFrame:
     For results that several steps consume. Unlike a cache, the copy outlives any executor and
     holds no memory; each consumer reads only its columns, and joins see its true size.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _copy(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialised(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialise`, for an endless stream's batches: the copy is removed after the block."""
+    folder = scratch_folder(rows.sparkSession, "batch")
+    try:
+        yield _copy(rows, folder)
+    finally:
+        file_system, location = _locate(rows.sparkSession, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")

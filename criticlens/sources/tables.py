@@ -42,8 +42,8 @@ SCHEMAS = {
     "word_expansions": "short_form string, kind string, expansion string",
     "stop_words": "word string, lang string",
 }
-# A row group with fewer rows than this is not worth a shuffle to share out.
-_ROWS_WORTH_SPREADING = 20_000
+# A row group smaller than this is not worth a shuffle to share out.
+_BYTES_WORTH_SPREADING = 2_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,7 +55,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     groups, cores = row_groups(spark, path), spark.sparkContext.defaultParallelism
-    if 0 < len(groups) <= cores / 4 and max(groups) >= _ROWS_WORTH_SPREADING:
+    if 0 < len(groups) <= cores / 4 and max(groups) >= _BYTES_WORTH_SPREADING:
         return rows.repartition(cores, "_metadata.row_index")
     return rows
 

@@ -50,15 +50,16 @@ class Table:
         if not changes:
             return base
         changed = union_all(changes)
-        return base.join(changed, self.key, "left_anti").unionByName(self._latest(changed))
+        latest = self._latest(changed) if len(changes) > 1 else changed
+        kept = base.join(changed, self.key, "left_anti")
+        return kept.unionByName(_standing(latest)).select(*base.columns)
 
-    def find(self, keys: DataFrame) -> DataFrame:
-        """The current rows with these keys. Only the matches are shuffled."""
+    def find(self, keys: DataFrame, *by: str) -> DataFrame:
+        """The current rows that match on the key, or a part of it. Only these are shuffled."""
         base, *changes = self._layers()
-        if not changes:
-            return matching(base, keys, *self.key)
         oldest = base.withColumns({"_deleted": F.lit(False), "_layer": F.lit(0)})
-        return self._latest(matching(union_all([oldest, *changes]), keys, *self.key))
+        found = matching(union_all([oldest, *changes]), keys, *(by or self.key))
+        return _standing(self._latest(found) if changes else found)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as read back."""
@@ -143,10 +144,13 @@ class Table:
         ]
 
     def _latest(self, layered: DataFrame) -> DataFrame:
-        columns = [name for name in layered.columns if name not in ("_deleted", "_layer")]
-        values = F.struct("_deleted", *(name for name in columns if name not in self.key))
+        values = F.struct(*(name for name in layered.columns if name not in self.key))
         latest = layered.groupBy(*self.key).agg(F.max_by(values, "_layer").alias("_row"))
-        return latest.select(*self.key, "_row.*").where(~F.col("_deleted")).select(*columns)
+        return latest.select(*self.key, "_row.*")
+
+
+def _standing(layered: DataFrame) -> DataFrame:
+    return layered.where(~F.col("_deleted")).drop("_deleted", "_layer")
 
 
 # The tables that take upserts, and their keys.
@@ -157,10 +161,9 @@ TABLE_KEYS = {
     "model_metrics": ("model_name",),
     "live_reviews": ("review_id",),
     "live_load_quality": ("week_start",),
-    "live_critic_days": ("critic_name", "review_date"),
+    "live_critic_days": ("critic_name", "week", "review_date"),
     "live_burst_alerts": ("critic_name", "review_date"),
-    "live_critic_reviews": ("review_id",),
-    "live_critic_titles": ("critic_name", "title_id"),
+    "live_critic_reviews": ("critic_name", "title_id", "review_id"),
     "live_critic_stats": ("critic_name",),
 }
 

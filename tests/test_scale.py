@@ -52,7 +52,7 @@ def test_reviews_are_scanned_once_and_shuffled_without_their_text(spark, small_d
 
 
 def test_a_lone_row_group_is_parsed_on_all_cores(spark, tmp_path):
-    write_table(tmp_path, "stop_words", [{"word": str(n), "lang": "en"} for n in range(25_000)])
+    write_table(tmp_path, "stop_words", [{"word": f"{n:0100}", "lang": "en"} for n in range(25_000)])
     rows = read_table(spark, str(tmp_path), "stop_words")
     cores = spark.sparkContext.defaultParallelism
     assert rows.rdd.getNumPartitions() == (cores if cores >= 4 else 1)

@@ -27,7 +27,7 @@ def few_state_partitions(spark):
         (reviews.keep_reviews_staged, "live_reviews", "reviews_with_copies", "live_reviews"),
         (reviews.watch_load_quality, "live_load_quality", "weekly_load_quality", "live_load_quality"),
         (alerts.keep_burst_alerts, "live_burst_alerts", "burst_alerts", "live_burst_alerts"),
-        (critics.keep_critic_stats, "live_critic_stats", "critic_stats_to_date", "live_critic_titles"),
+        (critics.keep_critic_stats, "live_critic_stats", "critic_stats_to_date", "live_critic_stats"),
         (critics.keep_critic_stats, "live_critic_stats", "critic_stats_to_date", "live_critic_reviews"),
     ],
 )

@@ -73,7 +73,8 @@ def test_the_extended_study_exports_whole_texts(spark, small_dir, tmp_path):
     mart = expected("review_feature_mart", small_dir).to_pandas().set_index("review_id")
     assert mart.reviewer_reviews_last_7d[results.review_id].notna().all()
     exported = read_export(tmp_path / "all_results").set_index("review_id")
-    assert exported.review_text.to_dict() == mart.review_text[results.review_id].to_dict()
+    for column in ("review_text", "word_count", "days_active", "reviewer_reviews_last_7d"):
+        assert exported[column].to_dict() == mart[column][results.review_id].to_dict()
     top = read_export(tmp_path / "top_100")
     assert set(top.review_id) == set(results.review_id[results.in_top_100])
     np.testing.assert_allclose(top.fraud_probability, results.fraud_probability.nlargest(100))

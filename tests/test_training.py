@@ -82,7 +82,7 @@ def test_holdout_rows_never_reach_the_score_model(trained):
 
 def test_bias_scores_follow_from_their_components(trained):
     mart, model = trained.read("review_feature_mart"), load_model(trained, training.SCORE)
-    rows = training.fit_bias(mart, model)[1].toPandas()
+    rows = training.fit_bias(training.scored_texts(mart), model)[1].toPandas()
     parts = rows[["z_score_critic", "sentiment_diff", "consensus_diff", "publisher_z_score"]]
     blend = brute_force.standardise(parts.to_numpy()) @ [0.4, 0.2, 0.3, 0.1]
     np.testing.assert_allclose(rows.bias_score, 1 + 9 * (blend - blend.min()) / np.ptp(blend))
