@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from criticlens.errors import JobError
 from criticlens.jobs import ingest, scoring, updates
 from criticlens.jobs.rebuild import Rebuild
+from criticlens.operators.joins import matching
 from criticlens.plans.catalogue import named_queries
 from criticlens.session import build_session
 from criticlens.settings import Settings
@@ -71,7 +72,8 @@ class _Call:
 
     def merge(self) -> None:
         deliveries = self._read("review_deliveries", self.args.input)
-        delivered = ingest.ingest_deliveries(self.warehouse, deliveries)
+        loaded = ingest.ingest_deliveries(self.warehouse, deliveries)
+        delivered = matching(loaded, deliveries, "file_name")
         changes = updates.merge_reviews(self.warehouse, delivered, self.settings)
         changes.groupBy("is_new").count().show()
 
@@ -140,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
 
     queries = named_queries()
-    listing = "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items())
+    listing = "\n".join(f"{name}: {queries[name].__doc__.splitlines()[0]}" for name in queries)
     query = add("query", _Call.query, "run a named query on input tables", "--data", "--output")
     query.add_argument("name", choices=queries, metavar="name", help=listing)
     return parser

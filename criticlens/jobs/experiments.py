@@ -54,7 +54,8 @@ def train_merged_sentiment(
     """Train a classifier on the deduplicated audience corpus and second dump."""
     texts = corpus.merged_corpus(raw_corpus, mirror_reviews).drop("copies")
     documents = corpus.stratified_split(texts, "text_cleaned")
-    return _train_classifier(warehouse, "sentiment_merged", SentimentModel(balanced=False), documents)
+    untrained = SentimentModel(balanced=False)
+    return _train_classifier(warehouse, "sentiment_merged", untrained, documents)
 
 
 def _split_posts(posts: DataFrame) -> DataFrame:

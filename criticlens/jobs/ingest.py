@@ -46,7 +46,8 @@ def ingest_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     Malformed records go to `quarantined_records`. They are written first, so a file counts as
     loaded only when both parts are stored, and a rerun after a stop repeats neither.
     """
-    loaded, quarantine = warehouse.table("delivered_reviews"), warehouse.table("quarantined_records")
+    loaded = warehouse.table("delivered_reviews")
+    quarantine = warehouse.table("quarantined_records")
     records = files.materialise(parse_deliveries(_from_other_files(deliveries, loaded)))
     is_good = F.col("problem").isNull()
     diagnosis = ("record_number", "problem", "record")

@@ -134,6 +134,6 @@ def _summary(study: Study) -> str:
         f"All features: {len(detector.input_names)}",
         "",
         "Features most correlated with the anomaly score:",
-        *(f"{r.rank:>3}. {r.feature}: {r.abs_correlation:.3f}" for r in sorted(strongest.collect())),
+        *(f"{rank:>3}. {name}: {value:.3f}" for rank, name, value, _ in strongest.collect()),
     ]
     return "\n".join(lines)

@@ -126,7 +126,8 @@ def fit_model_features(
 
     Each text is cleaned once, and only the cleaned texts of scored reviews pass through the joins.
     """
-    cleaned = staged.withColumn("text_cleaned", F.when(has_score(), clean_text(F.col("review_text"))))
+    scored_text = F.when(has_score(), clean_text(F.col("review_text")))
+    cleaned = staged.withColumn("text_cleaned", scored_text)
     history = materialise(cleaned if "review_text" in keep else cleaned.drop("review_text"))
     scored = history.where(has_score())
     model = ScoreModel().fit(scored.where(in_training()))

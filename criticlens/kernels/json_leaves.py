@@ -16,13 +16,22 @@ def _walk(tree: Mapping, prefix: str) -> Iterator[tuple[str, object]]:
             yield f"{prefix}{key}", value
 
 
+def _is_number(value: object) -> bool:
+    return isinstance(value, int | float) and not isinstance(value, bool)
+
+
+def _encodable(text: str) -> str:
+    """JSON can spell half a surrogate pair, which UTF-8 cannot hold."""
+    return text.encode(errors="replace").decode()
+
+
 def leaves(tree: Mapping) -> list[tuple[str, float | None, str | None]]:
     """Each leaf's dotted path, and its value if that is a number or a text."""
     return [
         (
-            path,
-            float(value) if isinstance(value, int | float) and not isinstance(value, bool) else None,
-            value if isinstance(value, str) else None,
+            _encodable(path),
+            float(value) if _is_number(value) else None,
+            _encodable(value) if isinstance(value, str) else None,
         )
         for path, value in dict(_walk(tree, "")).items()
     ]

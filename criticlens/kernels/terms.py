@@ -47,7 +47,8 @@ def occurrences(texts: pa.Array, longest: int) -> Iterator[Occurrences]:
         ends = ends[goes_on] + 1
         longer = pa.array(phrases.ids[goes_on] * base + tokens.ids[ends]).dictionary_encode()
         heads, tails = np.divmod(longer.dictionary.to_numpy(), base)
-        terms = pc.binary_join_element_wise(phrases.terms.take(heads), tokens.terms.take(tails), " ")
+        parts = phrases.terms.take(heads), tokens.terms.take(tails)
+        terms = pc.binary_join_element_wise(*parts, " ")
         phrases = Occurrences(tokens.rows[ends], longer.indices.to_numpy().astype(np.int64), terms)
         yield phrases
 

@@ -70,7 +70,9 @@ class Detector:
         Returns the fitted detector, and the key, the `keep` columns and the scores of these rows.
         """
         scaler = Scaler.fit(rows, self.features)
-        channel = self.text_channel.fit(rows) if self.text_channel.axes is None else self.text_channel
+        channel = self.text_channel
+        if channel.axes is None:
+            channel = channel.fit(rows)
         scaled = replace(self, scaler=scaler, text_channel=channel)
         point = scaled._point()
         forest = self.forest.fit(rows, key, point, scaler.rows)

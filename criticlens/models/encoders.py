@@ -97,7 +97,8 @@ def _ridge(matrix: TermMatrix, outputs: int, penalty: float) -> tuple[np.ndarray
     def moments(rows, targets):
         inputs = [*targets.reshape(-1, outputs).T, np.ones(len(targets))]
         squares = rows._replace(values=rows.values**2).transposed_dot(inputs[-1])
-        return np.array([*(np.r_[y.sum(), rows.transposed_dot(y)] for y in inputs), np.r_[0, squares]])
+        products = (np.r_[y.sum(), rows.transposed_dot(y)] for y in inputs)
+        return np.array([*products, np.r_[0, squares]])
 
     def quotients(above: np.ndarray, below: np.ndarray) -> np.ndarray:
         return np.divide(above, below, out=np.zeros_like(above), where=below > 0)[:, None]

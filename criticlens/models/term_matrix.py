@@ -54,7 +54,9 @@ class TermMatrix:
 
     def gram_times(self, vectors: np.ndarray) -> np.ndarray:
         """One pass: each row of `vectors` multiplied by the matrix and then by its transpose."""
-        return self.sum(lambda rows, _: np.array([rows.transposed_dot(rows.dot(v)) for v in vectors]))
+        return self.sum(
+            lambda rows, _: np.array([rows.transposed_dot(rows.dot(vector)) for vector in vectors])
+        )
 
     def merge_small_tasks(self) -> None:
         """Prepare for many light passes. A matrix of well-filled partitions stays as it is."""

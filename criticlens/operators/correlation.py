@@ -15,11 +15,13 @@ def correlations(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame
     Each pair is measured over the `pair_count` rows where neither side is null. Its correlation
     is null if a side is constant there.
     """
-    numbered = [(number, a, b) for number, (a, b) in enumerate(pairs)]
+    asked = list(pairs)
+    distinct = list(dict.fromkeys(tuple(sorted(pair)) for pair in asked))
+    numbered = [(distinct.index(tuple(sorted(pair))), *pair) for pair in asked]
     sides = F.array(
         *(
             F.struct(F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
-            for _, a, b in numbered
+            for a, b in distinct
         )
     )
     # Rounding can leave a constant column a tiny variance, so its extremes decide instead.

@@ -11,10 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from criticlens.functions import text, tokens
+from criticlens.functions import tokens
 from criticlens.functions.numeric import or_else
 from criticlens.operators.joins import look_up, matching
-from criticlens.operators.wording import english_stop_words, with_nonempty
+from criticlens.operators.wording import english_stop_words, worded_reviews
 from criticlens.sources.files import materialise
 from criticlens.sources.tables import constant_table
 
@@ -28,7 +28,8 @@ class _Rule(NamedTuple):
     verbs_only: bool = False
 
 
-_STEM = ".*[aeiouy].*"
+_STEM = "[^aeiouy]*[aeiouy].*"
+_NEVER_BEFORE_SILENT_E = "(?:[lnr]d|[cnpr]t|[clnrs]k|[cs]h|ss|mp|r[mn])"
 # The first rule whose witness is attested applies.
 _RULES = (
     _Rule("(.+ie)s", "$1", "$1"),
@@ -41,7 +42,7 @@ _RULES = (
     _Rule(r"(.+[aeiou]([bgmnprt]))\2(?:ed|ing)", "$1", "$1", verbs_only=True),
     _Rule(rf"({_STEM}[^e])(?:ed|ing)", "$1e", "$1e", verbs_only=True),
     _Rule(rf"({_STEM}[^e])(?:ed|ing)", "$1", "$1", verbs_only=True),
-    _Rule(rf"({_STEM}(?:[lnr]d|[cnpr]t|[clnrs]k|[cs]h|ss|mp|r[mn]))(?:ed|ing)", "$1", verbs_only=True),
+    _Rule(rf"({_STEM}{_NEVER_BEFORE_SILENT_E})(?:ed|ing)", "$1", verbs_only=True),
     _Rule("(..+)i(?:er|est)", "$1y", "$1y"),
     _Rule(r"(.+[aeiou]([dgnt]))\2er", "$1", "$1$2est"),
     _Rule(r"(.+[aeiou]([dgnt]))\2est", "$1", "$1"),
@@ -75,9 +76,8 @@ _BEFORE_NOUN_OR_ADJECTIVE = (
 
 def lemmatise(staged: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Per review with a cleaned text: its content words as `tokens`, and their `lemmas`."""
-    texts = with_nonempty(staged, "text_cleaned", text.clean_text(F.col("review_text")))
     words = tokens.letter_runs(F.col("text_cleaned"), shortest=1).alias("words")
-    split = materialise(texts.select("review_id", words))
+    split = materialise(worded_reviews(staged).select("review_id", words))
     previous = F.get("words", F.col("position") - 1)
     occurrences = split.select("*", F.posexplode_outer("words").alias("position", "word")).select(
         "review_id",
@@ -96,7 +96,7 @@ def lemmatise(staged: DataFrame, stop_words: DataFrame) -> DataFrame:
         .where(lemma.isNotNull() | is_first)
         .groupBy("review_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("kept"))
-        .select("review_id", F.col("kept.word").alias("tokens"), F.col("kept.lemma").alias("lemmas"))
+        .selectExpr("review_id", "kept.word AS tokens", "kept.lemma AS lemmas")
     )
 
 

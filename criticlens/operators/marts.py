@@ -85,10 +85,6 @@ def enriched_reviews(staged: DataFrame, raw_titles: DataFrame) -> DataFrame:
     )
 
 
-def _floored(deviation: str) -> Column:
-    return F.greatest(deviation, F.lit(DEVIATION_FLOOR))
-
-
 def with_features(
     reviews: DataFrame,
     raw_titles: DataFrame,
@@ -101,7 +97,10 @@ def with_features(
     rows = with_titles(reviews, raw_titles)
     rows = look_up(rows, _critic_features(critic_history, settings), *bursts.DAY_KEY)
     rows = look_up(rows, baselines.publisher_stats(publisher_history), "publisher_name")
-    deviations = {name: _floored(name) for name in ("critic_std_score_10", "publisher_std_score_10")}
+    deviations = {
+        name: F.greatest(name, F.lit(DEVIATION_FLOOR))
+        for name in ("critic_std_score_10", "publisher_std_score_10")
+    }
     from_critic = score - F.col("critic_mean_score_10")
     from_publisher = F.abs(score - F.col("publisher_mean_score_10"))
     return (

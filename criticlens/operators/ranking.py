@@ -1,6 +1,6 @@
 """Numbering rows in a total order without sending them through one task."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from criticlens.sources.files import materialise
@@ -9,8 +9,8 @@ from criticlens.sources.tables import constant_table
 
 def top_k(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first k rows with their `rank`. Each task keeps its own k; only k rows are numbered."""
-    best = rows.orderBy(*order).limit(k)
-    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    best = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def with_rank(rows: DataFrame, *order: Column | str, name: str = "rank") -> DataFrame:

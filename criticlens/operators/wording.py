@@ -23,12 +23,14 @@ def with_word_statistics(rows: DataFrame, *only: str) -> DataFrame:
     return split.withColumns({name: statistics[name] for name in only or statistics}).drop("_words")
 
 
-def with_nonempty(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a text column and keep the rows where it is not empty.
+def worded_reviews(reviews: DataFrame) -> DataFrame:
+    """The reviews that have words left after cleaning, with their `text_cleaned`."""
+    return _where_cleaned(reviews, text.clean_text(F.col("review_text")))
 
-    Spark would push a plain filter below the projection and so compute the text twice.
-    """
-    return rows.withColumn(name, F.explode(F.array_remove(F.array(value), "")))
+
+def _where_cleaned(rows: DataFrame, cleaned: Column) -> DataFrame:
+    """Drop empty results. Spark would push a plain filter down and so clean each text twice."""
+    return rows.withColumn("text_cleaned", F.explode(F.array_remove(F.array(cleaned), "")))
 
 
 def _expansions(word_expansions: DataFrame, kind: str) -> DataFrame:
@@ -64,7 +66,7 @@ def clean_chat_text(staged: DataFrame, word_expansions: DataFrame) -> DataFrame:
     spellings = F.transform("pieces", lambda piece: F.upper(piece))
     found = with_entries(split, "review_id", spellings, _expansions(word_expansions, "chat"))
     cleaned = text.squeeze(text.lower_without_punctuation(F.concat_ws(" ", _expanded_pieces())))
-    return with_nonempty(found, "text_cleaned", cleaned).select(
+    return _where_cleaned(found, cleaned).select(
         "review_id", "text_cleaned", _replacements().alias("chat_words")
     )
 
@@ -85,5 +87,4 @@ def english_stop_words(stop_words: DataFrame) -> DataFrame:
 
 def with_review_tokens(staged: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The reviews that have a cleaned text, with its content words as `tokens`."""
-    texts = with_nonempty(staged, "text_cleaned", text.clean_text(F.col("review_text")))
-    return with_content_words(texts, "review_id", english_stop_words(stop_words))
+    return with_content_words(worded_reviews(staged), "review_id", english_stop_words(stop_words))

@@ -57,7 +57,8 @@ def polish_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def polish_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the Polish sentiment classifier, and classify every post."""
     warehouse = Warehouse.scratch(spark)
-    return experiments.train_polish_sentiment(warehouse, _posts(spark, data_dir)).drop("text_cleaned")
+    predictions = experiments.train_polish_sentiment(warehouse, _posts(spark, data_dir))
+    return predictions.drop("text_cleaned")
 
 
 def polish_score_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from criticlens.jobs import build
 from criticlens.operators import baselines, bursts, marts, quality
 from criticlens.plans.staging import stage_reviews
 from criticlens.sources.files import materialise
-from criticlens.sources.tables import read_table
+from criticlens.sources.tables import read_table, read_tables
 from criticlens.sources.warehouse import Warehouse
 
 
@@ -47,5 +47,5 @@ def critic_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models, store the marts, and report the data tests."""
-    raw = (read_table(spark, data_dir, n) for n in ("raw_reviews", "raw_titles", "raw_corpus"))
+    raw = read_tables(spark, data_dir, "raw_reviews", "raw_titles", "raw_corpus")
     return build.build_warehouse(Warehouse.scratch(spark), *raw)

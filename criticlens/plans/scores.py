@@ -11,7 +11,7 @@ from criticlens.models.linear import ScoreModel
 from criticlens.models.scaling import BIAS_WEIGHTS
 from criticlens.operators.correlation import correlations
 from criticlens.plans.staging import stage_reviews
-from criticlens.reports import evaluation
+from criticlens.reports import evaluation, profiles
 from criticlens.sources.files import materialise
 from criticlens.sources.tables import read_table
 from criticlens.sources.warehouse import Warehouse
@@ -67,6 +67,11 @@ def review_bias_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bias_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact statistics and quantiles of the bias score and its four components."""
+    return profiles.describe(review_model_features(spark, data_dir), [*BIAS_WEIGHTS, "bias_score"])
+
+
 def bias_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the bias score and its four components overlap."""
     pairs = product([*BIAS_WEIGHTS, "bias_score"], repeat=2)

@@ -8,14 +8,14 @@ from criticlens.jobs.parallel import together
 from criticlens.models.detector import SCORE_COLUMNS, Detector
 from criticlens.plans.scores import review_model_features
 from criticlens.reports.anomalies import SUSPICIOUS_PROBABILITY
-from criticlens.sources.tables import read_table
+from criticlens.sources.tables import read_table, read_tables
 from criticlens.sources.warehouse import Warehouse
 
 
 def score_review_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loose reviews scored by the three stored models, with neutral values for missing context."""
     warehouse = Warehouse.scratch(spark)
-    raw = (read_table(spark, data_dir, n) for n in ("raw_reviews", "raw_titles", "raw_corpus"))
+    raw = read_tables(spark, data_dir, "raw_reviews", "raw_titles", "raw_corpus")
     training.train_models(warehouse, *raw)
     requests = read_table(spark, data_dir, "score_requests")
     return scoring.RequestScorer.load(warehouse).answer(requests).drop("submitted_date")
@@ -25,9 +25,8 @@ def bilingual_request_verdicts(
     spark: SparkSession, data_dir: str, threshold: float = SUSPICIOUS_PROBABILITY
 ) -> DataFrame:
     """A verdict on each loose review from its text alone, by the detector of its language."""
-    posts, titles, requests = (
-        read_table(spark, data_dir, n) for n in ("polish_reviews", "raw_titles", "score_requests")
-    )
+    posts, titles = read_tables(spark, data_dir, "polish_reviews", "raw_titles")
+    requests = read_table(spark, data_dir, "score_requests")
 
     def english() -> Detector:
         reviews = training.with_words(review_model_features(spark, data_dir))
@@ -41,9 +40,8 @@ def bilingual_request_verdicts(
 def score_unseen_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly delivered reviews scored by stored models that were fitted without them."""
     warehouse = Warehouse.scratch(spark)
-    reviews, titles, deliveries = (
-        read_table(spark, data_dir, n) for n in ("raw_reviews", "raw_titles", "review_deliveries")
-    )
+    reviews, titles = read_tables(spark, data_dir, "raw_reviews", "raw_titles")
+    deliveries = read_table(spark, data_dir, "review_deliveries")
     _, delivered = together(
         spark,
         lambda: training.train_models(warehouse, reviews, titles, with_sentiment=False),

@@ -7,7 +7,7 @@ from criticlens.functions.labels import verdict_label
 from criticlens.jobs import experiments, scoring
 from criticlens.operators import lemmas, lexicon, wording
 from criticlens.plans.staging import stage_reviews
-from criticlens.reports import sketches, words
+from criticlens.reports import profiles, sketches, words
 from criticlens.sources.tables import read_table
 
 
@@ -52,6 +52,16 @@ def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact statistics of the reviews' lengths: raw, cleaned and in content words."""
+    lengths = {
+        "raw_length": F.length("review_text"),
+        "cleaned_length": F.length("text_cleaned"),
+        "token_count": F.size("tokens"),
+    }
+    return profiles.describe(_tokenised(spark, data_dir).withColumns(lengths), list(lengths))
+
+
 def lemmatised_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's content words beside their dictionary forms."""
     stop_words = read_table(spark, data_dir, "stop_words")
@@ -83,7 +93,8 @@ def approx_frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics, sentiment-word shares and risk indicators of each loose review."""
     requests = scoring.distinct_requests(read_table(spark, data_dir, "score_requests"))
-    return lexicon.with_lexicon_features(requests, F.col("review_text"), scoring.is_polish()).select(
+    worded = lexicon.with_lexicon_features(requests, F.col("review_text"), scoring.is_polish())
+    return worded.select(
         "request_id",
         "word_count",
         "lexical_diversity",

@@ -51,7 +51,9 @@ def threshold_sweep(
         )
         for limit, name in above.items()
     )
-    share = F.try_divide(100 * F.col("reviews_flagged"), staged.agg(F.count("critic_name")).scalar())
+    # Counting a column rather than rows lets both branches share the staging shuffle.
+    all_reviews = staged.agg(F.count("critic_name")).scalar()
+    share = F.try_divide(100 * F.col("reviews_flagged"), all_reviews)
     return (
         critics.agg(F.array(*outcomes).alias("outcomes"))
         .select(F.inline("outcomes"))

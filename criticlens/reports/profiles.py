@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from criticlens.functions.numeric import or_else
@@ -145,13 +145,21 @@ def score_distribution(staged: DataFrame) -> DataFrame:
     """Reviews per 1-10 score, and the error of always predicting their mean."""
     score, reviews = F.col("score_10"), F.col("reviews")
     counts = staged.where(score.isNotNull()).groupBy(score).agg(F.count("*").alias("reviews"))
-    ten_scores = Window.partitionBy()
-    total = F.sum(reviews).over(ten_scores)
-    distance = F.abs(score - F.col("mean_score"))
-    return (
-        counts.withColumn("share", reviews / total)
-        .withColumn("mean_score", F.sum(score * reviews).over(ten_scores) / total)
-        .withColumn("baseline_mae", F.sum(distance * reviews).over(ten_scores) / total)
+    total, mean = F.col("total"), F.col("mean_score")
+    overall = counts.agg(
+        F.collect_list(F.struct(score, reviews)).alias("ten_scores"),
+        F.sum(reviews).alias("total"),
+        F.try_divide(F.sum(score * reviews), F.sum(reviews)).alias("mean_score"),
+    )
+    distance = F.aggregate(
+        "ten_scores", F.lit(0.0), lambda rest, row: rest + row.reviews * F.abs(row.score_10 - mean)
+    )
+    return overall.select("*", F.inline("ten_scores")).select(
+        score,
+        reviews,
+        (reviews / total).alias("share"),
+        mean,
+        (distance / total).alias("baseline_mae"),
     )
 
 

@@ -3,7 +3,7 @@
 These rank what is worth a look. None of them is evidence of wrongdoing.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from criticlens.functions.numeric import clip, or_else, weighted_sum
@@ -59,7 +59,7 @@ def group_summary(profiles: DataFrame) -> DataFrame:
     three_rows = with_empty_groups(
         groups, "critic_group", ("suspicious", "normal", "all"), ["critics"]
     )
-    share = F.try_divide("critics", F.max("critics").over(Window.partitionBy()))
+    share = F.try_divide("critics", profiles.agg(F.count("*")).scalar())
     return three_rows.select("critic_group", "critics", share.alias("critic_share"), *statistics)
 
 

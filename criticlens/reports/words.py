@@ -32,7 +32,8 @@ def top_tokens(frequencies: DataFrame, k: int = 100) -> DataFrame:
 
     def top(label: int, count: str) -> DataFrame:
         used = counted.select("token", F.col(count).alias("occurrences"))
-        return top_k(used.where(F.col("occurrences") > 0), k, F.desc("occurrences"), "token").select(
+        occurring = used.where(F.col("occurrences") > 0)
+        return top_k(occurring, k, F.desc("occurrences"), "token").select(
             F.lit(label).alias("label"), "rank", "token", "occurrences"
         )
 

@@ -71,21 +71,24 @@ def materialise(rows: DataFrame) -> DataFrame:
     For results that several steps consume. Unlike a cache, the copy outlives any executor and
     holds no memory; each consumer reads only its columns, and joins see its true size.
     """
-    return _copy(rows, scratch_folder(rows.sparkSession, "rows"))
+    return _copy(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
-def materialised(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialise`, for an endless stream's batches: the copy is removed after the block."""
-    folder = scratch_folder(rows.sparkSession, "batch")
+def materialised(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialise`, for the batches of an endless stream: the copy lasts for the block only.
+
+    It is read back in the given session, because a stream's own has adaptive execution off.
+    """
+    folder = scratch_folder(spark, "batch")
     try:
-        yield _copy(rows, folder)
+        yield _copy(spark, batch, folder)
     finally:
-        file_system, location = _locate(rows.sparkSession, folder)
+        file_system, location = _locate(spark, folder)
         file_system.delete(location, True)
         file_system.cancelDeleteOnExit(location)
 
 
-def _copy(rows: DataFrame, folder: str) -> DataFrame:
+def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/data")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/data")

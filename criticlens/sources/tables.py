@@ -60,6 +60,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several input tables of one folder."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows held in Python as a DataFrame whose size the optimiser knows."""
     struct = StructType.fromDDL(schema)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from criticlens.session import session_settings
 from criticlens.sources.tables import SCHEMAS
 from criticlens.sources.warehouse import Warehouse
 
@@ -25,11 +26,14 @@ class Feed:
         files_per_batch: The most files in one batch.
         interval: How often to look for files, such as '1 minute'. Without one, a stream works
             off what has arrived and stops; the next start goes on from there.
+        state_partitions: Into how many parts a stream's state is divided, once and for all at its
+            first start. By default, the session's number of shuffle partitions.
     """
 
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The files as a stream, with the declared schema of an input table."""
@@ -40,13 +44,10 @@ class Feed:
         """Start a stream, or resume it from the checkpoint kept beside its tables."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{warehouse.root}/_checkpoints/{name}"
-        conf = warehouse.spark.conf
-        unset = {key: value for key, value in _STATE_ON_DISK.items() if not conf.get(key, None)}
-        # A stream copies the session's settings when it starts, so they can be taken back after.
-        for key, value in unset.items():
-            conf.set(key, value)
-        try:
+        spark = warehouse.spark
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A stream copies the session's settings when it starts.
+        with session_settings(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-        finally:
-            for key in unset:
-                conf.unset(key)

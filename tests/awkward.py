@@ -14,12 +14,12 @@ PIECES = (
     *"good great best bad awful worst film Movies the and a it dull dull witty plot cast".split(),
     *"dobry świetny zły nudny nie się Żółć naïve ÉCLAIR очень 静かで長い 𝒜𝒜".split(),
     *"isn't ISN’T wouldn't've don''t 'it's' it's2 tbh TBH, w/o rly? 2nite tl;dr".split(),
-    *"3/5 85% a85% 1234% ７/１０ x² Ⅷ snake_case ée well-made !!! ... ★★★ 👍 ❤️".split(),
-    *("7 out of 10", "9 \n/ 10", "<b>", "</b>", "<br\n/>", "<>", "<", ">", "&amp;", "|"),
+    *"3/5 85% a85% 1234% ７/１０ x² Ⅷ snake_case e\u0301e well-made !!! ... ★★★ 👍 ❤\ufe0f".split(),
+    *("7 out of\u00a010", "9 \n/ 10", "<b>", "</b>", "<br\n/>", "<>", "<", ">", "&amp;", "|"),
     *("http://x.example/a?b=1", "www.example", "www.", "httpd", "HTTP://UP.example", "https://"),
-    *('"quoted"', "back\\slash", "a‍b", "⌚"),
+    *('"quoted"', "back\\slash", "a\u200db", "⌚"),
 )
-GAPS = (" ", " ", " ", " ", " ", "", "  ", "\t", "\n", "\r\n", " ", " ", "\u0085", "\v")
+GAPS = (" ", " ", " ", " ", " ", "", "  ", "\t", "\n", "\r\n", "\u00a0", "\u2009", "\u0085", "\v")
 SCORES = (
     *"4/5 3.5/4 0/10 3/0 35/4 3,5/5 85% 150% 0 5 5.1 10 10.5 45 100 101 A+ b- F f F+ E".split(),
     *"1e1 -1 .5 5. ３/５ ★★★ 1/2/3".split(),
@@ -27,7 +27,8 @@ SCORES = (
 )
 DATES = (
     *"1800-01-01 1899-12-31 1900-01-01 2025-12-31 2026-01-01 2019-02-30 2020-02-29".split(),
-    *("2020-3-1", "2020-03-01 ", "2020-03-01\n", "2020-03-01T10:00", "2020", "0000-01-01", "", None),
+    *("2020-3-1", "2020-03-01 ", "2020-03-01\n", "2020-03-01T10:00", "2020", "0000-01-01"),
+    *("", None),
 )
 
 
@@ -38,7 +39,7 @@ def _text(draw: random.Random) -> str | None:
 
 
 def _reviews(draw: random.Random) -> list[dict]:
-    critics = ["Hot"] * 12 + ["Ada", "ada", "Ada ", "Zoë", "Zoë", "𝒜", "～", "", " ", None]
+    critics = ["Hot"] * 12 + ["Ada", "ada", "Ada ", "Zoë", "Zoe\u0308", "𝒜", "～", "", " ", None]
     rows = []
     for number in range(700):
         day = date(2020, 3, 1) + timedelta(int(draw.expovariate(1 / 25)))
@@ -52,7 +53,8 @@ def _reviews(draw: random.Random) -> list[dict]:
                 review_score=draw.choice(SCORES),
                 review_date=day.isoformat() if draw.random() < 0.85 else draw.choice(DATES),
                 review_content=_text(draw),
-                loaded_at=datetime(2020, 3, 1) + timedelta(hours=draw.choice([2000, 50000]) * draw.random()),
+                loaded_at=datetime(2020, 3, 1)
+                + timedelta(hours=draw.choice([2000, 50000]) * draw.random()),
             )
         )
     for number in range(24):

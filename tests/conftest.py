@@ -5,7 +5,7 @@ import pytest
 
 from criticlens.jobs.training import train_models
 from criticlens.session import build_session
-from criticlens.sources.tables import read_table
+from criticlens.sources.tables import read_tables
 from criticlens.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 
@@ -47,6 +47,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def trained(spark, data_dir, tmp_path_factory) -> Warehouse:
     """A warehouse with the feature mart and the three production models. Tests only read it."""
     stored = Warehouse(spark, tmp_path_factory.mktemp("trained"))
-    raw = (read_table(spark, data_dir, n) for n in ("raw_reviews", "raw_titles", "raw_corpus"))
+    raw = read_tables(spark, data_dir, "raw_reviews", "raw_titles", "raw_corpus")
     train_models(stored, *raw)
     return stored

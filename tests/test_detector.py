@@ -21,7 +21,8 @@ def rows(spark):
     random = np.random.default_rng(0)
     table = pd.DataFrame(random.standard_normal((1000, 4)), columns=FEATURES[:4])
     table.iloc[:3] += 8
-    table["text_cleaned"] = [" ".join(random.choice(["aa", "bb", "cc", "dd"], 5)) for _ in table.index]
+    words = random.choice(["aa", "bb", "cc", "dd"], (len(table), 5))
+    table["text_cleaned"] = [" ".join(chosen) for chosen in words]
     made = spark.createDataFrame(table.assign(flat=0.1, id=table.index))
     return made.withColumn("d", F.when(F.col("id") % 10 != 9, F.col("d")))
 

@@ -42,7 +42,7 @@ def test_latent_space_matches_the_exact_decomposition(spark, small_dir):
     assert energies.sum() >= 0.995 * (np.linalg.svd(inputs, compute_uv=False)[:10] ** 2).sum()
 
 
-@pytest.mark.parametrize("corpus, rank", [(["aa bb", "aa bb", "cc dd", "cc dd", "ee"], 2), (["aa"], 0)])
+@pytest.mark.parametrize("corpus, rank", [(["aa bb", "cc dd"] * 2 + ["ee"], 2), (["aa"], 0)])
 def test_directions_that_a_corpus_lacks_give_zero(spark, corpus, rank):
     rows = constant_table(spark, zip(corpus), "text_cleaned string")
     projected = matrix_of(rows, LatentSpace().fit(rows).project())
@@ -52,9 +52,11 @@ def test_directions_that_a_corpus_lacks_give_zero(spark, corpus, rank):
 
 def test_only_complete_finite_vectors_are_usable(spark):
     good = [0.5] * 32
-    lists = [good, None, [], good[1:], [0.0] * 32, *([odd, *good[1:]] for odd in (None, np.nan, np.inf))]
+    spoilt = ([odd, *good[1:]] for odd in (None, np.nan, np.inf))
+    lists = [good, None, [], good[1:], [0.0] * 32, *spoilt]
     rows = [{"text_md5": str(n), "embedding": values} for n, values in enumerate(lists)] * 2
-    assert [r.text_md5 for r in usable_vectors(frame(spark, "text_vectors", rows)).collect()] == ["0"]
+    (usable,) = usable_vectors(frame(spark, "text_vectors", rows)).collect()
+    assert usable.text_md5 == "0"
 
 
 def test_principal_components_match_numpy(spark, small_dir):
@@ -113,7 +115,8 @@ def test_the_layout_keeps_more_neighbours_than_principal_axes_also_for_new_vecto
 
 
 def test_the_distilled_encoder_imitates_held_out_vectors(spark, data_dir, vectors):
-    reviews = materialise(with_vectors(with_cleaned_text(staging.stage_reviews(spark, data_dir)), vectors))
+    cleaned = with_cleaned_text(staging.stage_reviews(spark, data_dir))
+    reviews = materialise(with_vectors(cleaned, vectors))
     encoder = DistilledEncoder().fit(reviews.where("split = 'train'"))
     held_out = reviews.where("split = 'holdout'")
     encoded = matrix_of(held_out, encoder.encode())
@@ -125,6 +128,7 @@ def test_a_pretrained_model_reads_whole_texts(spark, tmp_path):
     with pytest.raises(MissingInputError, match="model.onnx"):
         PretrainedEncoder(str(tmp_path)).encode(spark)
     write_lookup_model(tmp_path, ["[CLS]", "good", "bad", "[UNK]"])
-    rows = constant_table(spark, [("good odd",), ("",), ("good " * 6 + "bad",)], "text_cleaned string")
+    rows = constant_table(spark, zip(["good odd", "", "good " * 6 + "bad"]), "text_cleaned string")
     encoded = matrix_of(rows.coalesce(1), PretrainedEncoder(str(tmp_path), window=4).encode(spark))
-    np.testing.assert_allclose(encoded, unit_rows(np.array([[1, 1, 0, 1], [1, 0, 0, 0], [3, 6, 1, 0]])))
+    token_counts = np.array([[1, 1, 0, 1], [1, 0, 0, 0], [3, 6, 1, 0]])
+    np.testing.assert_allclose(encoded, unit_rows(token_counts))

@@ -10,7 +10,8 @@ import pytest
 from criticlens.errors import MissingInputError
 from criticlens.jobs import ingest
 from criticlens.reports.intake import column_profile
-from criticlens.sources.csv_files import read_csv, write_csv
+from criticlens.session import session_settings
+from criticlens.sources.csv_files import WHOLE_FILE_BYTES, read_csv, write_csv
 from criticlens.sources.tables import constant_table, read_table
 from tests.support import frame, review, stopping_at
 
@@ -18,7 +19,7 @@ FIELDS = list(review())[:8]
 CHARACTERS = ('"', ",", "\n", "\r", "\\", " ", "#", "é", "\t")
 VALUES = [
     "".join(chosen) for size in (1, 2, 3) for chosen in itertools.product(CHARACTERS, repeat=size)
-] + ["null", "\\N", "😴" * 20_000, '""a""', "a￿b", "a\0b", "﻿a"]
+] + ["null", "\\N", "😴" * 20_000, 'x,"y"\n' * 3000, '""a""', "a\uffffb", "a\0b", "\ufeffa"]
 
 
 def as_csv(header: list[str], records: list, line_end: str = "\n") -> str:
@@ -34,17 +35,25 @@ def rows_of(table) -> Counter:
     return Counter(map(tuple, table.collect()))
 
 
+@pytest.fixture(params=["whole", "split"])
+def read_pairs(request, spark):
+    """Reads a file of two text columns in one task, or in splits that cut through its records."""
+    limit = {"whole": WHOLE_FILE_BYTES, "split": 0}[request.param]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4999"}):
+        yield lambda path: rows_of(read_csv(spark, str(path), "a string, b string", limit))
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_foreign_csv_keeps_every_character(spark, tmp_path, line_end):
+def test_foreign_csv_keeps_every_character(read_pairs, tmp_path, line_end):
     records = [(value, value) for value in VALUES] + [(None, None), (None, None)]
-    (tmp_path / "dump.csv").write_bytes(as_csv(["a", "b"], records, line_end).encode())
-    assert rows_of(read_csv(spark, str(tmp_path / "dump.csv"), "a string, b string")) == Counter(records)
+    (tmp_path / "dump.csv").write_bytes(as_csv(["a", "b"], [[], *records], line_end).encode())
+    assert read_pairs(tmp_path / "dump.csv") == Counter(records)
 
 
-def test_written_csv_reads_back_here_and_elsewhere(spark, tmp_path):
+def test_written_csv_reads_back_here_and_elsewhere(spark, read_pairs, tmp_path):
     records = [(value, value) for value in VALUES]
     write_csv(constant_table(spark, records, "a string, b string"), str(tmp_path / "out"))
-    assert rows_of(read_csv(spark, str(tmp_path / "out"), "a string, b string")) == Counter(records)
+    assert read_pairs(tmp_path / "out") == Counter(records)
     parts = (io.StringIO(part.read_bytes().decode(), "") for part in tmp_path.glob("out/*.csv"))
     foreign = Counter((row["a"], row["b"]) for part in parts for row in csv.DictReader(part))
     assert foreign == Counter(records)
@@ -69,19 +78,21 @@ def test_dumps_load_once_and_the_corpus_is_optional(spark, warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("content", ["a,b\n1,2,3\n", "b,a\n1,2\n"], ids=["record", "header"])
-def test_a_malformed_dump_fails_rather_than_losing_data(spark, tmp_path, content):
+def test_a_malformed_dump_fails_rather_than_losing_data(read_pairs, tmp_path, content):
     (tmp_path / "dump.csv").write_bytes(content.encode())
     with pytest.raises(Exception, match="dump.csv"):
-        read_csv(spark, str(tmp_path / "dump.csv"), "a string, b string").collect()
+        read_pairs(tmp_path / "dump.csv")
 
 
 def good_records(deliveries) -> Counter:
-    return Counter(
-        (delivery.file_name, *(f or None for f in r[:2]), r[2].lower() == "true", *(f or None for f in r[3:]))
-        for delivery in deliveries.collect()
-        for r in list(csv.reader(io.StringIO(delivery.csv_text, "")))[1:]
-        if len(r) == 8 and r[2].lower() in ("true", "false")
-    )
+    good = Counter()
+    for delivery in deliveries.collect():
+        for record in list(csv.reader(io.StringIO(delivery.csv_text, "")))[1:]:
+            if len(record) == 8 and record[2].lower() in ("true", "false"):
+                fields = [field or None for field in record]
+                fields[2] = record[2].lower() == "true"
+                good[(delivery.file_name, *fields)] += 1
+    return good
 
 
 def deliveries_of(spark, **texts: str):

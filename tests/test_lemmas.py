@@ -18,7 +18,8 @@ SENTENCES = {
 
 
 def test_words_are_reduced_by_their_part_of_speech(spark):
-    reviews = constant_table(spark, [(s, s) for s in (*SENTENCES, "!!!")], "review_id string, review_text string")
+    texts = [*SENTENCES, "!!!"]
+    reviews = constant_table(spark, zip(texts, texts), "review_id string, review_text string")
     stop_words = [{"word": word, "lang": "en"} for word in "a and are it the they".split()]
     found = lemmatise(reviews, frame(spark, "stop_words", stop_words)).collect()
     assert {row.review_id: " ".join(row.lemmas) for row in found} == SENTENCES

@@ -11,9 +11,9 @@ from criticlens.operators.dictionary import with_entries
 from criticlens.operators.quantiles import exact_quantiles
 from criticlens.operators.ranking import with_rank
 from criticlens.plans import sentiment
+from criticlens.session import session_settings
 from criticlens.sources.tables import constant_table, read_table
 from tests import brute_force
-from tests.support import session_settings
 
 
 def test_ranks_run_on_across_ranges(spark):
@@ -44,7 +44,7 @@ def test_quantiles_are_exact_for_ties_outliers_and_crowded_values(spark):
 
 
 def test_correlations_are_pairwise_and_null_for_constants(spark):
-    rows = [(1.0, 2.0, 0.1, None), (2.0, None, 0.1, None), (4.0, 1.0, 0.1, None), (9.0, 0.0, 0.1, None)]
+    rows = [(a, b, 0.1, None) for a, b in [(1.0, 2.0), (2.0, None), (4.0, 1.0), (9.0, 0.0)]]
     table = constant_table(spark, rows, "a double, b double, flat double, void double")
     found = {r[1]: r[2:] for r in correlations(table, [("a", n) for n in table.columns]).collect()}
     assert found["b"] == pytest.approx((3, np.corrcoef([1, 4, 9], [2, 1, 0])[0, 1]))
@@ -54,7 +54,8 @@ def test_correlations_are_pairwise_and_null_for_constants(spark):
 
 @pytest.mark.parametrize("inline_entries", [1000, 1], ids=["inlined", "joined"])
 def test_dictionaries_of_any_size_give_the_same_entries(spark, inline_entries):
-    texts = constant_table(spark, [(1, ["b", "x", "a", "b"]), (2, [])], "id int, words array<string>")
+    rows = [(1, ["b", "x", "a", "b"]), (2, [])]
+    texts = constant_table(spark, rows, "id int, words array<string>")
     dictionary = constant_table(spark, [("a", "1"), ("b", "2"), ("b", "2")], "k string, v string")
     found = with_entries(texts, "id", F.col("words"), dictionary, inline_entries)
     assert dict(found.select("id", "entries").collect()) == {1: ["2", None, "1", "2"], 2: []}

@@ -20,7 +20,7 @@ def dumps(spark, small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_a_stopped_rebuild_resumes_without_redoing_finished_stages(warehouse, dumps, small_dir, capsys):
+def test_a_stopped_rebuild_resumes_where_it_was(warehouse, dumps, small_dir, capsys):
     run = rebuild.Rebuild(warehouse, dumps)
     with stopping_at(warehouse.table("score_predictions")):
         run.run()
@@ -31,11 +31,13 @@ def test_a_stopped_rebuild_resumes_without_redoing_finished_stages(warehouse, du
     for table in ("raw_reviews", "review_feature_mart", "models/sentiment_en"):
         assert len(list(Path(warehouse.root, table).iterdir())) == 1
     scores = warehouse.read("anomaly_scores")
-    assert headlines["flagged"][2:] == (scores.where("is_fake_review = 1").count(), *[scores.count()] * 2)
+    flagged, scored = scores.where("is_fake_review = 1").count(), scores.count()
+    assert headlines["flagged"][2:] == (flagged, scored, scored)
     assert headlines["accuracy"].n_eval == warehouse.read("sentiment_predictions").count()
 
     cli.main(["metrics", "--warehouse", warehouse.root])
-    cli.main(["score", "--warehouse", warehouse.root, "--input", f"{small_dir}/score_requests.parquet"])
+    requests = f"{small_dir}/score_requests.parquet"
+    cli.main(["score", "--warehouse", warehouse.root, "--input", requests])
     shown = capsys.readouterr().out
     assert "within_1_point" in shown and "implied_score" in shown
 

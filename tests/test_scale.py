@@ -10,9 +10,10 @@ from criticlens.errors import JobError
 from criticlens.operators import marts, staging
 from criticlens.operators.joins import look_up
 from criticlens.plans.catalogue import named_queries
+from criticlens.session import session_settings
 from criticlens.sources.files import materialise, scratch_folder
 from criticlens.sources.tables import read_table
-from tests.support import assert_same_rows, expected, final_plan, session_settings, write_table
+from tests.support import assert_same_rows, expected, final_plan, write_table
 
 # Makes a few kilobytes look like a table too large to broadcast, with a key too large for a task.
 AS_IF_HUGE = {
@@ -52,7 +53,7 @@ def test_reviews_are_scanned_once_and_shuffled_without_their_text(spark, small_d
 
 
 def test_a_lone_row_group_is_parsed_on_all_cores(spark, tmp_path):
-    write_table(tmp_path, "stop_words", [{"word": f"{n:0100}", "lang": "en"} for n in range(25_000)])
+    write_table(tmp_path, "stop_words", [{"word": f"{n:0100}"} for n in range(25_000)])
     rows = read_table(spark, str(tmp_path), "stop_words")
     cores = spark.sparkContext.defaultParallelism
     assert rows.rdd.getNumPartitions() == (cores if cores >= 4 else 1)

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from criticlens.plans import profiles, texts
+from criticlens.session import session_settings
 from tests import brute_force
-from tests.support import expected, session_settings
+from tests.support import expected
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "data_dir"])

@@ -45,7 +45,10 @@ def test_the_preferred_copy_is_kept_whole(spark):
 
 def test_the_week_spans_eight_dates_and_skips_archive_imports(spark):
     days = bursts.critic_days(staged(spark, on_days({1: 8, 4: 9, 8: 3, 9: 1})))
-    found = {r.review_date.day: (r.reviewer_reviews_last_7d, r.is_reviewer_burst_7d) for r in days.collect()}
+    found = {
+        row.review_date.day: (row.reviewer_reviews_last_7d, row.is_reviewer_burst_7d)
+        for row in days.collect()
+    }
     assert found == {1: (8, False), 4: (None, None), 8: (11, True), 9: (4, False)}
 
 

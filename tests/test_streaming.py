@@ -5,40 +5,29 @@ import pytest
 
 from criticlens.streaming import alerts, critics, reviews
 from criticlens.streaming.feed import Feed
-from tests.support import (
-    assert_same_rows,
-    expected,
-    review,
-    session_settings,
-    stopping_at,
-    write_table,
-)
-
-
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
+from tests.support import assert_same_rows, expected, review, stopping_at, write_table
 
 
 @pytest.mark.parametrize(
     "start, result, sql, stopped_in",
     [
-        (reviews.keep_reviews_staged, "live_reviews", "reviews_with_copies", "live_reviews"),
-        (reviews.watch_load_quality, "live_load_quality", "weekly_load_quality", "live_load_quality"),
-        (alerts.keep_burst_alerts, "live_burst_alerts", "burst_alerts", "live_burst_alerts"),
-        (critics.keep_critic_stats, "live_critic_stats", "critic_stats_to_date", "live_critic_stats"),
-        (critics.keep_critic_stats, "live_critic_stats", "critic_stats_to_date", "live_critic_reviews"),
+        (reviews.keep_reviews_staged, "live_reviews", "reviews_with_copies", None),
+        (reviews.watch_load_quality, "live_load_quality", "weekly_load_quality", None),
+        (alerts.keep_burst_alerts, "live_burst_alerts", "burst_alerts", None),
+        *(
+            (critics.keep_critic_stats, "live_critic_stats", "critic_stats_to_date", stopped_in)
+            for stopped_in in (None, "live_critic_reviews")
+        ),
     ],
 )
 def test_a_stream_stopped_within_a_batch_ends_like_the_batch_query(
     warehouse, awkward_dir, tmp_path, start, result, sql, stopped_in
 ):
     rows = pq.read_table(f"{awkward_dir}/raw_reviews.parquet").to_pylist()
-    feed = Feed(str(tmp_path / "arrivals"), files_per_batch=1)
+    feed = Feed(str(tmp_path / "arrivals"), files_per_batch=1, state_partitions=2)
     for part in (0, 1):
         write_table(tmp_path / "arrivals", "raw_reviews", rows[part::3], f"part{part}")
-    with stopping_at(warehouse.table(stopped_in), earlier_writes=1):
+    with stopping_at(warehouse.table(stopped_in or result), earlier_writes=1):
         start(warehouse, feed).awaitTermination()
     write_table(tmp_path / "arrivals", "raw_reviews", rows[2::3], "part2")
     start(warehouse, feed).awaitTermination()
@@ -52,7 +41,8 @@ def test_a_late_review_raises_an_alert_and_a_ninth_withdraws_it(warehouse, tmp_p
     def arrive(day: int, titles: range) -> dict[int, int]:
         rows = [review(review_date=f"2020-03-0{day}", title_id=f"m/{n}") for n in titles]
         write_table(tmp_path / "arrivals", "raw_reviews", rows, f"{day}-{len(titles)}")
-        alerts.keep_burst_alerts(warehouse, Feed(str(tmp_path / "arrivals"))).awaitTermination()
+        feed = Feed(str(tmp_path / "arrivals"), state_partitions=2)
+        alerts.keep_burst_alerts(warehouse, feed).awaitTermination()
         standing = warehouse.read("live_burst_alerts").collect()
         return {row.review_date.day: row.reviewer_reviews_last_7d for row in standing}
 

@@ -85,10 +85,11 @@ def test_the_extended_study_exports_whole_texts(spark, small_dir, tmp_path):
 
 def test_the_forum_study_flags_by_probability(spark, awkward_dir, tmp_path):
     results = forum.polish_anomaly_export(spark, awkward_dir, str(tmp_path)).toPandas()
-    wanted = pd.merge(
-        *(expected(n, awkward_dir).to_pandas() for n in ("clean_polish_reviews", "rule_suspicion_scores"))
-    ).set_index("post_id")
-    assert results.set_index("post_id").rule_score.to_dict() == pytest.approx(wanted.rule_score.to_dict())
+    labelled = expected("clean_polish_reviews", awkward_dir).to_pandas()
+    ruled = expected("rule_suspicion_scores", awkward_dir).to_pandas()
+    wanted = labelled.merge(ruled).set_index("post_id")
+    rule_scores = results.set_index("post_id").rule_score
+    assert rule_scores.to_dict() == pytest.approx(wanted.rule_score.to_dict())
     assert (results.is_fake_review == (results.fraud_probability > 50)).all()
     exported = read_export(tmp_path / "all_results").set_index("post_id")
     assert exported.text_cleaned.to_dict() == wanted.text_cleaned.to_dict()

@@ -57,10 +57,11 @@ def test_the_score_model_beats_the_mean_on_held_out_reviews(trained, metrics):
     predictions = trained.read("score_predictions")
     rows = predictions.toPandas()
     held_out = rows[rows.split == "holdout"]
+    training_mean = rows.score_10[rows.split == "train"].mean()
     residuals = held_out.score_10 - held_out.predicted_score
     report = evaluation.score_report(predictions).where("split = 'holdout'").first()
     wanted = {
-        "baseline_mae": (held_out.score_10 - rows.score_10[rows.split == "train"].mean()).abs().mean(),
+        "baseline_mae": (held_out.score_10 - training_mean).abs().mean(),
         "mae": residuals.abs().mean(),
         "rmse": np.sqrt((residuals**2).mean()),
         "r2": 1 - (residuals**2).mean() / held_out.score_10.var(ddof=0),
@@ -121,7 +122,8 @@ def test_profiles_of_flagged_reviews_and_critics(scored):
 
 def test_unusualness_by_release_timing_and_by_input(trained, scored):
     rows = scored.toPandas()
-    bins = pd.cut(rows.days_since_release, [-np.inf, 7, 30, 90, np.inf], labels=list(anomalies.RELEASE_BINS))
+    edges = [-np.inf, 7, 30, 90, np.inf]
+    bins = pd.cut(rows.days_since_release, edges, labels=list(anomalies.RELEASE_BINS))
     for line in anomalies.by_release_timing(scored).collect():
         own = rows[bins == line.release_bin]
         chances = own.fraud_probability

@@ -11,7 +11,7 @@ from criticlens.jobs import build
 from criticlens.operators import quality
 from criticlens.sources import metrics
 from criticlens.sources import warehouse as warehouse_module
-from criticlens.sources.tables import constant_table, read_table
+from criticlens.sources.tables import constant_table, read_tables
 from criticlens.sources.warehouse import Table
 from tests.support import assert_same_rows, expected, frame, stopping_at
 
@@ -59,16 +59,17 @@ def test_compaction_keeps_the_rows_and_the_tag(table, pairs, monkeypatch):
 
 def run(run_id: int, model: str, day: int, document: str | None) -> dict:
     finished = datetime(2024, 1, day)
-    return {"run_id": run_id, "model_name": model, "finished_at": finished, "metrics_json": document}
+    return dict(run_id=run_id, model_name=model, finished_at=finished, metrics_json=document)
 
 
 def test_the_last_valid_run_replaces_its_models_entry(spark, warehouse):
-    nested = {"a": {"b": {"c": {"d": 1}}, "none": None}, "kind": "1.5", "on": True, "xs": [1], "e": {}}
+    nested = dict(a={"b": {"c": {"d": 1}}, "none": None}, kind="1.5", on=True, xs=[1], e={})
+    broken = [None, '{"a":', "[1]", '{"a":NaN}', "{} x"]
     runs = [
         run(1, "m", 5, '{"gone": 1}'),
         run(2, "m", 5, json.dumps(nested)),
         run(3, "m", 4, '{"earlier": 1}'),
-        *(run(4 + n, "m", 9, bad) for n, bad in enumerate([None, '{"a":', "[1]", '{"a":NaN}', "{} x"])),
+        *(run(4 + number, "m", 9, document) for number, document in enumerate(broken)),
         run(10, "M", 1, '{"x": 1, "x": 1}'),
         run(11, "emptied", 1, '{"x": 1}'),
         run(12, "emptied", 2, "{}"),
@@ -104,14 +105,14 @@ def test_rules_count_and_return_their_violations(spark):
         quality.in_range("m", "code", "> 0", "<= 1"),
     ]
     report = quality.rule_report({"m": model}, rules)
-    assert [(r.rows_tested, r.failures) for r in report.collect()] == [(6, 2), (6, 1), (6, 1), (6, 2)]
+    assert [row[3:5] for row in report.collect()] == [(6, 2), (6, 1), (6, 1), (6, 2)]
     assert [rule.violations(model).count() for rule in rules] == [2, 3, 1, 2]
     with pytest.raises(DataTestError, match="m.id unique"):
         quality.require_key(model, "m", "id")
 
 
 def test_a_build_reports_a_bad_corpus_without_blocking_the_marts(spark, warehouse, awkward_dir):
-    raw = [read_table(spark, awkward_dir, n) for n in ("raw_reviews", "raw_titles", "raw_corpus")]
+    raw = read_tables(spark, awkward_dir, "raw_reviews", "raw_titles", "raw_corpus")
     report = build.build_warehouse(warehouse, *raw).collect()
     (failed,) = (row for row in report if not row.passed)
     assert len(report) == 17 and failed[:3] == ("stage_sentiment_corpus", "label", "not_null")
@@ -124,7 +125,7 @@ def test_a_build_reports_a_bad_corpus_without_blocking_the_marts(spark, warehous
 
 
 def test_repeated_titles_block_training(spark, warehouse, awkward_dir):
-    reviews, titles = (read_table(spark, awkward_dir, n) for n in ("raw_reviews", "raw_titles"))
+    reviews, titles = read_tables(spark, awkward_dir, "raw_reviews", "raw_titles")
     build.build_warehouse(warehouse, reviews, titles.union(titles), None)
     with pytest.raises(DataTestError, match="stage_titles.title_id unique"):
         build.require_sound_marts(warehouse)
