@@ -10,6 +10,9 @@ from criticlens.kernels.sparse import SparseRows
 class SquaredLoss(NamedTuple):
     """Half the squared error."""
 
+    # The training steps after which the curvature hardly changes any more.
+    settles_after = 0
+
     def at(self, margins: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each row's loss, and its first and second derivative by the margin."""
         errors = margins - targets
@@ -21,6 +24,7 @@ class LogLoss(NamedTuple):
 
     negative_weight: float = 1.0
     positive_weight: float = 1.0
+    settles_after = 8
 
     def at(self, margins: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each row's loss, and its first and second derivative by the margin."""
@@ -31,20 +35,23 @@ class LogLoss(NamedTuple):
 
 
 def loss_sums(
+    rows: SparseRows, targets: np.ndarray, loss: SquaredLoss | LogLoss, parameters: np.ndarray
+) -> np.ndarray:
+    """A block's loss, followed by its gradient. The intercept is parameter 0."""
+    losses, slopes, _ = loss.at(parameters[0] + rows.dot(parameters[1:]), targets)
+    return np.r_[losses.sum(), slopes.sum(), rows.transposed_dot(slopes)]
+
+
+def curvature_sums(
     rows: SparseRows,
     targets: np.ndarray,
     loss: SquaredLoss | LogLoss,
     parameters: np.ndarray,
-    with_curvature: bool,
+    leading: int,
 ) -> np.ndarray:
-    """The sums of one block that a training pass adds up. The intercept is parameter 0.
-
-    They are the loss and then its gradient. With curvature, the curvature-weighted sums of the
-    inputs and of their squares follow.
-    """
-    losses, slopes, curvatures = loss.at(parameters[0] + rows.dot(parameters[1:]), targets)
-    sums = [losses.sum(), slopes.sum(), rows.transposed_dot(slopes)]
-    if with_curvature:
-        for inputs in (rows, rows._replace(values=rows.values**2)):
-            sums += [curvatures.sum(), inputs.transposed_dot(curvatures)]
-    return np.hstack(sums)
+    """Curvature-weighted sums of 1, each input, its square, and the leading inputs' products."""
+    _, _, curvatures = loss.at(parameters[0] + rows.dot(parameters[1:]), targets)
+    dense = rows.leading_columns(leading)
+    dense *= np.sqrt(curvatures, dtype=np.float32)[:, None]
+    sums = [rows.transposed_dot(curvatures), rows.squared().transposed_dot(curvatures)]
+    return np.hstack([curvatures.sum(), *sums, (dense.T @ dense).ravel()], dtype=np.float32)

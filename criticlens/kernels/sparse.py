@@ -36,6 +36,17 @@ class SparseRows(NamedTuple):
         products *= self.values
         return np.bincount(self.columns, products, self.width)
 
+    def squared(self) -> "SparseRows":
+        """The matrix with every entry squared."""
+        return self._replace(values=self.values**2)
+
+    def leading_columns(self, count: int) -> np.ndarray:
+        """The first columns as a dense single-precision matrix."""
+        dense, leads = np.zeros((len(self.lengths), count), np.float32), self.columns < count
+        rows = np.arange(len(self.lengths)).repeat(self.lengths)
+        dense[rows[leads], self.columns[leads]] = self.values[leads]
+        return dense
+
     def with_unit_rows(self) -> "SparseRows":
         """The matrix with every row that has entries scaled to length 1."""
         norms = np.sqrt(self.row_sums(self.values**2))

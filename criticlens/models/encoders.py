@@ -96,7 +96,7 @@ def _ridge(matrix: TermMatrix, outputs: int, penalty: float) -> tuple[np.ndarray
 
     def moments(rows, targets):
         inputs = [*targets.reshape(-1, outputs).T, np.ones(len(targets))]
-        squares = rows._replace(values=rows.values**2).transposed_dot(inputs[-1])
+        squares = rows.squared().transposed_dot(inputs[-1])
         products = (np.r_[y.sum(), rows.transposed_dot(y)] for y in inputs)
         return np.array([*products, np.r_[0, squares]])
 

@@ -1,24 +1,26 @@
 """Fitting an L2-penalised linear model in few passes over a distributed term matrix.
 
-Spark ML scales every term to unit variance even when the penalty is on the raw coefficients.
-That makes rare terms extremely stiff, and it needs several hundred passes on review texts. This
-is the same L-BFGS over gradients that Spark sums, but scaled by each term's centred curvature
-including the penalty, which needs a few dozen.
+Spark ML scales every term to unit variance even when the penalty is on the raw coefficients. That
+makes rare terms extremely stiff, and on review texts it needs several hundred passes. This is the
+same L-BFGS over gradients that Spark sums, but scaled by the real curvature: term by term for most,
+and jointly for the frequent terms, which overlap heavily. It needs a few dozen passes.
 """
 
 import logging
 from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-from criticlens.kernels.losses import LogLoss, SquaredLoss, loss_sums
+from criticlens.kernels.losses import LogLoss, SquaredLoss, curvature_sums, loss_sums
 from criticlens.models.term_matrix import TermMatrix
 
 MAX_ITERATIONS = 1000
 # Training ends when PATIENCE steps together lower the objective by less than this share.
 TOLERANCE = 1e-5
-PATIENCE = 5
+PATIENCE = 3
+_JOINT_TERMS = 1024
 _REMEMBERED_STEPS = 60
 _SUFFICIENT_DECREASE = 1e-4
 _NEGLIGIBLE = 1e-13
@@ -26,35 +28,37 @@ _NEGLIGIBLE = 1e-13
 _log = logging.getLogger(__name__)
 
 
-def _dot(a: np.ndarray, b: np.ndarray) -> float:
-    """A dot product that does not wake the BLAS threads, which would compete with local tasks."""
-    return float(np.einsum("i,i", a, b))
+def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A product that does not wake the BLAS threads, which would compete with local tasks."""
+    return np.einsum("...i,i", a, b)
 
 
-class _Scaling(NamedTuple):
-    """The inverse Hessian as if the centred terms were uncorrelated."""
+class _Point(NamedTuple):
+    """The intercept followed by the coefficients, and the objective there."""
 
-    means: np.ndarray
-    curvatures: np.ndarray
+    parameters: np.ndarray
+    objective: float
+    gradient: np.ndarray
 
-    @classmethod
-    def from_sums(cls, inputs: np.ndarray, squares: np.ndarray, penalty: float) -> "_Scaling":
-        total = max(inputs[0], _NEGLIGIBLE)
-        means = inputs[1:] / total
-        centred = np.maximum(squares[1:] - means * inputs[1:], 0)
-        return cls(np.r_[0.0, means], np.r_[total, centred + penalty])
 
-    def apply(self, gradient: np.ndarray) -> np.ndarray:
-        step = (gradient - self.means * gradient[0]) / self.curvatures
-        step[0] -= _dot(self.means, step)
-        return step
+class _Scaling:
+    """An inverse Hessian of the centred terms that knows only how the leading ones correlate."""
 
+    def __init__(self, sums: np.ndarray, width: int, joint: int, penalty: float):
+        total, inputs, squares, products = np.split(sums.astype(float), 1 + width * np.arange(3))
+        self.total = max(total.item(), _NEGLIGIBLE)
+        self.means = inputs / self.total
+        # A rare word comes with its two word pairs, so a step in all of them is partly repeated.
+        self.diagonal = 2 * np.maximum(squares - self.means * inputs, 0) + penalty
+        centred = products.reshape(joint, joint) - np.outer(self.means[:joint], inputs[:joint])
+        # The products are summed in single precision; this margin keeps the block invertible.
+        self.block = np.linalg.inv(centred + np.diag(penalty + 1e-4 * squares[:joint]))
 
-class _Point(NamedTuple):
-    parameters: np.ndarray
-    objective: float
-    gradient: np.ndarray
-    scaling: _Scaling
+    def apply(self, gradient: np.ndarray) -> np.ndarray:
+        centred = gradient[1:] - self.means * gradient[0]
+        step = centred / self.diagonal
+        step[: len(self.block)] = _dot(self.block, centred[: len(self.block)])
+        return np.r_[gradient[0] / self.total - _dot(self.means, step), step]
 
 
 def fit_linear(
@@ -65,54 +69,61 @@ def fit_linear(
     Starts from the given intercept, and returns the best intercept and coefficients.
     """
 
-    def evaluate(parameters: np.ndarray, scaling: _Scaling | None) -> _Point:
-        rescale = scaling is None
-        sums = matrix.sum(lambda rows, y: loss_sums(rows, y, loss, parameters, rescale))
-        gradient, *moments = sums[1:].reshape(-1, len(parameters))
+    def evaluate(parameters: np.ndarray) -> _Point:
+        sums = matrix.sum(lambda rows, y: loss_sums(rows, y, loss, parameters), light=True)
         shrinkage = np.r_[0.0, penalty * parameters[1:]]
-        objective = sums[0] + _dot(shrinkage, parameters) / 2
-        scaling = _Scaling.from_sums(*moments, penalty) if rescale else scaling
-        return _Point(parameters, objective, gradient + shrinkage, scaling)
+        return _Point(parameters, sums[0] + _dot(shrinkage, parameters) / 2, sums[1:] + shrinkage)
 
-    matrix.merge_small_tasks()
-    point = evaluate(np.r_[intercept, np.zeros(matrix.width)], None)
+    def measure_scaling(parameters: np.ndarray, settled: bool) -> _Scaling:
+        joint = min(_JOINT_TERMS, matrix.width) if settled else 0
+        sums = matrix.sum(lambda rows, y: curvature_sums(rows, y, loss, parameters, joint))
+        return _Scaling(sums, matrix.width, joint, penalty)
+
+    point = evaluate(np.r_[intercept, np.zeros(matrix.width)])
     steps: deque = deque(maxlen=_REMEMBERED_STEPS)
     recent = deque([point.objective], maxlen=PATIENCE + 1)
-    for iteration in range(1, MAX_ITERATIONS + 1):
-        move = _quasi_newton_move(point, steps)
-        # Curvature changes most in the first steps, so it is measured at steps 1, 2, 4, 8, ...
-        scaling = None if iteration.bit_count() == 1 else point.scaling
-        while (slope := _dot(point.gradient, move)) < -_NEGLIGIBLE * max(point.objective, 1.0):
-            reached = evaluate(point.parameters + move, scaling)
-            change = reached.objective - point.objective
-            if change <= _SUFFICIENT_DECREASE * slope:
-                break
-            move = move * np.clip(slope / (2 * (slope - change)), 0.1, 0.5)
-        else:
+    for iteration in range(MAX_ITERATIONS):
+        if iteration in (0, loss.settles_after):
+            scaling = measure_scaling(point.parameters, iteration == loss.settles_after)
+        reached = _line_search(evaluate, point, _quasi_newton_move(point, steps, scaling))
+        if reached is None:
             break
-        turn = reached.gradient - point.gradient
-        if (bend := _dot(move, turn)) > 0:
-            steps.append((move, turn, bend))
+        step, turn = reached.parameters - point.parameters, reached.gradient - point.gradient
+        if (bend := _dot(step, turn)) > 0:
+            steps.append((step, turn, bend))
         point = reached
         recent.append(point.objective)
         if len(recent) > PATIENCE and recent[0] - recent[-1] <= TOLERANCE * point.objective:
             break
     else:
         _log.warning("Training stopped at %d iterations without converging.", MAX_ITERATIONS)
-    _log.info("Objective %.6f after %d iterations.", point.objective, iteration)
+    _log.info("Objective %.6f after %d iterations.", point.objective, iteration + 1)
     return float(point.parameters[0]), point.parameters[1:]
 
 
-def _quasi_newton_move(point: _Point, steps: deque) -> np.ndarray:
-    """The two-loop recursion of L-BFGS (Nocedal, 1980), on top of the point's scaling."""
+def _line_search(
+    evaluate: Callable[[np.ndarray], _Point], start: _Point, move: np.ndarray
+) -> _Point | None:
+    """The move, shortened until it lowers the objective enough; None if nothing is to be gained."""
+    while (slope := _dot(start.gradient, move)) < -_NEGLIGIBLE * max(start.objective, 1.0):
+        reached = evaluate(start.parameters + move)
+        change = reached.objective - start.objective
+        if change <= _SUFFICIENT_DECREASE * slope:
+            return reached
+        move = move * np.clip(slope / (2 * (slope - change)), 0.1, 0.5)
+    return None
+
+
+def _quasi_newton_move(point: _Point, steps: deque, scaling: _Scaling) -> np.ndarray:
+    """The two-loop recursion of L-BFGS (Nocedal, 1980), on top of the scaling."""
     move, shares = -point.gradient, []
     for step, turn, bend in reversed(steps):
         shares.append(_dot(step, move) / bend)
         move -= shares[-1] * turn
-    move = point.scaling.apply(move)
+    move = scaling.apply(move)
     if steps:
         _, turn, bend = steps[-1]
-        move *= bend / _dot(turn, point.scaling.apply(turn))
+        move *= bend / _dot(turn, scaling.apply(turn))
     for step, turn, bend in steps:
         move += (shares.pop() - _dot(turn, move) / bend) * step
     return move

@@ -20,7 +20,7 @@ from criticlens.models.vectoriser import Vectoriser
 # With fewer entries than this, starting a task costs more than its arithmetic.
 _ENTRIES_PER_TASK = 600_000
 # The most partial sums that one task, or the application, adds up.
-_FAN_IN = 64
+_FAN_IN = 32
 
 
 class TermMatrix:
@@ -29,11 +29,18 @@ class TermMatrix:
     def __init__(self, blocks: RDD, width: int):
         self._blocks, self.width = blocks, width
         totals = self.sum(lambda rows, y: np.array([len(y), len(rows.values), y.sum()]))
-        self.height, self.entries, self.target_sum = int(totals[0]), int(totals[1]), totals[2]
+        self.height, self.target_sum = int(totals[0]), totals[2]
+        tasks = max(1, math.ceil(totals[1] / _ENTRIES_PER_TASK))
+        self._merged = blocks.coalesce(tasks) if tasks < blocks.getNumPartitions() else blocks
 
-    def sum(self, measure: Callable[[SparseRows, np.ndarray], np.ndarray]) -> np.ndarray:
-        """One pass: the sum of `measure(rows, targets)` over all blocks, added up in a tree."""
-        width = self.width
+    def sum(
+        self, measure: Callable[[SparseRows, np.ndarray], np.ndarray], light: bool = False
+    ) -> np.ndarray:
+        """One pass: the sum of `measure(rows, targets)` over all blocks, added up in a tree.
+
+        For a `light` measure, of a few operations per entry, small partitions share a task.
+        """
+        source, width = self._merged if light else self._blocks, self.width
 
         def partition_sum(blocks: Iterator[bytes]) -> Iterator[np.ndarray]:
             # A worker collects garbage after every task. Exempting its loaded modules, once,
@@ -46,8 +53,8 @@ class TermMatrix:
                 total = total + measure(rows, targets)
             yield total
 
-        depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _FAN_IN))
-        partial_sums = self._blocks.mapPartitions(partition_sum)
+        depth = math.ceil(math.log(max(source.getNumPartitions(), 2), _FAN_IN))
+        partial_sums = source.mapPartitions(partition_sum)
         # The measure of no rows gives the result its shape when there are no blocks.
         no_rows = SparseRows(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0), width)
         return measure(no_rows, np.zeros(0)) + partial_sums.treeAggregate(0.0, add, add, depth)
@@ -58,12 +65,6 @@ class TermMatrix:
             lambda rows, _: np.array([rows.transposed_dot(rows.dot(vector)) for vector in vectors])
         )
 
-    def merge_small_tasks(self) -> None:
-        """Prepare for many light passes. A matrix of well-filled partitions stays as it is."""
-        tasks = max(1, math.ceil(self.entries / _ENTRIES_PER_TASK))
-        if tasks < self._blocks.getNumPartitions():
-            self._blocks = self._blocks.coalesce(tasks)
-
 
 @contextmanager
 def term_matrix(
