@@ -27,9 +27,13 @@ def squeeze(text: Column, gap: str = SPACE) -> Column:
     return F.trim(F.regexp_replace(text, f"{gap}+", " "))
 
 
+def _may_have_link(text: Column) -> Column:
+    return text.contains("http") | text.contains("www.")
+
+
 def _without_markup(text: Column, filler: str, link: str = _LINK) -> Column:
     """Replace tags and then links. Most texts have neither, and plain searches show that faster."""
-    may_have_any = text.contains("<") | text.contains("http") | text.contains("www.")
+    may_have_any = text.contains("<") | _may_have_link(text)
     stripped = F.regexp_replace(F.regexp_replace(text, _TAG, filler), link, filler)
     return F.when(may_have_any, stripped).otherwise(or_empty(text))
 
@@ -70,12 +74,12 @@ def has_content(text: Column) -> Column:
 
 def has_markup(text: Column) -> Column:
     """Whether a '<' is followed by a '>' on the same line."""
-    return text.rlike(r"<[^<>\n]*+>")
+    return text.contains("<") & text.rlike(r"<[^<>\n]*+>")
 
 
 def has_link(text: Column) -> Column:
     """Whether the text holds a web address."""
-    return text.rlike(_LINK)
+    return _may_have_link(text) & text.rlike(_LINK)
 
 
 def states_score(text: Column) -> Column:

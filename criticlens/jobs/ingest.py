@@ -48,12 +48,12 @@ def ingest_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """
     loaded = warehouse.table("delivered_reviews")
     quarantine = warehouse.table("quarantined_records")
-    records = files.materialise(parse_deliveries(_from_other_files(deliveries, loaded)))
     is_good = F.col("problem").isNull()
     diagnosis = ("record_number", "problem", "record")
-    bad = records.where(~is_good).select("file_name", *diagnosis)
-    quarantine.append(_from_other_files(bad, quarantine))
-    loaded.append(records.where(is_good).drop(*diagnosis))
+    with files.materialised(parse_deliveries(_from_other_files(deliveries, loaded))) as records:
+        bad = records.where(~is_good).select("file_name", *diagnosis)
+        quarantine.append(_from_other_files(bad, quarantine))
+        loaded.append(records.where(is_good).drop(*diagnosis))
     return loaded.read()
 
 

@@ -17,7 +17,7 @@ from criticlens.operators.wording import with_word_statistics
 from criticlens.reports import anomalies
 from criticlens.reports.suspicion import scored_critics
 from criticlens.sources.csv_files import write_csv
-from criticlens.sources.files import materialise
+from criticlens.sources.files import materialise, materialised
 from criticlens.sources.tables import constant_table
 
 # Days from the release within which a review belongs to a film's first run.
@@ -61,7 +61,8 @@ class Study(NamedTuple):
 
 def _study(untrained: Detector, rows: DataFrame, key: str, *context: str) -> Study:
     kept = (*context, *untrained.features)
-    detector, results = untrained.fit(materialise(rows.select(key, *kept)), key, kept)
+    with materialised(rows.select(key, *kept)) as stored:
+        detector, results = untrained.fit(stored, key, kept)
     return Study(detector, key, results)
 
 

@@ -24,7 +24,7 @@ from criticlens.operators.vectors import usable_vectors, with_vectors
 from criticlens.operators.wording import with_cleaned_text
 from criticlens.reports import evaluation
 from criticlens.settings import DEFAULTS, Settings
-from criticlens.sources.files import materialise
+from criticlens.sources.files import materialise, materialised
 from criticlens.sources.metrics import record_metrics
 from criticlens.sources.warehouse import Warehouse
 
@@ -128,10 +128,10 @@ def fit_model_features(
     """
     scored_text = F.when(has_score(), clean_text(F.col("review_text")))
     cleaned = staged.withColumn("text_cleaned", scored_text)
-    history = materialise(cleaned if "review_text" in keep else cleaned.drop("review_text"))
-    scored = history.where(has_score())
-    model = ScoreModel().fit(scored.where(in_training()))
-    _, reviews = fit_bias(with_features(scored, raw_titles, history, history), model, keep)
+    with materialised(cleaned if "review_text" in keep else cleaned.drop("review_text")) as history:
+        scored = history.where(has_score())
+        model = ScoreModel().fit(scored.where(in_training()))
+        _, reviews = fit_bias(with_features(scored, raw_titles, history, history), model, keep)
     return reviews
 
 

@@ -21,6 +21,7 @@ MAX_ITERATIONS = 1000
 TOLERANCE = 1e-5
 PATIENCE = 3
 _JOINT_TERMS = 1024
+_PRODUCT_ERROR = 4e-6
 _REMEMBERED_STEPS = 60
 _SUFFICIENT_DECREASE = 1e-4
 _NEGLIGIBLE = 1e-13
@@ -33,6 +34,26 @@ def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("...i,i", a, b)
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, from its inverse Cholesky factor by halves.
+
+    From 100 rows up, `numpy.linalg.inv` uses a threaded routine that in some OpenBLAS builds
+    deadlocks once the process has forked, and PySpark forks to start its JVM.
+    """
+
+    def factor(part: np.ndarray) -> np.ndarray:
+        if len(part) <= 64:
+            return np.linalg.inv(np.linalg.cholesky(part))
+        half = len(part) // 2
+        upper = factor(part[:half, :half])
+        coupling = part[half:, :half] @ upper.T
+        lower = factor(part[half:, half:] - coupling @ coupling.T)
+        return np.block([[upper, np.zeros_like(coupling.T)], [-lower @ coupling @ upper, lower]])
+
+    root = factor(matrix)
+    return root.T @ root
+
+
 class _Point(NamedTuple):
     """The intercept followed by the coefficients, and the objective there."""
 
@@ -51,8 +72,10 @@ class _Scaling:
         # A rare word comes with its two word pairs, so a step in all of them is partly repeated.
         self.diagonal = 2 * np.maximum(squares - self.means * inputs, 0) + penalty
         centred = products.reshape(joint, joint) - np.outer(self.means[:joint], inputs[:joint])
-        # The products are summed in single precision; this margin keeps the block invertible.
-        self.block = np.linalg.inv(centred + np.diag(penalty + 1e-4 * squares[:joint]))
+        # The products are summed in single precision. This margin exceeds what their rounding
+        # errors can add up to, so the block stays positive definite.
+        margin = _PRODUCT_ERROR * joint * squares[:joint]
+        self.block = _inverse(centred + np.diag(penalty + margin))
 
     def apply(self, gradient: np.ndarray) -> np.ndarray:
         centred = gradient[1:] - self.means * gradient[0]

@@ -1,19 +1,24 @@
 """Keeping fitted models in the warehouse.
 
 A model is one small table with a row per field: arrays as numbers, all else as JSON. So it is
-replaced all at once, Spark can inspect it, and loading it never runs stored code.
+replaced all at once, Spark can inspect it, and loading it never runs stored code. A field that
+grows with the data is a DataFrame, and goes into a table of its own first.
 """
 
 import json
+import uuid
 from collections.abc import Iterator
 from dataclasses import fields, is_dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from criticlens.errors import NotFittedError
 from criticlens.models.detector import Detector, ReviewDetector
+from criticlens.models.encoders import DistilledEncoder
 from criticlens.models.forest import IsolationForest
 from criticlens.models.linear import ScoreModel, SentimentModel
+from criticlens.models.manifold import ManifoldLayout
 from criticlens.models.scaling import BiasScale, Scaler
 from criticlens.models.text_channels import LatentSpace, PrincipalAxes
 from criticlens.models.vectoriser import Vectoriser
@@ -26,8 +31,10 @@ _CLASSES = {
     for model in (
         BiasScale,
         Detector,
+        DistilledEncoder,
         IsolationForest,
         LatentSpace,
+        ManifoldLayout,
         PrincipalAxes,
         ReviewDetector,
         Scaler,
@@ -49,7 +56,23 @@ def has_model(warehouse: Warehouse, name: str) -> bool:
 
 def save_model(warehouse: Warehouse, name: str, model: object) -> None:
     """Store a model with all its parts, in place of an earlier one."""
-    rows = [(path, json.dumps(about), numbers) for path, about, numbers in _flatten("model", model)]
+
+    def flatten(path: str, value: object) -> Iterator[tuple[str, dict, np.ndarray | None]]:
+        if is_dataclass(value):
+            yield path, {"class": type(value).__name__}, None
+            for field in fields(value):
+                yield from flatten(f"{path}.{field.name}", getattr(value, field.name))
+        elif isinstance(value, DataFrame):
+            part = f"model_parts/{name}-{uuid.uuid4().hex}"
+            warehouse.table(part).replace(value)
+            yield path, {"table": part}, None
+        elif isinstance(value, np.ndarray):
+            about = {"shape": value.shape, "type": value.dtype.name}
+            yield path, about, value.ravel().astype(float)
+        else:
+            yield path, {"value": value}, None
+
+    rows = [(path, json.dumps(about), numbers) for path, about, numbers in flatten("model", model)]
     _table(warehouse, name).replace(constant_table(warehouse.spark, rows, _SCHEMA).coalesce(1))
 
 
@@ -68,19 +91,10 @@ def load_model(warehouse: Warehouse, name: str):
         if "class" in about:
             model = _CLASSES[about["class"]]
             return model(**{field.name: build(f"{path}.{field.name}") for field in fields(model)})
+        if "table" in about:
+            return warehouse.read(about["table"])
         if "shape" in about:
             return numbers.values.to_numpy().astype(about["type"]).reshape(about["shape"])
         return tuple(about["value"]) if isinstance(about["value"], list) else about["value"]
 
     return build("model")
-
-
-def _flatten(path: str, value: object) -> Iterator[tuple[str, dict, np.ndarray | None]]:
-    if is_dataclass(value):
-        yield path, {"class": type(value).__name__}, None
-        for field in fields(value):
-            yield from _flatten(f"{path}.{field.name}", getattr(value, field.name))
-    elif isinstance(value, np.ndarray):
-        yield path, {"shape": value.shape, "type": value.dtype.name}, value.ravel().astype(float)
-    else:
-        yield path, {"value": value}, None

@@ -19,6 +19,7 @@ from criticlens.models.vectoriser import Vectoriser
 
 # With fewer entries than this, starting a task costs more than its arithmetic.
 _ENTRIES_PER_TASK = 600_000
+_FEWEST_TASKS = 4
 # The most partial sums that one task, or the application, adds up.
 _FAN_IN = 32
 
@@ -30,7 +31,7 @@ class TermMatrix:
         self._blocks, self.width = blocks, width
         totals = self.sum(lambda rows, y: np.array([len(y), len(rows.values), y.sum()]))
         self.height, self.target_sum = int(totals[0]), totals[2]
-        tasks = max(1, math.ceil(totals[1] / _ENTRIES_PER_TASK))
+        tasks = max(_FEWEST_TASKS, math.ceil(totals[1] / _ENTRIES_PER_TASK))
         self._merged = blocks.coalesce(tasks) if tasks < blocks.getNumPartitions() else blocks
 
     def sum(

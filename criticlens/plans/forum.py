@@ -8,7 +8,7 @@ from criticlens.models.detector import SCORE_COLUMNS
 from criticlens.operators import corpus, forum, wording
 from criticlens.reports import words
 from criticlens.sources.files import scratch_folder
-from criticlens.sources.tables import read_table
+from criticlens.sources.tables import read_table, scan_table
 from criticlens.sources.warehouse import Warehouse
 
 
@@ -18,12 +18,12 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which hours of the day each author posts."""
-    return forum.hourly_activity(_posts(spark, data_dir))
+    return forum.hourly_activity(scan_table(spark, data_dir, "polish_reviews"))
 
 
 def running_burst_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's trailing week against its author's history so far, without looking ahead."""
-    return forum.with_running_counts(_posts(spark, data_dir)).select(
+    return forum.with_running_counts(scan_table(spark, data_dir, "polish_reviews")).select(
         "post_id", "author", "reviews_last_7d", "reviews_so_far", "running_ratio"
     )
 
@@ -31,7 +31,7 @@ def running_burst_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_suspicion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's score from 0 to 1 under five weighted warning rules."""
     titles = read_table(spark, data_dir, "raw_titles")
-    return forum.with_behaviour(_posts(spark, data_dir), titles).select(
+    return forum.with_behaviour(scan_table(spark, data_dir, "polish_reviews"), titles).select(
         "post_id",
         "reviews_last_7d",
         "author_posts",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from criticlens.jobs import build
 from criticlens.operators import baselines, bursts, marts, quality
 from criticlens.plans.staging import stage_reviews
-from criticlens.sources.files import materialise
+from criticlens.sources.files import materialised
 from criticlens.sources.tables import read_table, read_tables
 from criticlens.sources.warehouse import Warehouse
 
@@ -33,9 +33,9 @@ def publisher_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and validated table of every review's behavioural features."""
-    staged = materialise(stage_reviews(spark, data_dir))
     titles = read_table(spark, data_dir, "raw_titles")
-    mart = build.store_feature_mart(Warehouse.scratch(spark), staged, titles)
+    with materialised(stage_reviews(spark, data_dir)) as staged:
+        mart = build.store_feature_mart(Warehouse.scratch(spark), staged, titles)
     return quality.require_key(mart, "review_feature_mart", "review_id")
 
 

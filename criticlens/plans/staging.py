@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from criticlens.operators import corpus, quality, staging
 from criticlens.reports import intake
 from criticlens.sources.files import materialise
-from criticlens.sources.tables import read_table
+from criticlens.sources.tables import read_table, scan_table
 
 _log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ def stage_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title dump with proper types, after checking its key."""
-    titles = staging.stage_titles(read_table(spark, data_dir, "raw_titles"))
+    titles = staging.stage_titles(scan_table(spark, data_dir, "raw_titles"))
     return quality.require_key(titles, "stage_titles", "title_id")
 
 
@@ -48,12 +48,12 @@ def sentiment_corpus_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every free-form score text in the dump on the 0-100 and 1-10 scales."""
-    return intake.score_spellings(read_table(spark, data_dir, "raw_reviews"))
+    return intake.score_spellings(scan_table(spark, data_dir, "raw_reviews"))
 
 
 def staging_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each staging filter removes."""
-    return intake.staging_funnel(read_table(spark, data_dir, "raw_reviews"))
+    return intake.staging_funnel(scan_table(spark, data_dir, "raw_reviews"))
 
 
 def source_defect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +64,4 @@ def source_defect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markup, links and lengths in the top critics' raw texts."""
-    return intake.text_quality(read_table(spark, data_dir, "raw_reviews"))
+    return intake.text_quality(scan_table(spark, data_dir, "raw_reviews"))

@@ -14,8 +14,6 @@ _CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A training run compiles several hundred stages; the default cache of 100 would thrash.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Over TCP, each small exchange with a Python worker waits for a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,6 +26,9 @@ def build_session(
     builder = SparkSession.builder.appName("criticlens").config(map={**_CONFIG, **(config or {})})
     if master:
         builder = builder.master(master)
+        # Over TCP, each small exchange with a Python worker waits for a delayed acknowledgement.
+        # A cluster's working folders may be too long for a socket path.
+        builder.config("spark.python.unix.domain.socket.enabled", master.startswith("local"))
     return builder.getOrCreate()
 
 

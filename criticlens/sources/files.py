@@ -75,14 +75,15 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialised(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialise`, for the batches of an endless stream: the copy lasts for the block only.
+def materialised(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like `materialise`, but the copy is removed when the block ends.
 
-    It is read back in the given session, because a stream's own has adaptive execution off.
+    Give a stream's batch the session to read it back in: its own has adaptive execution off.
     """
-    folder = scratch_folder(spark, "batch")
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "step")
     try:
-        yield _copy(spark, batch, folder)
+        yield _copy(spark, rows, folder)
     finally:
         file_system, location = _locate(spark, folder)
         file_system.delete(location, True)

@@ -46,15 +46,19 @@ SCHEMAS = {
 _BYTES_WORTH_SPREADING = 2_000_000
 
 
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be one file or a folder of files.
+    """Like `scan_table`, for rows that go on to be parsed or cleaned one by one.
 
     One task reads one row group. If a lone file has too few to occupy the cores, its rows are
-    dealt out after reading, so that the parsing that follows still runs on all of them.
+    dealt out after reading. A table of many files or row groups is never shuffled here.
     """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    groups, cores = row_groups(spark, path), spark.sparkContext.defaultParallelism
+    rows, cores = scan_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    groups = row_groups(spark, f"{data_dir}/{name}.parquet")
     if 0 < len(groups) <= cores / 4 and max(groups) >= _BYTES_WORTH_SPREADING:
         return rows.repartition(cores, "_metadata.row_index")
     return rows

@@ -36,9 +36,19 @@ def dense_matrix(texts: list[str], vectoriser) -> np.ndarray:
     return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-300)
 
 
+def solve(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan for a positive definite matrix; NumPy's solver can deadlock after a fork."""
+    system = np.c_[matrix, vector]
+    for at in range(len(matrix)):
+        pivot_row = system[at] / system[at, at]
+        system -= np.outer(system[:, at], pivot_row)
+        system[at] = pivot_row
+    return system[:, -1]
+
+
 def best_ridge(inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
     centred = inputs - inputs.mean(axis=0)
-    weights = np.linalg.solve(centred.T @ centred + np.eye(inputs.shape[1]), centred.T @ targets)
+    weights = solve(centred.T @ centred + np.eye(inputs.shape[1]), centred.T @ targets)
     return targets.mean() - inputs.mean(axis=0) @ weights, weights
 
 
@@ -51,7 +61,7 @@ def best_logistic(inputs: np.ndarray, positive: np.ndarray, row_weights: np.ndar
         chance = np.exp(-np.logaddexp(0, -design @ weights))
         gradient = design.T @ (row_weights * (chance - positive)) + penalty @ weights
         hessian = design.T * (row_weights * chance * (1 - chance)) @ design + penalty
-        weights -= np.linalg.solve(hessian, gradient) / 2
+        weights -= solve(hessian, gradient) / 2
     return chance
 
 

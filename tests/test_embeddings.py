@@ -8,6 +8,7 @@ from criticlens.errors import MissingInputError, NotFittedError
 from criticlens.kernels.arrays import to_matrix, unit_rows
 from criticlens.models.encoders import DistilledEncoder, PretrainedEncoder
 from criticlens.models.manifold import ManifoldLayout
+from criticlens.models.store import load_model, save_model
 from criticlens.models.text_channels import LatentSpace, PrincipalAxes
 from criticlens.operators.neighbours import nearest_neighbours
 from criticlens.operators.vectors import usable_vectors, with_vectors
@@ -96,9 +97,10 @@ def test_neighbours_found_in_small_blocks_are_nearly_all_true_ones(spark, vector
     assert brute_force.overlap(found.agg(list), true) > 0.9
 
 
-def test_the_layout_keeps_more_neighbours_than_principal_axes_also_for_new_vectors(vectors):
+def test_a_stored_layout_keeps_more_neighbours_than_principal_axes(warehouse, vectors):
     is_new = F.col("text_md5") < "2"
-    layout = ManifoldLayout().fit(vectors.where(~is_new))
+    save_model(warehouse, "layout", ManifoldLayout().fit(vectors.where(~is_new)))
+    layout = load_model(warehouse, "layout")
     placed = layout.place(vectors).withColumns({"new": is_new, "flat": layout.start.project()})
     rows = placed.toPandas()
     units = unit_rows(np.stack(rows.embedding))
