@@ -9,7 +9,7 @@ from criticlens.jobs import rebuild
 from criticlens.jobs.ingest import DUMP_SCHEMAS
 from criticlens.sources.csv_files import write_csv
 from criticlens.sources.tables import read_table
-from tests.support import assert_same_rows, expected, stopping_at
+from tests.support import assert_same_rows, expected, review, stopping_at, write_table
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +70,19 @@ def test_settings_reach_the_build(warehouse, dumps):
 def test_a_named_query_is_written_where_asked(spark, small_dir, tmp_path):
     cli.main(["query", "critic_stats", "--data", small_dir, "--output", str(tmp_path / "out")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected("critic_stats", small_dir))
+
+
+def test_the_incremental_commands_change_the_warehouse(warehouse, dumps, small_dir, tmp_path):
+    def run(command: str, *arguments: str) -> None:
+        cli.main([command, "--warehouse", warehouse.root, *arguments])
+
+    run("ingest", "--source", dumps)
+    run("build")
+    built = warehouse.read("review_feature_mart").count()
+    write_table(tmp_path / "arrivals", "raw_reviews", [review(), review()])
+    run("refresh", "--input", str(tmp_path / "arrivals"))
+    assert warehouse.read("review_feature_mart").count() == built + 1
+    run("merge", "--input", f"{small_dir}/review_deliveries.parquet")
+    assert warehouse.read("stage_reviews").count() > built + 1
+    run("stream", "reviews", "--input", str(tmp_path / "arrivals"))
+    assert [row.copies for row in warehouse.read("live_reviews").collect()] == [2]
