@@ -52,6 +52,6 @@ def curvature_sums(
     """Curvature-weighted sums of 1, each input, its square, and the leading inputs' products."""
     _, _, curvatures = loss.at(parameters[0] + rows.dot(parameters[1:]), targets)
     dense = rows.leading_columns(leading)
-    dense *= np.sqrt(curvatures, dtype=np.float32)[:, None]
+    dense *= np.sqrt(curvatures)[:, None]
     sums = [rows.transposed_dot(curvatures), rows.squared().transposed_dot(curvatures)]
-    return np.hstack([curvatures.sum(), *sums, (dense.T @ dense).ravel()], dtype=np.float32)
+    return np.hstack([curvatures.sum(), *sums, (dense.T @ dense)[np.triu_indices(leading)]])

@@ -41,8 +41,8 @@ class SparseRows(NamedTuple):
         return self._replace(values=self.values**2)
 
     def leading_columns(self, count: int) -> np.ndarray:
-        """The first columns as a dense single-precision matrix."""
-        dense, leads = np.zeros((len(self.lengths), count), np.float32), self.columns < count
+        """The first columns as a dense matrix."""
+        dense, leads = np.zeros((len(self.lengths), count)), self.columns < count
         rows = np.arange(len(self.lengths)).repeat(self.lengths)
         dense[rows[leads], self.columns[leads]] = self.values[leads]
         return dense

@@ -21,7 +21,7 @@ MAX_ITERATIONS = 1000
 TOLERANCE = 1e-5
 PATIENCE = 3
 _JOINT_TERMS = 1024
-_PRODUCT_ERROR = 4e-6
+_MARGIN = 1e-4
 _REMEMBERED_STEPS = 60
 _SUFFICIENT_DECREASE = 1e-4
 _NEGLIGIBLE = 1e-13
@@ -66,16 +66,16 @@ class _Scaling:
     """An inverse Hessian of the centred terms that knows only how the leading ones correlate."""
 
     def __init__(self, sums: np.ndarray, width: int, joint: int, penalty: float):
-        total, inputs, squares, products = np.split(sums.astype(float), 1 + width * np.arange(3))
+        total, inputs, squares, products = np.split(sums, 1 + width * np.arange(3))
         self.total = max(total.item(), _NEGLIGIBLE)
         self.means = inputs / self.total
         # A rare word comes with its two word pairs, so a step in all of them is partly repeated.
         self.diagonal = 2 * np.maximum(squares - self.means * inputs, 0) + penalty
-        centred = products.reshape(joint, joint) - np.outer(self.means[:joint], inputs[:joint])
-        # The products are summed in single precision. This margin exceeds what their rounding
-        # errors can add up to, so the block stays positive definite.
-        margin = _PRODUCT_ERROR * joint * squares[:joint]
-        self.block = _inverse(centred + np.diag(penalty + margin))
+        block, upper = np.zeros((joint, joint)), np.triu_indices(joint)
+        block[upper] = block.T[upper] = products
+        block -= np.outer(self.means[:joint], inputs[:joint])
+        # The margin keeps rounding errors from making the block indefinite under a tiny penalty.
+        self.block = _inverse(block + np.diag(penalty + _MARGIN * squares[:joint]))
 
     def apply(self, gradient: np.ndarray) -> np.ndarray:
         centred = gradient[1:] - self.means * gradient[0]
