@@ -41,6 +41,9 @@ SCHEMAS = {
     ),
     "word_expansions": "short_form string, kind string, expansion string",
     "stop_words": "word string, lang string",
+    "word_forms": "form string, lemma string, pos string, frequency bigint",
+    "encoder_pieces": "piece string, vector array<float>",
+    "encoder_matrices": "matrix string, width int, weights array<float>",
 }
 # A row group smaller than this is not worth a shuffle to share out.
 _BYTES_WORTH_SPREADING = 2_000_000
@@ -52,13 +55,18 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `scan_table`, for rows that go on to be parsed or cleaned one by one.
+    """Like `scan_table`, for rows that go on to be parsed or cleaned one by one."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a file or folder whose rows take much work each.
 
     One task reads one row group. If a lone file has too few to occupy the cores, its rows are
     dealt out after reading. A table of many files or row groups is never shuffled here.
     """
-    rows, cores = scan_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    groups = row_groups(spark, f"{data_dir}/{name}.parquet")
+    rows, cores = spark.read.schema(schema).parquet(path), spark.sparkContext.defaultParallelism
+    groups = row_groups(spark, path)
     if 0 < len(groups) <= cores / 4 and max(groups) >= _BYTES_WORTH_SPREADING:
         return rows.repartition(cores, "_metadata.row_index")
     return rows
