@@ -27,6 +27,8 @@ _PARTS = INLINE | frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
 )
 _MENU_LINK_SHARE = 0.7
+# A further subtree is part of the text if it has this share of the greatest density sum.
+_FURTHER_SHARE = 0.3
 
 
 @dataclass
@@ -73,64 +75,77 @@ def measure(page: Page, dropped: list[bool]) -> list[Subtree]:
 def main_text(html: str) -> str:
     """The blocks of the main text, one to a line."""
     page = Page(html)
-    dropped = _furniture(page)
-    chosen = _content(page, measure(page, dropped))
+    whole = measure(page, [element.tag in ("script", "style", "title") for element in page.elements])
+    dropped = _furniture(page, whole)
+    chosen = _content(page, measure(page, dropped), whole)
     texts = (text for text in page.texts if chosen[text[0]] and not dropped[text[0]])
     lines = ("".join(text[2] for text in line) for _, line in groupby(texts, lambda text: text[1]))
     return "\n".join(filter(None, (" ".join(line.split()) for line in lines)))
 
 
-def _content(page: Page, subtrees: list[Subtree]) -> list[bool]:
-    """Mark the subtree with the greatest sum of child densities, and others as dense.
+def _content(page: Page, subtrees: list[Subtree], whole: list[Subtree]) -> list[bool]:
+    """Mark the subtree with the greatest sum of child densities, and what belongs with it.
 
-    The threshold is the lowest density between that subtree and the body. Every element reached
-    from the body without falling below it adds its own best subtree. Where the page wraps the
-    greatest one in an `article`, that is the whole answer. Lists of links are left out.
+    The threshold is the lowest density on the path from that subtree to the body. If the path has
+    an `article`, or a part of the page that holds a headline, that is the text. Otherwise every
+    element reached from the body without falling below the threshold adds its own best subtree.
+    Lists of links below the threshold are left out in either case.
     """
     elements = page.elements
     densities = [subtree.density(subtrees[0]) for subtree in subtrees]
-    sums, own_chars = [0.0] * len(elements), [subtree.chars for subtree in subtrees]
-    for element in elements[1:]:
+    peaks = _peaks(page, subtrees, densities)
+    greatest, peak = peaks[0]
+    path = [peak]
+    while path[-1]:
+        path.append(elements[path[-1]].parent)
+    threshold = min(densities[number] for number in path)
+    sparse = [density < threshold for density in densities]
+
+    for n in path:
+        if elements[n].tag == "article" or subtrees[n].headlines and whole[n].chars < whole[0].chars:
+            roots = {n}
+            break
+    else:
+        reached = (best for best, cut_off in zip(peaks, _inherited(page, sparse)) if not cut_off)
+        roots = {root for total, root in reached if total >= _FURTHER_SHARE * greatest}
+        roots.update([element.number for element in elements[:peak] if element.tag == "h1"][-1:])
+
+    inside = _inherited(page, [element.number in roots for element in elements])
+    menus = [low and _is_link_list(*node) for low, *node in zip(sparse, elements, subtrees)]
+    return [within and not menu for within, menu in zip(inside, _inherited(page, menus))]
+
+
+def _peaks(page: Page, subtrees: list[Subtree], densities: list[float]) -> list[tuple[float, int]]:
+    """For each element, the greatest sum of child densities within it and the element that has it."""
+    sums, own_chars = [0.0] * len(subtrees), [subtree.chars for subtree in subtrees]
+    for element in page.elements[1:]:
         sums[element.parent] += densities[element.number]
         own_chars[element.parent] -= subtrees[element.number].chars
     # Text that stands directly in an element counts as one more child.
     peaks = [
         (-1.0 if element.tag in _PARTS else sums[n] + Subtree(own_chars[n]).density(subtrees[0]), n)
-        for n, element in enumerate(elements)
+        for n, element in enumerate(page.elements)
     ]
-    for element in reversed(elements[1:]):
+    for element in reversed(page.elements[1:]):
         peaks[element.parent] = max(peaks[element.parent], peaks[element.number])
+    return peaks
 
-    path = [peaks[0][1]]
-    while path[-1]:
-        path.append(elements[path[-1]].parent)
-    threshold = min(densities[number] for number in path)
-    sparse = [density < threshold for density in densities]
-    roots = set([number for number in path if elements[number].tag == "article"][:1])
-    if not roots:
-        unreached = _inherited(page, sparse)
-        roots = {root for (most, root), far in zip(peaks, unreached) if most >= 0 and not far}
-        roots.update([e.number for e in elements[: path[0]] if e.tag == "h1"][-1:])
-
-    menus = [
-        sparse[n]
-        and (element.tag not in _PARTS or element.tag in ("ul", "ol"))
-        and subtrees[n].link_tags > 1
-        and subtrees[n].link_chars > _MENU_LINK_SHARE * subtrees[n].chars
-        for n, element in enumerate(elements)
-    ]
-    inside = _inherited(page, [element.number in roots for element in elements])
-    return [within and not menu for within, menu in zip(inside, _inherited(page, menus))]
+
+def _is_link_list(element: Element, subtree: Subtree) -> bool:
+    return (
+        (element.tag not in _PARTS or element.tag in ("ul", "ol"))
+        and subtree.link_tags > 1
+        and subtree.link_chars > _MENU_LINK_SHARE * subtree.chars
+    )
 
 
-def _furniture(page: Page) -> list[bool]:
+def _furniture(page: Page, whole: list[Subtree]) -> list[bool]:
     """Mark what the page labels as furniture, unless it holds the headline and most of the text."""
     elements = page.elements
     in_article = _inherited(page, [element.tag in ("article", "main") for element in elements])
-    subtrees = measure(page, [element.tag in ("script", "style") for element in elements])
     marks = [
-        _is_labelled(element, within) and not (own.headlines and 2 * own.chars > subtrees[0].chars)
-        for element, within, own in zip(elements, in_article, subtrees)
+        _is_labelled(element, within) and not (own.headlines and 2 * own.chars > whole[0].chars)
+        for element, within, own in zip(elements, in_article, whole)
     ]
     return _inherited(page, marks)
 
