@@ -11,6 +11,7 @@ Case and punctuation are ignored throughout.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -115,13 +116,11 @@ class Decontaminator:
     def _windows(self, documents: DataFrame, items: DataFrame) -> DataFrame:
         """Per document, the stretches of words in which an item is to be looked for."""
         n = self.seed_words
-        own_grams = map_slices(
-            F.col("words"), lambda x: ngram_hashes(Ragged.from_arrow(x), n).to_arrow(), "array<long>"
-        )
+        own_grams = map_slices(F.col("words"), partial(_ngrams, n=n), "array<long>")
         grams = materialise(
-            items.withColumn("grams", own_grams).select(
-                "item", F.size("words").alias("length"), F.posexplode("grams").alias("at", "gram")
-            )
+            items.where(F.size("words") > n)
+            .select("item", F.size("words").alias("length"), own_grams.alias("grams"))
+            .select("item", "length", F.posexplode("grams").alias("at", "gram"))
         )
         hits = materialise(self._hits(documents, _bloom_filter(grams)))
 
@@ -184,6 +183,10 @@ def _hashed(text: Column) -> Column:
     return map_slices(text, lambda texts: _words(texts).to_arrow(), "array<long>").alias("words")
 
 
+def _ngrams(words: pa.Array, n: int) -> pa.Array:
+    return ngram_hashes(Ragged.from_arrow(words), n).to_arrow()
+
+
 def _align(pairs: pa.StructArray) -> pa.Array:
     found = align(*map(Ragged.from_arrow, pairs.flatten()))
     return pa.StructArray.from_arrays(list(found), ["points", "first", "end"])
