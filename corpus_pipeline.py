@@ -5,6 +5,8 @@ last return the columns of the documents. What a stage does with nulls, empty te
 rows is stated by its operator in `criticlens.llm`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from criticlens.llm.decontamination import Decontaminator
@@ -13,6 +15,7 @@ from criticlens.llm.near_duplicates import NearDuplicateFinder
 from criticlens.llm.queries import tokenised
 from criticlens.llm.secret_scan import SecretScanner
 from criticlens.llm.tables import read_table
+from criticlens.session import build_session
 from criticlens.sources.files import materialise
 
 
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
