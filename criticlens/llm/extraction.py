@@ -19,5 +19,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     deeply nested markup is read as far as it goes. Of equally dense subtrees, the innermost or last
     leads. Every row is kept, and input columns named `text` or `n_chars` are replaced.
     """
-    text = map_slices(or_empty("html"), lambda htmls: [*map(main_text, htmls.to_pylist())], "string")
+    text = map_slices(or_empty("html"), lambda some: [*map(main_text, some.to_pylist())], "string")
     return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))

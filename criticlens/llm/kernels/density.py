@@ -5,7 +5,7 @@ import re
 from dataclasses import dataclass
 from itertools import groupby
 
-from criticlens.llm.kernels.dom import INLINE, Element, Page
+from criticlens.llm.kernels.dom import Element, Page
 
 # What page authors mark as not being the article: by tag, by ARIA role, and by a word of a name.
 _FURNITURE_TAGS = frozenset(
@@ -21,11 +21,11 @@ _FURNITURE_NAMES = frozenset(
     "popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+# Names such as "has-sidebar" or "tag-social" say what an element goes with, not what it is.
+_ATTRIBUTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Parts of a text, which are never the whole of it however dense they are.
-_PARTS = INLINE | frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
-)
+# What can hold a whole text. A paragraph, list or table cannot, however dense it is.
+_CONTAINERS = frozenset("article body center div form main section td".split())
 _MENU_LINK_SHARE = 0.7
 # A further subtree is part of the text if it has this share of the greatest density sum.
 _FURTHER_SHARE = 0.3
@@ -75,7 +75,8 @@ def measure(page: Page, dropped: list[bool]) -> list[Subtree]:
 def main_text(html: str) -> str:
     """The blocks of the main text, one to a line."""
     page = Page(html)
-    whole = measure(page, [element.tag in ("script", "style", "title") for element in page.elements])
+    unseen = [element.tag in ("script", "style", "title") for element in page.elements]
+    whole = measure(page, unseen)
     dropped = _furniture(page, whole)
     chosen = _content(page, measure(page, dropped), whole)
     texts = (text for text in page.texts if chosen[text[0]] and not dropped[text[0]])
@@ -102,7 +103,8 @@ def _content(page: Page, subtrees: list[Subtree], whole: list[Subtree]) -> list[
     sparse = [density < threshold for density in densities]
 
     for n in path:
-        if elements[n].tag == "article" or subtrees[n].headlines and whole[n].chars < whole[0].chars:
+        is_headed_part = subtrees[n].headlines and whole[n].chars < whole[0].chars
+        if is_headed_part or elements[n].tag == "article":
             roots = {n}
             break
     else:
@@ -116,14 +118,16 @@ def _content(page: Page, subtrees: list[Subtree], whole: list[Subtree]) -> list[
 
 
 def _peaks(page: Page, subtrees: list[Subtree], densities: list[float]) -> list[tuple[float, int]]:
-    """For each element, the greatest sum of child densities within it and the element that has it."""
+    """For each element, the greatest sum of child densities within it, and whose it is."""
     sums, own_chars = [0.0] * len(subtrees), [subtree.chars for subtree in subtrees]
     for element in page.elements[1:]:
         sums[element.parent] += densities[element.number]
         own_chars[element.parent] -= subtrees[element.number].chars
     # Text that stands directly in an element counts as one more child.
     peaks = [
-        (-1.0 if element.tag in _PARTS else sums[n] + Subtree(own_chars[n]).density(subtrees[0]), n)
+        (sums[n] + Subtree(own_chars[n]).density(subtrees[0]), n)
+        if element.tag in _CONTAINERS
+        else (-1.0, n)
         for n, element in enumerate(page.elements)
     ]
     for element in reversed(page.elements[1:]):
@@ -133,7 +137,7 @@ def _peaks(page: Page, subtrees: list[Subtree], densities: list[float]) -> list[
 
 def _is_link_list(element: Element, subtree: Subtree) -> bool:
     return (
-        (element.tag not in _PARTS or element.tag in ("ul", "ol"))
+        (element.tag in _CONTAINERS or element.tag in ("ul", "ol"))
         and subtree.link_tags > 1
         and subtree.link_chars > _MENU_LINK_SHARE * subtree.chars
     )
@@ -152,7 +156,8 @@ def _furniture(page: Page, whole: list[Subtree]) -> list[bool]:
 
 def _is_labelled(element: Element, in_article: bool) -> bool:
     get = element.attributes.get
-    names = {word.lower() for word in _NAME_WORD.findall(f"{get('class', '')} {get('id', '')}")}
+    given = _ATTRIBUTIVE.sub("", f"{get('class', '')} {get('id', '')}")
+    names = {word.lower() for word in _NAME_WORD.findall(given)}
     return bool(
         element.tag in _FURNITURE_TAGS
         or get("role") in _FURNITURE_ROLES

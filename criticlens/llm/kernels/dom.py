@@ -4,12 +4,12 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-# Kinds of elements in the HTML standard: those without content, and those that stay within a line.
+# Kinds of elements in the HTML standard: those without content, and those that start a line.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label "
-    "mark nobr noscript q rp rt ruby s samp script select small span strike strong style sub sup "
-    "svg time tt u var wbr".split()
+BLOCKS = frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p "
+    "pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # The open elements that a start tag ends, besides the paragraph that every block ends.
 _ENDS = {
@@ -19,7 +19,6 @@ _ENDS = {
     "td": {"td", "th"},
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
-    "option": {"option"},
 }
 
 
@@ -35,7 +34,7 @@ class Element:
 
 
 class Page(HTMLParser):
-    """`elements[0]` is the body. `texts` are (element, line, text), where blocks start new lines."""
+    """`elements[0]` is the body. `texts` are (element, line, text); blocks start new lines."""
 
     def __init__(self, html: str):
         super().__init__()
@@ -50,21 +49,22 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "head", "body"):
             return
-        if tag not in INLINE:
-            self._line += 1
+        self._line += tag in BLOCKS or tag == "br"
+        if tag in BLOCKS:
             while (block := self._open[self._open[-1].block].tag) in ("p", *_ENDS.get(tag, ())):
                 self.handle_endtag(block)
         elif tag == "a":
             self.handle_endtag("a")
         if tag not in VOID:
             parent = self._open[-1]
-            block = parent.block if tag in INLINE else len(self._open)
-            self.elements.append(Element(tag, dict(attrs), len(self.elements), parent.number, block))
-            self._open.append(self.elements[-1])
+            block = len(self._open) if tag in BLOCKS else parent.block
+            element = Element(tag, dict(attrs), len(self.elements), parent.number, block)
+            self.elements.append(element)
+            self._open.append(element)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._line += tag not in INLINE
+        self._line += tag in BLOCKS
         while self._open_tags[tag]:
             ended = self._open.pop().tag
             self._open_tags[ended] -= 1

@@ -19,10 +19,11 @@ PARAGRAPHS = [f"<p>{block}</p>" for block in BLOCKS[1:]]
 STORY = f"<h1>{BLOCKS[0]}</h1>{''.join(PARAGRAPHS)}"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8))
 CHATTER = "".join(f"<article><p>{prose(50 + n, 150)}</p></article>" for n in range(6))
+SCRAPS = "<p> </p> <a> </div> <div> <![x <!-- < & &#0; x <td> <li>".split()
 LAYOUTS = {
     "unlabelled": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>© Us <a>Terms</a></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><a>Top</a> | <a>Help</a></table>",
-    "long comments": f'<div class="post">{STORY}</div><section id="userComments">{CHATTER}</section>',
+    "long comments": f'<div class="post">{STORY}</div><div id="userComments">{CHATTER}</div>',
     "wrapped": f'<form><div class="has-sidebar">{STORY}<aside>{prose(9, 50)}</aside></div></form>',
     "inside": (
         f"<header><h1>Site</h1></header><article><header><h1>{BLOCKS[0]}</h1></header>"
@@ -37,6 +38,8 @@ LAYOUTS = {
         f"<div><ul>{LINKS}</ul></div><div>{prose(7, 14)}</div><div>{STORY}</div>"
         f"<div>© Us. {prose(8, 10)}</div>"
     ),
+    "attributes": f'<div class="no-ads">{STORY}</div><div class="comments">{CHATTER}</div>',
+    "broken notice": f'<article>{STORY}<p class="notice">We use<br>cookies</p></article>',
     "cut off": f"<nav>{LINKS}</nav><main>{STORY.replace('</p>', '')}<a href='",
 }
 
@@ -57,13 +60,14 @@ def test_density_follows_the_published_formula():
     assert node.density(body) == pytest.approx(wanted)
 
 
-@given(st.lists(st.sampled_from("<p> </p> <a> </div> <div> <![x <!-- < & &#0; x <td> <li>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_breaks_the_parser(pieces):
     assert "\n\n" not in main_text("".join(pieces))
 
 
 def test_odd_pages(spark):
-    wanted = {None: "", "": "", "bare": "bare", f"<nav>{LINKS}</nav>": "", "<div>" * 50_000 + "x": "x"}
+    wanted = {None: "", "": "", "bare": "bare", f"<nav>{LINKS}</nav>": ""}
+    wanted["<div>" * 50_000 + "deep"] = "deep"
     wanted["<p><b>word" * 20_000] = "\n".join(["word"] * 20_000)
     pages = table(spark, "pages", [(None, None, page) for page in wanted] * 2)
     found = extract_main_text(with_clashes(pages)).collect()
@@ -75,6 +79,6 @@ def test_the_query_returns_each_pages_article(spark, data_dir):
     wanted = set()
     for page_id, url, page in pd.read_parquet(f"{data_dir}/pages.parquet").values:
         pieces = re.split("<[^>]+>", re.search("(?s)<article>(.*)</article>", page)[1])
-        text = "\n".join(" ".join(html.unescape(piece).split()) for piece in pieces if piece.strip())
+        text = "\n".join(" ".join(html.unescape(x).split()) for x in pieces if x.strip())
         wanted.add((page_id, url, text, len(text)))
     assert set(queries.page_texts(spark, data_dir).collect()) == wanted
