@@ -72,7 +72,8 @@ class ChatFormatter:
         number, size = F.col("turn"), self.turns_per_part
         part = F.coalesce(F.floor(number / size), F.lit(2**63 - 1)).alias("part")
         turn = F.struct(number, or_empty("role").alias("role"), or_empty("text").alias("text"))
-        parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        in_order = F.sort_array(F.collect_list(turn))
+        parts = turns.groupBy("conv_id", part).agg(in_order.alias("turns"))
 
         def escaped(turn: Column) -> Column:
             return F.struct(

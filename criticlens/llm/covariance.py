@@ -106,9 +106,8 @@ class RobustCovariance:
             F.floor(F.log1p(self.squared_distance()) * _BINS_PER_LOG_UNIT).alias("bin"),
         )
         products = self._products()
-        bins = measured.groupBy(*keys, "bin").agg(
-            F.count("*").alias("n"), *(F.expr(f"sum({x}) AS {name}") for name, x in products.items())
-        )
+        sums = (F.expr(f"sum({product}) AS {name}") for name, product in products.items())
+        bins = measured.groupBy(*keys, "bin").agg(F.count("*").alias("n"), *sums)
         group = Window.partitionBy(*keys)
         nearer = F.sum("n").over(group.orderBy("bin")) - F.col("n")
         wanted = F.ceil(F.sum("n").over(group) * self.support)

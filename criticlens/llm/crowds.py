@@ -71,7 +71,8 @@ def _tiles(groups: DataFrame) -> DataFrame:
         )
     )
     is_open, n_open, n_settled = F.expr("component != largest"), F.col("open"), F.col("settled")
-    block = F.when(is_open, F.pmod("set_id", n_open)).otherwise(n_open + F.pmod("set_id", n_settled))
+    settled_block = n_open + F.pmod("set_id", n_settled)
+    block = F.when(is_open, F.pmod("set_id", n_open)).otherwise(settled_block)
     last = F.when(is_open, n_open + n_settled).otherwise(n_open) - 1
     return (
         look_up(groups, plans, "group")

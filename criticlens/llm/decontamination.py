@@ -36,7 +36,7 @@ class Decontaminator:
     """Compares rows of doc_id and text with a benchmark of item_id and text.
 
     An item's seeds are its n-grams of `seed_words`, except the most frequent quarter where those
-    occur over `rare_count` times in the corpus. Rarity is thus relative: stock phrases seed nothing,
+    occur over `rare_count` times in the corpus. Rarity is relative: stock phrases seed nothing,
     but an item that leaked a million times keeps its seeds. Take longer seeds for large benchmarks.
     Two hits are in step if at most `drift` words were added or dropped between them.
 
@@ -58,7 +58,7 @@ class Decontaminator:
         That is its `item_id`, its `score` (1 for an exact copy, else 0 without a match) and its
         `first_word` and `end_word` in the document; the lowest item id wins a tie. Null and empty
         texts are clean, as is everything if the benchmark is empty. Null ids count like others,
-        repeated rows get the same verdict, repeated items count once, and other columns are ignored.
+        repeated rows get the same verdict, and repeated items count once. No other column is read.
         """
         details = F.struct("item_id", "score", "first_word", "end_word")
         best = F.min_by(details, F.struct(-F.col("score"), "item_id", "first_word"))

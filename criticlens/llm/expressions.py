@@ -60,7 +60,7 @@ def span_ending_at(end: Column, value: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, marker: str = "") -> Column:
-    """The text with a marker for each span. Spans come by start; overlapping ones share a marker."""
+    """The text with a marker for each span. Spans come by start; overlapping ones share one."""
 
     def splice(wide: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

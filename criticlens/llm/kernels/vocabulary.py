@@ -117,7 +117,7 @@ class Vocabulary:
         } | {number: token.encode() for token, number in special.items()}
         return cls(
             WordSplitter(settings),
-            np.array([[ids[character + end] for character in characters] for end in ends], np.int32),
+            np.array([[ids[each + end] for each in characters] for end in ends], np.int32),
             MergeTable.of([(ids[left], ids[right], ids[left + right]) for left, right in pairs]),
             special,
             pa.array([spelt.get(number, b"") for number in range(max(spelt) + 1)]),

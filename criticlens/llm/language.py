@@ -46,7 +46,7 @@ class LanguageIdentifier:
     dictionaries: dict[str, bytes] | None = None
 
     def fit(self, documents: DataFrame) -> "LanguageIdentifier":
-        """Learn from rows of doc_id, text and lang. Rows without a label or a letter are skipped."""
+        """Learn from rows of doc_id, text and lang, except those without a label or a letter."""
         labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         draw = F.xxhash64("doc_id", "text") / 2.0**64
         drawn = labelled.select("lang", "text", draw.alias("draw"))

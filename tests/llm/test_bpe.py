@@ -32,7 +32,8 @@ def both(request):
 def assert_agree(both, texts: list[str]) -> None:
     own, theirs = both
     ids = own.encode(pa.array(texts, pa.string()))
-    for text, found, decoded in zip(texts, ids.to_arrow().to_pylist(), own.decode(ids), strict=True):
+    lists = ids.to_arrow().to_pylist()
+    for text, found, decoded in zip(texts, lists, own.decode(ids), strict=True):
         assert found == theirs.encode(text, add_special_tokens=False).ids, ascii(text)
         assert decoded == theirs.decode(found, skip_special_tokens=False)
 

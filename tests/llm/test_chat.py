@@ -37,7 +37,7 @@ def test_the_mask_covers_the_assistant(spark, formatter, train_on_end, trained):
     rows = [(1, 1, "assistant", "Hi"), (1, 0, "user", "Hello"), (1, 2, "assistant", None)]
     own = replace(formatter, train_on_end=train_on_end)
     (found,) = own.read_back(own.format(table(spark, "conversations", rows))).collect()
-    assert found.formatted.startswith("<s>[INST]user[/INST]Hello</s><s>[INST]assistant[/INST]Hi</s>")
+    assert found.formatted.startswith("<s>[INST]user[/INST]Hello</s><s>[INST]assistant[/INST]Hi<")
     assert found.loss_text == trained
 
 

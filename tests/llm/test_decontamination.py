@@ -52,7 +52,7 @@ def test_an_item_that_leaked_everywhere_is_still_found(spark, monkeypatch):
 
 
 def test_odd_rows_and_odd_items(spark):
-    rows = with_clashes(documents(spark, [*ODD_TEXTS, (None, ITEM), (9, ITEM), (9, ITEM), (9, "x")]))
+    rows = with_clashes(documents(spark, [*ODD_TEXTS, (None, ITEM), *[(9, ITEM)] * 2, (9, "x")]))
     items = [(None, ITEM), (None, ITEM), (1, None), (2, ""), (3, "one"), (4, "again and again")]
     benchmark = with_clashes(table(spark, "benchmark", items))
     found = Decontaminator().assess(rows, benchmark).collect()
@@ -74,6 +74,6 @@ def test_the_query_flags_exactly_the_documents_with_a_long_run_of_an_item(spark,
 
     known = set().union(*map(runs, pd.read_parquet(f"{data_dir}/benchmark.parquet").text))
     texts = pd.read_parquet(f"{data_dir}/documents.parquet").set_index("doc_id").text
-    found = dict(queries.benchmark_overlap(spark, data_dir).select("doc_id", "contaminated").collect())
+    found = dict(row[:2] for row in queries.benchmark_overlap(spark, data_dir).collect())
     assert found == {key: bool(runs(text) & known) for key, text in texts.items()}
     assert any(found.values())

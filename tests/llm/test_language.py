@@ -13,8 +13,8 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    first, second = (documents(spark, [prose(n, 200, x) for n in range(60)], x) for x in ("aa", "bb"))
-    return first.union(second).union(documents(spark, ODD_TEXTS, lang=None))
+    aa, bb = (documents(spark, [prose(n, 200, x) for n in range(60)], x) for x in ("aa", "bb"))
+    return aa.union(bb).union(documents(spark, ODD_TEXTS, lang=None))
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +57,8 @@ def test_the_model_is_bounded_and_ignores_partitioning(labelled, model):
 def test_one_language_or_none(spark, labelled):
     lone = LanguageIdentifier().fit(labelled.where("lang = 'aa'"))
     assert languages(lone, spark, [prose(300, 50)])[0].accepted
-    assert languages(LanguageIdentifier().fit(documents(spark, [])), spark, ["text"])[0].label == "und"
+    ignorant = LanguageIdentifier().fit(documents(spark, []))
+    assert languages(ignorant, spark, ["text"])[0].label == "und"
     with pytest.raises(NotFittedError):
         LanguageIdentifier().predict(labelled)
 

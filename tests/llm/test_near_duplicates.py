@@ -32,9 +32,11 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 def test_no_link_is_lost_in_a_crowd(spark, monkeypatch, with_original):
     monkeypatch.setattr(crowds, "BLOCK_SETS", 16)
     draw, original = random.Random(2), prose(0, 150)
-    texts = [edited(original, draw.sample(range(150), draw.randint(2, 4)), n % 40) for n in range(700)]
+    edits = (draw.sample(range(150), draw.randint(2, 4)) for _ in range(700))
+    texts = [edited(original, places, n % 40) for n, places in enumerate(edits)]
     texts += [edited(prose(1, 400), range(0, 10 * n, 10)) for n in range(30)]
-    texts += [f"{prose(n, 30)} {prose(2, 100)}" for n in range(10, 110)] + [original] * with_original
+    texts += [f"{prose(n, 30)} {prose(2, 100)}" for n in range(10, 110)]
+    texts += [original] * with_original
     wanted = brute_force.near_duplicate_groups(dict(enumerate(texts)), 85)
     assert groups_of(NearDuplicateFinder(85).group(documents(spark, texts))) == wanted
 

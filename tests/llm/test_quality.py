@@ -18,8 +18,9 @@ from tests.support import final_plan
 def test_estimates_ignore_a_third_of_outliers_in_each_group(spark):
     draw = np.random.default_rng(1)
     covariance = np.array([[1.0, 0.9], [0.9, 1.0]])
+    outliers = draw.normal([12, 0], size=(1000, 2))
     groups = {
-        "large": np.r_[draw.multivariate_normal([5, 5], covariance, 2000), draw.normal(size=(1000, 2)) + [12, 0]],
+        "large": np.r_[draw.multivariate_normal([5, 5], covariance, 2000), outliers],
         "small": np.r_[draw.normal(size=(6, 2)), draw.normal(0, 200, size=(4, 2))],
         "copies": np.ones((5, 2)),
     }
@@ -32,7 +33,8 @@ def test_estimates_ignore_a_third_of_outliers_in_each_group(spark):
     whitening = np.array([[*found["large"].whitening[0], 0], found["large"].whitening[1]])
     np.testing.assert_allclose(found["large"].centre, [5, 5], atol=0.1)
     np.testing.assert_allclose(whitening @ covariance @ whitening.T, np.eye(2), atol=0.15)
-    tightest = min(combinations(groups["small"], 6), key=lambda x: np.linalg.det(np.cov(x, rowvar=False)))
+    subsets = combinations(groups["small"], 6)
+    tightest = min(subsets, key=lambda x: np.linalg.det(np.cov(x, rowvar=False)))
     np.testing.assert_allclose(found["small"].centre, np.mean(tightest, axis=0))
     assert found["copies"].centre == [1, 1]
 

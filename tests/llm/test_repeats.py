@@ -34,8 +34,8 @@ def test_a_passage_pasted_into_a_line_goes_and_a_short_phrase_stays(spark):
     passage = prose(0, 63)
     texts = [f"{prose(n, 30)[:-1]} {passage} {prose(100 + n, 30)} Thank you." for n in range(1, 40)]
     found = texts_of(RepeatRemover("sentence", min_words=20).remove(documents(spark, texts)))
-    whole_sentences = passage.partition(". ")[2]
-    assert found == {n: t.replace(f"{whole_sentences} ", "") if n else t for n, t in enumerate(texts)}
+    whole_sentences = passage.partition(". ")[2] + " "
+    assert found == {n: t.replace(whole_sentences, "") if n else t for n, t in enumerate(texts)}
 
 
 def test_odd_rows_all_stay(spark):

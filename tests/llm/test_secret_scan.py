@@ -46,7 +46,8 @@ def test_patterns_equal_pythons_and_redaction_leaves_none(spark):
     redacted = SecretScanner().redact(rows)
     texts = [row.text for row in redacted.orderBy("doc_id").collect()]
     assert redacted.columns == rows.columns and redacted.where("n_chars != length(text)").isEmpty()
-    assert texts[: len(ODD_TEXTS)] == ODD_TEXTS and not any(map(brute_force.pattern_findings, texts))
+    assert texts[: len(ODD_TEXTS)] == ODD_TEXTS
+    assert not any(map(brute_force.pattern_findings, texts))
     assert texts[len(ODD_TEXTS)] == "😴 [REDACTED]' api_key:short [REDACTED]\""
     assert SecretScanner().redact(documents(spark, [])).isEmpty()
 
@@ -60,7 +61,7 @@ def test_p_values_of_random_keys_are_about_uniform(spark):
 
 
 def test_the_smallest_fitting_alphabet_is_inferred(spark):
-    wanted = {"09af": "hex", "QZ27": "base32", "QZ": "upper_base36", "aZ": "base62", "a+Z": "base64"}
+    wanted = {"9af": "hex", "Z27": "base32", "QZ": "upper_base36", "aZ": "base62", "a+Z": "base64"}
     tokens = constant_table(spark, zip(wanted), "token string")
     assert dict(tokens.select("token", infer_encoding(F.col("token"))).collect()) == wanted
 

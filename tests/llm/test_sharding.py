@@ -17,7 +17,8 @@ from tests.support import final_plan
 @pytest.mark.parametrize("shards", [1, 2, 24, 1000, 2**31 - 1])
 def test_shards_equal_the_published_algorithm(spark, shards):
     draw = random.Random(shards)
-    keys = [0, -1, 2**63 - 1, -(2**63), 2**32 - 1, *(draw.getrandbits(64) - 2**63 for _ in range(999))]
+    keys = [0, -1, 2**63 - 1, -(2**63), 2**32 - 1]
+    keys += [draw.getrandbits(64) - 2**63 for _ in range(999)]
     rows = constant_table(spark, zip(keys), "key long")
     found = dict(rows.select("key", sharding.jump_hash(F.col("key"), shards)).collect())
     assert found == {key: brute_force.jump_hash(key, shards) for key in keys}
