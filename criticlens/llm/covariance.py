@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from criticlens.llm.expressions import let
@@ -54,12 +54,8 @@ class RobustCovariance:
     def fit(self, points: DataFrame) -> DataFrame:
         """One row per group with its `estimate`. The points are scanned once per step."""
         estimates = materialise(self._starts(points))
-        while True:
-            progress = Observation()
-            stepped = self._concentrated(points, estimates)
-            estimates = materialise(stepped.observe(progress, F.count_if("moving").alias("n")))
-            if not progress.get.get("n"):
-                break
+        while not estimates.where("moving").isEmpty():
+            estimates = materialise(self._concentrated(points, estimates))
         by_size = F.struct("estimate.log_determinant", "start")
         best = estimates.groupBy("group").agg(F.min_by("estimate", by_size).alias("estimate"))
         return materialise(self._reweighted(points, best))
