@@ -57,7 +57,7 @@ class Rebuild:
 
     def _mark(self, stage: str, event: str) -> None:
         name = f"{len(self._markers()):09d}.{stage}.{event}"
-        files.touch(self.warehouse.spark, f"{self.warehouse.root}/_progress/{name}")
+        files.write_text(self.warehouse.spark, f"{self.warehouse.root}/_progress/{name}")
 
 
 def _ingest(run: Rebuild) -> None:

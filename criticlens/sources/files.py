@@ -1,9 +1,13 @@
 """Shared storage: listing paths on any Hadoop file system, and scratch space for a run."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,10 +43,31 @@ def row_groups(spark: SparkSession, path: str) -> list[int]:
     return [group.getTotalByteSize() for group in footer.getBlocks().toArray()]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and the folders above it."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a path."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small new file, and the folders above it."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -61,8 +86,15 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise JobError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="criticlens-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    """Scratch space for a local session that names none."""
+    folder = tempfile.mkdtemp(prefix="criticlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -85,9 +117,7 @@ def materialised(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
     try:
         yield _copy(spark, rows, folder)
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        remove(spark, folder)
 
 
 def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:

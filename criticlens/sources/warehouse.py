@@ -1,14 +1,16 @@
 """Named Parquet tables that a stopped job cannot damage.
 
 A table is a folder of numbered versions. Every write makes a new one, which counts only once
-Spark has marked it with `_SUCCESS`. So readers never see half a write, a job may read a table
-while replacing it, and nothing is overwritten or deleted. An upsert stores only the changed rows;
-they are resolved on reading and folded into a full version from time to time.
+Spark has marked it with `_SUCCESS`. So readers never see half a write, and a job may read a table
+while replacing it. An upsert stores only the changed rows; they are resolved on reading, and folded
+together by `compact`, which no write has to wait for.
 
 One application writes to a table at a time.
 """
 
+import json
 import threading
+import time
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -23,21 +25,45 @@ from criticlens.operators.shapes import union_all
 from criticlens.sources import files
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
-UPSERTS_PER_COMPACTION = 16
+PARTITIONS = 16
+# How long a replaced version stays for the queries that are still reading it.
+GRACE_SECONDS = 3600
 
 
 class _Version(NamedTuple):
+    """Stands for the `span` writes up to `number`. Both are padded, so that names sort by age."""
+
     number: str
+    span: str
     kind: str
+    partitions: str
+    attempt: str
     tag: str
 
+    @property
+    def first(self) -> int:
+        return int(self.number) - int(self.span) + 1
 
-class Table:
-    """One stored table. It takes either appends or, if it has a key, upserts."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+class Table:
+    """One stored table. It takes either appends or, if it has a key, upserts.
+
+    `spread_by` is SQL for an integer that follows from the key. Its remainder by `partitions` is a
+    row's Parquet partition. A stored table keeps its number of them until it is replaced.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        spread_by: str | None = None,
+        partitions: int = PARTITIONS,
+    ):
         self.spark, self.path, self.key = spark, path, list(key)
-        self._schemas: dict[_Version, StructType] = {}
+        self.spread_by, self.partitions = spread_by, partitions
+        # The versions that this object wrote, and when each was first seen to be replaced.
+        self._own: dict[_Version, float | None] = {}
         self._writing = threading.RLock()
 
     def exists(self) -> bool:
@@ -46,24 +72,24 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the DataFrame."""
-        base, *changes = self._layers()
-        if not changes:
-            return base
-        changed = union_all(changes)
-        latest = self._latest(changed) if len(changes) > 1 else changed
-        kept = base.join(changed, self.key, "left_anti")
-        return kept.unionByName(_standing(latest)).select(*base.columns)
+        return self._resolved(self._required())
 
     def find(self, keys: DataFrame, *by: str) -> DataFrame:
-        """The current rows that match on the key, or a part of it. Only these are shuffled."""
-        base, *changes = self._layers()
-        oldest = base.withColumns({"_deleted": F.lit(False), "_layer": F.lit(0)})
-        found = matching(union_all([oldest, *changes]), keys, *(by or self.key))
-        return _standing(self._latest(found) if changes else found)
+        """The current rows that match some stored keys, on the whole key or a part of it.
+
+        Only the partitions of these keys are read, and only the matching rows are shuffled.
+        """
+        current = self._required()
+        rows = union_all(map(self._layer, current))
+        if self.spread_by:
+            touched = keys.select(F.collect_set(self._partition(current[0]))).first()[0]
+            rows = rows.where(F.col("_part").isin(touched))
+        found = matching(rows, keys, *(by or self.key))
+        return _standing(self._latest(found) if current[1:] else found)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as read back."""
-        self._write(rows, _FULL)
+        self._add(rows, _FULL)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
@@ -71,9 +97,9 @@ class Table:
         if self.key:
             raise ValueError(f"{self.path} has a key; upsert into it instead.")
         with self._writing:
-            self._write(rows, _APPEND if self.exists() else _FULL)
+            self._add(rows, _APPEND if self.exists() else _FULL)
 
-    def upsert(self, rows: DataFrame, delete: Column | None = None, tag: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, delete: Column | None = None, tag: str = "") -> None:
         """Insert or replace rows by key, all or none.
 
         Args:
@@ -88,60 +114,109 @@ class Table:
         with self._writing:
             current = self._current()
             if not current:
-                self._write(rows.where(~deleted), _FULL, tag)
-            elif current[-1].tag != tag:
-                self._write(rows.withColumn("_deleted", deleted), _UPSERT, tag)
-                if len(current) >= UPSERTS_PER_COMPACTION:
-                    self._write(self.read(), _FULL, tag)
+                self._add(rows.where(~deleted), _FULL, tag)
+            elif not tag or current[-1].tag != tag:
+                self._add(rows.withColumn("_deleted", deleted), _UPSERT, tag)
+
+    def compact(self) -> None:
+        """Fold versions into one, back to the oldest that is at most as large as all after it.
+
+        So the work follows the bytes that changed: a row is rewritten only as often as the data
+        after it doubles, and the versions to read stay logarithmic in number.
+        """
+        current = self._current()
+        sizes = [files.size(self.spark, self._folder(version)) for version in current]
+        outgrown = [at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])]
+        if not outgrown:
+            return
+        oldest, *_, newest = folded = current[outgrown[0] :]
+        if oldest.kind == _UPSERT:
+            rows = self._latest(union_all(map(self._layer, folded))).drop("_layer", "_part")
+        else:
+            rows = self._resolved(folded)
+        span = f"{int(newest.number) - oldest.first + 1:09d}"
+        self._write(rows, newest._replace(span=span, kind=oldest.kind, attempt=_attempt()))
+
+    def retire(self, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Remove the replaced versions that this object wrote, once their grace has passed."""
+        own, now = list(self._own.items()), time.monotonic()
+        superseded = set(self.superseded())
+        for version, since in own:
+            if self._folder(version) in superseded:
+                self._own[version] = since = since or now
+                if now - since >= grace_seconds:
+                    files.remove(self.spark, self._folder(version))
+                    del self._own[version]
 
     def superseded(self) -> list[str]:
-        """The folders of replaced versions, which a retention policy may delete."""
+        """The folders of replaced versions. A retention policy may delete those of past runs."""
         current = self._current()
-        return [self._folder(old) for old in self._versions() if current and old < current[0]]
+        old = (v for v in self._versions() if current and v < current[-1] and v not in current)
+        return [self._folder(version) for version in old]
 
     def _versions(self) -> list[_Version]:
         names = files.list_names(self.spark, self.path)
-        return [_Version(*name.split("-", 2)) for name in names if name[0].isdigit()]
+        return [_Version(*name.split("-", 5)) for name in names if name[0].isdigit()]
 
     def _folder(self, version: _Version) -> str:
         return f"{self.path}/{'-'.join(version)}"
 
     def _current(self) -> list[_Version]:
         """The latest finished full version and the finished changes after it, oldest first."""
-        current = []
+        current: list[_Version] = []
         for version in reversed(self._versions()):
-            if files.exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
+            is_folded = current and int(version.number) >= current[-1].first
+            if not is_folded and files.exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
                 current.append(version)
                 if version.kind == _FULL:
                     break
         return current[::-1]
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None = None) -> None:
+    def _required(self) -> list[_Version]:
+        if current := self._current():
+            return current
+        raise MissingInputError(f"No table at {self.path}; run the job that builds it first.")
+
+    def _add(self, rows: DataFrame, kind: str, tag: str = "") -> None:
         with self._writing:
             number = max((int(version.number) for version in self._versions()), default=0) + 1
-            version = _Version(f"{number:09d}", kind, tag or uuid.uuid4().hex[:8])
-            rows.write.parquet(self._folder(version))
-            if kind == _FULL:
-                self._schemas = {version: rows.schema}
-
-    def _layers(self) -> list[DataFrame]:
-        """The base rows, then the rows of each upsert with the number of their `_layer`."""
-        current = self._current()
-        if not current:
-            raise MissingInputError(f"No table at {self.path}; run the job that builds it first.")
-        if current[0] not in self._schemas:
-            self._schemas = {current[0]: self.spark.read.parquet(self._folder(current[0])).schema}
-        schema = self._schemas[current[0]]
-        marked = StructType(list(schema)).add("_deleted", "boolean")
-        plain = [self._folder(version) for version in current if version.kind != _UPSERT]
-        upserts = [self._folder(version) for version in current if version.kind == _UPSERT]
-        return [
-            self.spark.read.schema(schema).parquet(*plain),
-            *(
-                self.spark.read.schema(marked).parquet(folder).withColumn("_layer", F.lit(layer))
-                for layer, folder in enumerate(upserts, start=1)
-            ),
-        ]
+            parts = str(self.partitions) if kind == _FULL else self._current()[0].partitions
+            self._write(rows, _Version(f"{number:09d}", f"{1:09d}", kind, parts, _attempt(), tag))
+
+    def _write(self, rows: DataFrame, version: _Version) -> None:
+        folder = self._folder(version)
+        # A partitioned write of no rows leaves no Parquet file to take the schema from.
+        files.write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
+        if self.spread_by:
+            spread = rows.withColumn("_part", self._partition(version)).hint("rebalance", "_part")
+            spread.write.partitionBy("_part").parquet(folder, mode="append")
+        else:
+            rows.write.parquet(folder, mode="append")
+        self._own[version] = None
+
+    def _partition(self, version: _Version) -> Column:
+        return F.expr(f"int(pmod({self.spread_by}, {version.partitions}))")
+
+    def _layer(self, version: _Version) -> DataFrame:
+        """The rows of one version, with `_deleted` and the number of their `_layer`."""
+        folder = self._folder(version)
+        description = files.read_text(self.spark, f"{folder}/_schema.json")
+        schema = StructType.fromJson(json.loads(description))
+        if self.spread_by:
+            schema.add("_part", "integer")
+        rows = self.spark.read.schema(schema).parquet(folder)
+        marks = {} if version.kind == _UPSERT else {"_deleted": F.lit(False)}
+        return rows.withColumns({**marks, "_layer": F.lit(int(version.number))})
+
+    def _resolved(self, versions: list[_Version]) -> DataFrame:
+        base = _standing(union_all(self._layer(v) for v in versions if v.kind != _UPSERT))
+        changes = [self._layer(version) for version in versions if version.kind == _UPSERT]
+        if not changes:
+            return base
+        changed = union_all(changes)
+        latest = self._latest(changed) if len(changes) > 1 else changed
+        kept = base.join(changed, self.key, "left_anti")
+        return kept.unionByName(_standing(latest)).select(*base.columns)
 
     def _latest(self, layered: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in layered.columns if name not in self.key))
@@ -149,40 +224,54 @@ class Table:
         return latest.select(*self.key, "_row.*")
 
 
+def _attempt() -> str:
+    return uuid.uuid4().hex[:8]
+
+
 def _standing(layered: DataFrame) -> DataFrame:
-    return layered.where(~F.col("_deleted")).drop("_deleted", "_layer")
-
-
-# The tables that take upserts, and their keys.
-TABLE_KEYS = {
-    "stage_reviews": ("review_id",),
-    "review_feature_mart": ("review_id",),
-    "critic_dimension": ("critic_name",),
-    "model_metrics": ("model_name",),
-    "live_reviews": ("review_id",),
-    "live_load_quality": ("week_start",),
-    "live_critic_days": ("critic_name", "week", "review_date"),
-    "live_burst_alerts": ("critic_name", "review_date"),
-    "live_critic_reviews": ("critic_name", "title_id", "review_id"),
-    "live_critic_stats": ("critic_name",),
+    return layered.where(~F.col("_deleted")).drop("_deleted", "_layer", "_part")
+
+
+# A live feed mostly touches the latest weeks, which are then a few adjacent partitions.
+_BY_WEEK = "unix_date(trunc(review_date, 'week')) div 7"
+# The tables that take upserts: their keys and, where streams look rows up, what spreads them.
+KEYED_TABLES = {
+    "stage_reviews": (["review_id"], None),
+    "review_feature_mart": (["review_id"], None),
+    "critic_dimension": (["critic_name"], None),
+    "anomaly_scores": (["review_id"], None),
+    "delivered_reviews": (["file_name", "record_number"], None),
+    "quarantined_records": (["file_name", "record_number"], None),
+    "model_metrics": (["model_name"], None),
+    "live_reviews": (["review_id"], None),
+    "live_load_quality": (["week_start"], None),
+    "live_critic_days": (["critic_name", "week", "review_date"], _BY_WEEK),
+    "live_burst_alerts": (["critic_name", "review_date"], _BY_WEEK),
+    "live_critic_reviews": (["critic_name", "title_id", "review_id"], "hash(title_id)"),
+    "live_critic_stats": (["critic_name"], "hash(critic_name)"),
 }
 
 
 class Warehouse:
-    """The tables and models of one deployment, below one folder on shared storage."""
+    """The tables and models of one deployment, below one folder on shared storage.
+
+    `partitions` is the number of parts of the tables that streams look rows up in.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, str(root).rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, partitions: int = PARTITIONS):
+        self.spark, self.root, self.partitions = spark, str(root).rstrip("/"), partitions
         self._tables: dict[str, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts as long as the Spark application."""
-        return cls(spark, files.scratch_folder(spark, "warehouse"))
+        cores = spark.sparkContext.defaultParallelism
+        return cls(spark, files.scratch_folder(spark, "warehouse"), cores)
 
     def table(self, name: str) -> Table:
         """The table of this name, whether or not it has been written yet."""
-        table = Table(self.spark, f"{self.root}/{name}", TABLE_KEYS.get(name, ()))
+        layout = KEYED_TABLES.get(name, ([], None))
+        table = Table(self.spark, f"{self.root}/{name}", *layout, self.partitions)
         return self._tables.setdefault(name, table)
 
     def read(self, name: str) -> DataFrame:
@@ -199,3 +288,9 @@ class Warehouse:
         for name in present:
             self.read(name).createOrReplaceTempView(name)
         return present
+
+    def maintain(self, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Compact the tables in use and retire what that replaces. Streams may go on meanwhile."""
+        for table in list(self._tables.values()):
+            table.compact()
+            table.retire(grace_seconds)

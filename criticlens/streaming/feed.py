@@ -51,3 +51,10 @@ class Feed:
         # A stream copies the session's settings when it starts.
         with session_settings(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+def supervise(stream: StreamingQuery, warehouse: Warehouse, every_seconds: int = 300) -> None:
+    """Wait for a stream to end, and meanwhile compact its tables beside its batches."""
+    while not stream.awaitTermination(every_seconds):
+        warehouse.maintain()
+    warehouse.maintain()

@@ -1,10 +1,13 @@
 """Streams end up with the batch result, whatever the batching and wherever they are stopped."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
+from criticlens.sources.warehouse import Table
 from criticlens.streaming import alerts, critics, reviews
-from criticlens.streaming.feed import Feed
+from criticlens.streaming.feed import Feed, supervise
 from tests.support import assert_same_rows, expected, review, stopping_at, write_table
 
 
@@ -49,3 +52,38 @@ def test_a_late_review_raises_an_alert_and_a_ninth_withdraws_it(warehouse, tmp_p
     assert arrive(8, range(3)) == {}
     assert arrive(1, range(8)) == {8: 11}
     assert arrive(1, range(9)) == {}
+
+
+@pytest.mark.parametrize(
+    "start, written",
+    [
+        (alerts.keep_burst_alerts, {"live_critic_days": 1, "live_burst_alerts": 0}),
+        (critics.keep_critic_stats, {"live_critic_reviews": 1, "live_critic_stats": 1}),
+    ],
+)
+def test_a_batch_of_one_row_reads_and_writes_only_its_partitions(
+    warehouse, awkward_dir, tmp_path, monkeypatch, start, written
+):
+    feed = Feed(str(tmp_path / "arrivals"), state_partitions=2)
+    history = pq.read_table(f"{awkward_dir}/raw_reviews.parquet").to_pylist()
+    write_table(tmp_path / "arrivals", "raw_reviews", history, "history")
+    supervise(start(warehouse, feed), warehouse)
+
+    plans, find = [], Table.find
+
+    def watched(*arguments):
+        found = find(*arguments)
+        plans.append(found._jdf.queryExecution().sparkPlan().toString())
+        return found
+
+    monkeypatch.setattr(Table, "find", watched)
+    write_table(tmp_path / "arrivals", "raw_reviews", [review(critic_name="Newcomer")], "one")
+    start(warehouse, feed).awaitTermination()
+
+    assert len(plans) == 2
+    for plan in plans:
+        filters = re.findall(r"PartitionFilters: \[[^\]]*_part#\d+ (.*?)\]", plan)
+        assert filters and all(1 <= len(re.findall(r"\d+", wanted)) <= 3 for wanted in filters)
+    for table, rows in written.items():
+        files = list(tmp_path.glob(f"warehouse/{table}/*-upsert-*/_part=*/*.parquet"))
+        assert [pq.read_metadata(file).num_rows for file in files] == [1] * rows
