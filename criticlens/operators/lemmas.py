@@ -1,153 +1,112 @@
-"""Reducing English words to their dictionary forms, with the corpus itself as the dictionary.
+"""Reducing English words to their dictionary forms.
 
-Suffix rules propose a base form for each distinct word. Where a suffix is ambiguous, the corpus
-has to attest the base: 'dazzling' becomes 'dazzle' because 'dazzles' occurs, while 'teacher' is no
-comparative because 'teachest' does not. The word before each occurrence then tells its part of
-speech, so that 'they are ending' has the verb 'end' and 'the ending' keeps its noun.
+A dictionary lists headwords and irregular forms. The regular forms of its headwords are spelled out
+by rule, so every lemma is one that it attests; any other word stays as it is. Where a form has
+several readings, the word before it tells the part of speech, so that 'they are ending' has the
+verb 'end' and 'the ending' keeps its noun. Failing that, the commonest reading wins. No review
+affects another's lemmas.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from criticlens.functions import tokens
 from criticlens.functions.numeric import or_else
-from criticlens.operators.joins import look_up, matching
+from criticlens.operators.joins import look_up
 from criticlens.operators.wording import english_stop_words, worded_reviews
 from criticlens.sources.files import materialise
-from criticlens.sources.tables import constant_table
-
-
-class _Rule(NamedTuple):
-    """A word that matches has this base, if the corpus attests the witness (by default itself)."""
-
-    pattern: str
-    base: str
-    witness: str = "$0"
-    verbs_only: bool = False
-
-
-_STEM = "[^aeiouy]*[aeiouy].*"
-_NEVER_BEFORE_SILENT_E = "(?:[lnr]d|[cnpr]t|[clnrs]k|[cs]h|ss|mp|r[mn])"
-# The first rule whose witness is attested applies.
-_RULES = (
-    _Rule("(.+ie)s", "$1", "$1"),
-    _Rule("(..+)ies", "$1y"),
-    _Rule("(.+che)s", "$1", "$1"),
-    _Rule("(.+(?:ss|x|ch|sh|zz))es", "$1"),
-    _Rule("(...+(?:o|us))es", "$1", "$1"),
-    _Rule("(..+[^siu])s", "$1"),
-    _Rule("(..+)ied", "$1y", verbs_only=True),
-    _Rule(r"(.+[aeiou]([bgmnprt]))\2(?:ed|ing)", "$1", "$1", verbs_only=True),
-    _Rule(rf"({_STEM}[^e])(?:ed|ing)", "$1e", "$1e", verbs_only=True),
-    _Rule(rf"({_STEM}[^e])(?:ed|ing)", "$1", "$1", verbs_only=True),
-    _Rule(rf"({_STEM}{_NEVER_BEFORE_SILENT_E})(?:ed|ing)", "$1", verbs_only=True),
-    _Rule("(..+)i(?:er|est)", "$1y", "$1y"),
-    _Rule(r"(.+[aeiou]([dgnt]))\2er", "$1", "$1$2est"),
-    _Rule(r"(.+[aeiou]([dgnt]))\2est", "$1", "$1"),
-    _Rule("([^aeiou]+[aeiou][^aeiouwy]|.+[^aeioul]l|.+rg)er", "$1e", "$1est"),
-    _Rule("([^aeiou]+[aeiou][^aeiouwy]|.+[^aeioul]l|.+rg)est", "$1e", "$1er"),
-    _Rule("(...+)er", "$1", "$1est"),
-    _Rule("(...+)est", "$1", "$1er"),
-)
-# Irregular forms by base. Those of verbs only count where a verb can stand.
-_IRREGULAR_VERBS = (
-    "be: am is are was were been being; begin: began begun; break: broke broken; bring: brought; "
-    "build: built; come: came; do: does did done; draw: drew drawn; fall: fell fallen; feel: felt; "
-    "find: found; get: got; give: gave given; go: goes went gone; grow: grew grown; have: has had; "
-    "hold: held; keep: kept; know: knew known; leave: leaves left; live: lives; lose: lost; "
-    "make: made; mean: meant; run: ran; say: said; see: saw seen; shoot: shot; show: shown; "
-    "sing: sang sung; speak: spoke spoken; take: took taken; tell: told; think: thought; win: won; "
-    "write: wrote written"
-)
-_IRREGULAR_OTHERS = (
-    "always: always; bad: worse worst; chaos: chaos; child: children; foot: feet; "
-    "good: better best; knife: knives; leaf: leaves; life: lives; man: men; news: news; "
-    "perhaps: perhaps; series: series; thief: thieves; tooth: teeth; wife: wives; wolf: wolves; "
-    "woman: women"
-)
-# A noun or an adjective follows these words, never a verb.
-_BEFORE_NOUN_OR_ADJECTIVE = (
-    "a an the my your his her its our their whose every no very too so more most rather quite "
-    "feel feels felt seem seems seemed"
-)
-
-
-def lemmatise(staged: DataFrame, stop_words: DataFrame) -> DataFrame:
+
+_ENDS_SHORT = "(?:[^aeiou]|qu)[aeiou]([^aeiouwxy])"
+
+
+def _before_vowel(suffix: str) -> dict[str, str]:
+    """One short syllable doubles its last consonant. In a longer word that depends on stress."""
+    return {
+        "(.+)e": f"$1{suffix}",
+        f"[^aeiou]*{_ENDS_SHORT}": f"$0$1{suffix}",
+        ".+ic": f"$0k{suffix}",
+        f".+{_ENDS_SHORT}": f"$0$1{suffix} $0{suffix}",
+        ".+": f"$0{suffix}",
+    }
+
+
+def _before_e(suffix: str) -> dict[str, str]:
+    return {"(.*[^aeiou])y": f"$1i{suffix}", **_before_vowel(suffix)}
+
+
+_S = {"(.*[^aeiou])y": "$1ies", ".+(?:[sxz]|[cs]h)": "$0es", ".+o": "$0s $0es", ".+": "$0s"}
+_PLURAL = {"(.+)sis": "$1ses", "(.*)man": "$1men $0s", "(.+(?:l|ea|i))fe?": "$1ves $0s", **_S}
+_ING = {"(.+)ie": "$1ying", ".+[eoy]e": "$0ing", **_before_vowel("ing")}
+# The inflections of each part of speech. The first pattern that a headword fits spells them.
+_INFLECTIONS = {
+    "noun": [_PLURAL],
+    "verb": [_S, _before_e("ed"), _ING],
+    "adjective": [_before_e("er"), _before_e("est")],
+}
+# Words that tell what the next one is.
+_CUES = {
+    "determiner": (
+        "a an the my your his her its our their whose every no very too so more most rather quite "
+        "feel feels felt seem seems seemed"
+    ),
+    "subject": "i you he she it we they who has have had",
+    "copula": "am is are was were be been being",
+}
+
+
+def lemmatise(staged: DataFrame, stop_words: DataFrame, word_forms: DataFrame) -> DataFrame:
     """Per review with a cleaned text: its content words as `tokens`, and their `lemmas`."""
+    stops = english_stop_words(stop_words).distinct().withColumn("is_stop", F.lit(True))
+    lexicon = materialise(_lemmas_by_cue(word_forms).join(stops, "word", "full"))
     words = tokens.letter_runs(F.col("text_cleaned"), shortest=1).alias("words")
-    split = materialise(worded_reviews(staged).select("review_id", words))
     previous = F.get("words", F.col("position") - 1)
-    occurrences = split.select("*", F.posexplode_outer("words").alias("position", "word")).select(
-        "review_id",
-        "position",
-        "word",
-        previous.isin(_BEFORE_NOUN_OR_ADJECTIVE.split()).alias("is_no_verb"),
+    cues = (F.when(previous.isin(listed.split()), name) for name, listed in _CUES.items())
+    occurrences = (
+        materialise(worded_reviews(staged).select("review_id", words))
+        .select("*", F.posexplode_outer("words").alias("position", "word"))
+        .select("review_id", "position", "word", F.coalesce(*cues, F.lit("none")).alias("cue"))
     )
-    vocabulary = materialise(occurrences.select("word").distinct().where(F.length("word") > 1))
-    content = _base_forms(vocabulary).join(english_stop_words(stop_words), "word", "left_anti")
-    lemma = F.when(F.col("is_no_verb"), F.col("other_base")).otherwise(F.col("verb_base"))
-    entry = F.when(lemma.isNotNull(), F.struct("position", "word", lemma.alias("lemma")))
+    is_content = F.col("is_stop").isNull() & (F.length("word") > 1)
+    lemma = F.coalesce(F.col("lemmas")[F.col("cue")], "word").alias("lemma")
+    entry = F.when(is_content, F.struct("position", "word", lemma))
     # A text's first row always stays, so that one without content words keeps its empty lists.
-    is_first = or_else("position", 0) == 0
     return (
-        look_up(occurrences, materialise(content), "word")
-        .where(lemma.isNotNull() | is_first)
+        look_up(occurrences, lexicon, "word")
+        .where(is_content | (or_else("position", 0) == 0))
         .groupBy("review_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("kept"))
         .selectExpr("review_id", "kept.word AS tokens", "kept.lemma AS lemmas")
     )
 
 
-def _base_forms(vocabulary: DataFrame) -> DataFrame:
-    """Each word's `verb_base`, where it may be a verb, and its `other_base`, where it cannot."""
-    word = F.col("word")
-
-    def proposal(number: int, rule: _Rule) -> Column:
-        whole = f"^{rule.pattern}$"
-        fields = F.struct(
-            F.lit(number).alias("rule"),
-            F.regexp_replace(word, whole, rule.base).alias("base"),
-            F.regexp_replace(word, whole, rule.witness).alias("witness"),
-            F.lit(rule.verbs_only).alias("verbs_only"),
-        )
-        return F.when(word.rlike(whole), fields)
-
-    proposals = F.array_compact(F.array(*(proposal(*entry) for entry in enumerate(_RULES))))
-    # A verb's third person attests it too, but a plural must not vouch for its own singular.
-    attested = vocabulary.select(
-        F.stack(
-            F.lit(3),
-            *(word, F.lit(False)),
-            *(word, F.lit(True)),
-            *(F.regexp_replace(word, "(?<=ss|x|ch|sh|zz)es$|s$", ""), F.lit(True)),
-        ).alias("witness", "verbs_only")
-    )
-    regular = (
-        matching(vocabulary.select(word, F.inline(proposals)), attested, "witness", "verbs_only")
-        .groupBy(word)
-        .agg(
-            F.min_by("base", "rule").alias("regular_verb"),
-            F.min_by("base", F.when(~F.col("verbs_only"), F.col("rule"))).alias("regular_other"),
-        )
-    )
-    return (
-        vocabulary.join(regular, "word", "left")
-        .join(_irregular_forms(vocabulary.sparkSession), "word", "left")
-        .select(
-            word,
-            F.coalesce("verb", "other", "regular_verb", word).alias("verb_base"),
-            F.coalesce("other", "regular_other", word).alias("other_base"),
+def _lemmas_by_cue(word_forms: DataFrame) -> DataFrame:
+    """Each known `word` with a map from what precedes it to its lemma."""
+    is_verb, is_noun = F.col("pos") == "verb", F.col("pos") == "noun"
+    unlikely = {
+        "determiner": is_verb,
+        "subject": ~is_verb,
+        "copula": F.when(F.col("form").endswith("s"), is_verb).otherwise(is_noun),
+        "none": F.lit(False),
+    }
+    preference = ("by_rule", -F.col("frequency"), "lemma")
+    best = (F.min_by("lemma", F.struct(last, *preference)) for last in unlikely.values())
+    readings = word_forms.withColumn("by_rule", F.lit(False)).union(_regular_forms(word_forms))
+    lemmas = F.map_from_arrays(F.lit(list(unlikely)), F.array(*best)).alias("lemmas")
+    return readings.groupBy("form").agg(lemmas).withColumnRenamed("form", "word")
+
+
+def _regular_forms(word_forms: DataFrame) -> DataFrame:
+    def spelled(rules: dict[str, str]) -> Column:
+        fitting = (
+            F.when(F.col("lemma").rlike(f"^{x}$"), F.regexp_replace("lemma", f"^{x}$", spellings))
+            for x, spellings in rules.items()
         )
-    )
+        return F.coalesce(*fitting)
 
-
-def _irregular_forms(spark: SparkSession) -> DataFrame:
-    def bases(listing: str) -> dict[str, str]:
-        entries = (entry.split(": ") for entry in listing.split("; "))
-        return {form: base for base, forms in entries for form in forms.split()}
-
-    verbs, others = bases(_IRREGULAR_VERBS), bases(_IRREGULAR_OTHERS)
-    rows = [(form, verbs.get(form), others.get(form)) for form in verbs | others]
-    return constant_table(spark, rows, "word string, verb string, other string")
+    forms = (
+        F.when(F.col("pos") == pos, spelled(rules))
+        for pos, inflections in _INFLECTIONS.items()
+        for rules in inflections
+    )
+    headwords = word_forms.where("form = lemma").withColumn("by_rule", F.lit(True))
+    return headwords.withColumn("form", F.explode(tokens.words(F.concat_ws(" ", *forms))))

@@ -8,7 +8,7 @@ from criticlens.jobs import experiments, scoring
 from criticlens.operators import lemmas, lexicon, wording
 from criticlens.plans.staging import stage_reviews
 from criticlens.reports import profiles, sketches, words
-from criticlens.sources.tables import read_table
+from criticlens.sources.tables import read_table, read_tables
 
 
 def _tokenised(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,19 +53,22 @@ def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact statistics of the reviews' lengths: raw, cleaned and in content words."""
+    """Exact statistics of all reviews' lengths: raw, cleaned and in content words."""
     lengths = {
         "raw_length": F.length("review_text"),
         "cleaned_length": F.length("text_cleaned"),
         "token_count": F.size("tokens"),
     }
-    return profiles.describe(_tokenised(spark, data_dir).withColumns(lengths), list(lengths))
+    stop_words = wording.english_stop_words(read_table(spark, data_dir, "stop_words"))
+    cleaned = wording.with_cleaned_text(stage_reviews(spark, data_dir))
+    reviews = wording.with_content_words(cleaned, "review_id", stop_words)
+    return profiles.describe(reviews.withColumns(lengths), list(lengths))
 
 
 def lemmatised_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's content words beside their dictionary forms."""
-    stop_words = read_table(spark, data_dir, "stop_words")
-    return lemmas.lemmatise(stage_reviews(spark, data_dir), stop_words).withColumns(
+    word_lists = read_tables(spark, data_dir, "stop_words", "word_forms")
+    return lemmas.lemmatise(stage_reviews(spark, data_dir), *word_lists).withColumns(
         {
             "token_count": F.size("lemmas"),
             "unique_lemmas": F.size(F.array_distinct("lemmas")),

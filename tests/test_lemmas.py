@@ -1,8 +1,12 @@
 """Dictionary forms of made-up sentences."""
 
+import pytest
+
 from criticlens.operators.lemmas import lemmatise
-from criticlens.sources.tables import constant_table
-from tests.support import frame
+from criticlens.plans.texts import lemmatised_tokens
+from criticlens.sources.tables import SCHEMAS, constant_table, read_table
+from tests.labelled_forms import LABELLED
+from tests.support import expected, frame
 
 SENTENCES = {
     "They are ending stories, and the ending ends.": "end story ending end",
@@ -15,12 +19,56 @@ SENTENCES = {
     "They handed it a thing x Żółć.": "hand thing żółć",
     "The film": "",
 }
+FORMS = [(pos, *pair.split(":")) for pos, pairs in LABELLED.items() for pair in pairs.split()]
+
+
+@pytest.fixture(scope="module")
+def supplied(spark, small_dir):
+    return read_table(spark, small_dir, "word_forms")
+
 
+@pytest.fixture(scope="module")
+def widened(spark, supplied):
+    """The supplied dictionary is small. This one adds headwords, but none of their forms."""
+    headwords = {(lemma, lemma, pos, 100) for pos, _, lemma in [*FORMS, ("verb", "", "teach")]}
+    return supplied.union(constant_table(spark, headwords, SCHEMAS["word_forms"]))
 
-def test_words_are_reduced_by_their_part_of_speech(spark):
-    texts = [*SENTENCES, "!!!"]
+
+def lemmas_of(texts, word_forms) -> dict[str, str]:
+    spark = word_forms.sparkSession
     reviews = constant_table(spark, zip(texts, texts), "review_id string, review_text string")
     stop_words = [{"word": word, "lang": "en"} for word in "a and are it the they".split()]
-    found = lemmatise(reviews, frame(spark, "stop_words", stop_words)).collect()
-    assert {row.review_id: " ".join(row.lemmas) for row in found} == SENTENCES
+    found = lemmatise(reviews, frame(spark, "stop_words", stop_words), word_forms).collect()
     assert all(len(row.tokens) == len(row.lemmas) for row in found)
+    return {row.review_id: " ".join(row.lemmas) for row in found}
+
+
+def test_words_are_reduced_by_their_part_of_speech(widened):
+    assert lemmas_of([*SENTENCES, "!!!"], widened) == SENTENCES
+
+
+def test_misleading_endings_whatever_other_reviews_say(supplied):
+    wanted = {
+        "lens canvas bias species circuses wretched": "lens canvas bias species circus wretched",
+        "bought ate slept mice": "buy eat sleep mouse",
+        "hated stared": "hate stare",
+    }
+    assert lemmas_of(wanted, supplied) == wanted
+    wanted["a hat and a star"] = "hat star"
+    assert lemmas_of(wanted, supplied) == wanted
+
+
+def test_nineteen_in_twenty_labelled_forms_are_right(widened):
+    wanted = {f"{'they' if pos == 'verb' else 'the'} {form}": lemma for pos, form, lemma in FORMS}
+    found = lemmas_of(wanted, widened)
+    wrong = {text: lemma for text, lemma in found.items() if lemma != wanted[text]}
+    assert len(found) >= 200 and len(wrong) <= 0.05 * len(found), wrong
+    assert all(text.endswith(f" {lemma}") for text, lemma in wrong.items()), wrong
+
+
+def test_every_lemma_is_its_token_or_in_the_dictionary(spark, small_dir, supplied):
+    rows = lemmatised_tokens(spark, small_dir).collect()
+    tokens = expected("review_tokens", small_dir).to_pydict()
+    assert {r.review_id: r.tokens for r in rows} == dict(zip(tokens["review_id"], tokens["tokens"]))
+    changed = {lemma for r in rows for token, lemma in zip(r.tokens, r.lemmas) if token != lemma}
+    assert len(changed) > 50 and changed <= {row.lemma for row in supplied.collect()}
