@@ -1,55 +1,59 @@
-"""Running an ONNX sentence model over a batch of texts."""
+"""Word pieces and one attention layer, for a batch of texts."""
 
-import numpy as np
+from collections.abc import Mapping
 
-_WINDOWS_PER_RUN = 64
-
-
-class Transformer:
-    """A model whose first output holds one vector per token, and its tokenizer."""
-
-    def __init__(self, model: bytes, tokenizer: bytes, window: int):
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        options = onnxruntime.SessionOptions()
-        # Spark already runs one task per core.
-        options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(model, options, ["CPUExecutionProvider"])
-        self._tokenizer = Tokenizer.from_buffer(tokenizer)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._room = window - self._tokenizer.num_special_tokens_to_add(False)
-
-    def token_sums(self, texts: list[str]) -> np.ndarray:
-        """The sum of the token vectors of each text, over all its windows."""
-        windows = [(owner, ids) for owner, text in enumerate(texts) for ids in self._windows(text)]
-        windows.sort(key=lambda window: len(window[1]))
-        sums = np.vstack(
-            [
-                self._run([ids for _, ids in windows[start : start + _WINDOWS_PER_RUN]])
-                for start in range(0, len(windows), _WINDOWS_PER_RUN)
-            ]
-        )
-        totals = np.zeros((len(texts), sums.shape[1]))
-        np.add.at(totals, [owner for owner, _ in windows], sums)
-        return totals
-
-    def _windows(self, text: str) -> list[list[int]]:
-        encoded = self._tokenizer.encode(text, add_special_tokens=False)
-        encoded.truncate(self._room)
-        framed = self._tokenizer.post_process(encoded)
-        return [window.ids for window in (framed, *framed.overflowing)]
-
-    def _run(self, windows: list[list[int]]) -> np.ndarray:
-        lengths = np.array([len(ids) for ids in windows])
-        mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
-        ids = np.zeros(mask.shape, np.int64)
-        ids[mask] = np.concatenate(windows)
-        known = {
-            "input_ids": ids,
-            "attention_mask": mask.astype(np.int64),
-            "token_type_ids": np.zeros_like(ids),
-        }
-        wanted = {given.name: known[given.name] for given in self._session.get_inputs()}
-        return np.einsum("wtd,wt->wd", self._session.run(None, wanted)[0], mask)
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+UNKNOWN, CONTINUATION = "[UNK]", "##"
+# The most pieces that pass through the layer at a time.
+_PIECES_PER_PRODUCT = 8192
+
+
+def piece_ids(texts: pa.Array, pieces: Mapping[str, int]) -> pa.ListArray:
+    """The pieces of each text's words. Each distinct word of the batch is cut once."""
+    longest = max(map(len, pieces))
+
+    def cut(word: str) -> list[int]:
+        found, start = [], 0
+        while start < len(word):
+            prefix, ends = CONTINUATION if start else "", range(start + longest, start, -1)
+            end = next((end for end in ends if prefix + word[start:end] in pieces), None)
+            if end is None:
+                return [pieces[UNKNOWN]]
+            found.append(pieces[prefix + word[start:end]])
+            start = end
+        return found
+
+    words = pc.split_pattern(texts.fill_null(""), " ")
+    coded = words.flatten().dictionary_encode()
+    distinct_cuts = pa.array(map(cut, coded.dictionary.to_pylist()), pa.list_(pa.int32()))
+    cuts = distinct_cuts.take(coded.indices)
+    return pa.ListArray.from_arrays(cuts.offsets.take(words.offsets), cuts.flatten())
+
+
+def summed_outputs(
+    texts: pa.ListArray, vectors: np.ndarray, weights: Mapping[str, np.ndarray]
+) -> np.ndarray:
+    """The sum of the layer's output rows over all windows of each text's pieces."""
+    ids, offsets, size = texts.flatten().to_numpy(), texts.offsets.to_numpy(), len(weights["P"])
+    owners = np.arange(len(texts)).repeat(np.diff(offsets))
+    starts = np.flatnonzero((np.arange(len(ids)) - offsets[owners]) % size == 0)
+    lengths = np.diff(starts, append=len(ids))
+    sums = np.zeros((len(texts), vectors.shape[1]))
+    # Windows of one length are stacked, which needs neither padding nor a mask.
+    for length in np.unique(lengths):
+        alike = starts[lengths == length]
+        for some in np.array_split(alike, len(alike) * length // _PIECES_PER_PRODUCT + 1):
+            inputs = vectors[ids[some[:, None] + np.arange(length)]] + weights["P"][:length]
+            np.add.at(sums, owners[some], _layer(inputs, weights).sum(axis=1))
+    return sums
+
+
+def _layer(inputs: np.ndarray, weights: Mapping[str, np.ndarray]) -> np.ndarray:
+    queries, keys, values = (inputs @ weights[name] for name in "QKV")
+    scores = queries @ keys.swapaxes(1, 2) / np.sqrt(inputs.shape[2])
+    attention = np.exp(scores - scores.max(axis=2, keepdims=True))
+    hidden = inputs + attention / attention.sum(axis=2, keepdims=True) @ values
+    return hidden + np.maximum(hidden @ weights["A"], 0) @ weights["B"]

@@ -1,121 +1,78 @@
-"""Sentence encoders: a unit-length vector for every `text_cleaned`."""
+"""A pretrained sentence model, given as tables: word pieces and one transformer layer."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from criticlens.errors import JobError, MissingInputError, NotFittedError
+from criticlens.errors import JobError
 from criticlens.kernels.arrays import to_lists, unit_rows
-from criticlens.kernels.transformer import Transformer
-from criticlens.models.term_matrix import TermMatrix, term_matrix
-from criticlens.models.vectoriser import Vectoriser
-from criticlens.operators.vectors import VECTOR_LENGTH
-from criticlens.sources import files
+from criticlens.kernels.transformer import UNKNOWN, piece_ids, summed_outputs
 
-LARGEST_MODEL_BYTES = 1 << 30
-# Fitting ends when a pass lowers the squared error by less than this share of all gains so far.
-_TOLERANCE = 2e-3
-_MAX_PASSES = 100
-
-
-@dataclass(frozen=True)
-class PretrainedEncoder:
-    """A pretrained sentence model, as a folder with `model.onnx` and `tokenizer.json`.
-
-    Executors need the `encoder` extra. A text longer than `window` tokens is encoded window by
-    window, so that all of it counts.
-    """
-
-    model_dir: str
-    window: int = 256
-
-    def encode(self, spark: SparkSession) -> Column:
-        """The normalised mean of the model's token vectors. Each task loads the model once."""
-        parts = [self._read(spark, name) for name in ("model.onnx", "tokenizer.json")]
-        shipped, window = spark.sparkContext.broadcast(parts), self.window
-
-        @F.arrow_udf("array<double>")
-        def sentence_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            transformer = Transformer(*shipped.value, window)
-            for texts in batches:
-                yield to_lists(unit_rows(transformer.token_sums(texts.to_pylist())))
-
-        return sentence_vectors("text_cleaned")
-
-    def _read(self, spark: SparkSession, name: str) -> bytes:
-        path = f"{self.model_dir}/{name}"
-        if not files.exists(spark, path):
-            raise MissingInputError(f"The sentence model lacks {path}.")
-        file = spark.read.format("binaryFile").load(path)
-        small = file.where(F.col("length") <= LARGEST_MODEL_BYTES).first()
-        if small is None:
-            raise JobError(f"{path} is empty, or too large to send to every executor.")
-        return bytes(small.content)
+# Every task is sent the whole model, so a larger one is refused.
+MOST_WEIGHTS = 30_000_000
 
 
 @dataclass(frozen=True, eq=False)
-class DistilledEncoder:
-    """Word vectors that imitate a pretrained model, learned from the vectors it has produced.
+class SentenceEncoder:
+    """`pieces` number the rows of `vectors`.
 
-    For when the model itself is out of reach and only a cache of its output is at hand.
+    Of the `weights`, P holds a row per position of a window, Q, K and V are the attention, and A
+    and B the feed-forward layer.
     """
 
-    dimensions: int = VECTOR_LENGTH
-    vectoriser: Vectoriser = Vectoriser(max_terms=20_000, longest=1)
-    penalty: float = 1.0
-    mean: np.ndarray | None = None
-    word_vectors: np.ndarray | None = None
-
-    def fit(self, rows: DataFrame) -> "DistilledEncoder":
-        """Regress `embedding` on the TF-IDF of `text_cleaned`."""
-        vectoriser = self.vectoriser.fit(rows)
-        with term_matrix(rows, vectoriser, F.col("embedding")) as matrix:
-            mean, word_vectors = _ridge(matrix, self.dimensions, self.penalty)
-        return replace(self, vectoriser=vectoriser, mean=mean, word_vectors=word_vectors)
-
-    def encode(self) -> Column:
-        """The imitated vector. A text without known words gets the direction of the mean."""
-        if self.word_vectors is None:
-            raise NotFittedError("The encoder has not been fitted.")
-        encoder, mean, word_vectors = self.vectoriser.encoder(), self.mean, self.word_vectors
-
-        @F.arrow_udf("array<double>")
-        def sentence_vectors(texts: pa.Array) -> pa.Array:
-            rows = encoder.encode(texts)
-            return to_lists(unit_rows(mean + np.column_stack([rows.dot(v) for v in word_vectors])))
-
-        return sentence_vectors("text_cleaned")
-
-
-def _ridge(matrix: TermMatrix, outputs: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The targets' mean, and ridge coefficients for the rest: conjugate gradients, all at once."""
-
-    def moments(rows, targets):
-        inputs = [*targets.reshape(-1, outputs).T, np.ones(len(targets))]
-        squares = rows.squared().transposed_dot(inputs[-1])
-        products = (np.r_[y.sum(), rows.transposed_dot(y)] for y in inputs)
-        return np.array([*products, np.r_[0, squares]])
-
-    def quotients(above: np.ndarray, below: np.ndarray) -> np.ndarray:
-        return np.divide(above, below, out=np.zeros_like(above), where=below > 0)[:, None]
-
-    sums = matrix.sum(moments)
-    mean = sums[:outputs, 0] / max(matrix.height, 1)
-    residual = sums[:outputs, 1:] - np.outer(mean, sums[outputs, 1:])
-    diagonal = sums[-1, 1:] + penalty
-    solution, direction, gained = np.zeros_like(residual), residual / diagonal, 0.0
-    for _ in range(_MAX_PASSES):
-        image = matrix.gram_times(direction) + penalty * direction
-        size = (residual**2 / diagonal).sum(axis=1)
-        step = quotients(size, (direction * image).sum(axis=1))
-        solution, residual = solution + step * direction, residual - step * image
-        gained += (gain := size @ step.ravel())
-        if gain <= _TOLERANCE * gained:
-            break
-        turn = quotients((residual**2 / diagonal).sum(axis=1), size)
-        direction = residual / diagonal + turn * direction
-    return mean, solution
+    pieces: dict[str, int]
+    vectors: np.ndarray
+    weights: dict[str, np.ndarray]
+
+    @classmethod
+    def load(cls, encoder_pieces: DataFrame, encoder_matrices: DataFrame) -> "SentenceEncoder":
+        """Read a model, refusing one that is incomplete, misshapen or not finite."""
+        sizes = encoder_pieces.select(F.size("vector").alias("n"))
+        total = sizes.union(encoder_matrices.select(F.size("weights"))).agg(F.sum("n")).first()[0]
+        _require((total or 0) <= MOST_WEIGHTS, f"has more than {MOST_WEIGHTS} weights")
+
+        names, rows = (column.to_numpy() for column in encoder_pieces.toArrow().columns)
+        _require(UNKNOWN in names, f"lacks the piece {UNKNOWN}")
+        width = np.size(rows[0])
+        _require(all(np.shape(row) == (width,) for row in rows), "has vectors of unequal length")
+        weights, matrices = {}, encoder_matrices.toArrow()
+        for name, columns, values in zip(*(column.to_numpy() for column in matrices.columns)):
+            _require(columns > 0 and np.size(values) % columns == 0, f"has a ragged matrix {name}")
+            weights[name] = np.array(values, float).reshape(-1, columns)
+        for name in "PQKVAB":
+            _require(np.size(weights.get(name, [])) > 0, f"lacks the matrix {name}")
+
+        inner = weights["A"].shape[1]
+        shapes = {"P": (len(weights["P"]), width), "A": (width, inner), "B": (inner, width)}
+        for name in "PQKVAB":
+            fits = weights[name].shape == shapes.get(name, (width, width))
+            _require(fits, f"has a matrix {name} of the wrong shape")
+        vectors = np.stack(rows).astype(float)
+        is_finite = all(np.isfinite(values).all() for values in (vectors, *weights.values()))
+        _require(is_finite, "has weights that are not finite")
+        return cls({piece: number for number, piece in enumerate(names)}, vectors, weights)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the `piece_count` and unit-length `embedding` of all of `text_cleaned`.
+
+        A text without words gets zeros. Nothing is shuffled.
+        """
+        pieces, vectors, weights = self.pieces, self.vectors, self.weights
+
+        @F.arrow_udf("piece_count int, embedding array<double>")
+        def sentence_vector(texts: pa.Array) -> pa.Array:
+            ids = piece_ids(texts, pieces)
+            units = to_lists(unit_rows(summed_outputs(ids, vectors, weights)))
+            names = ["piece_count", "embedding"]
+            return pa.StructArray.from_arrays([ids.value_lengths(), units], names)
+
+        encoded = rows.withColumn("encoded", sentence_vector("text_cleaned"))
+        return encoded.select("*", "encoded.*").drop("encoded")
+
+
+def _require(holds: bool, fault: str) -> None:
+    if not holds:
+        raise JobError(f"The sentence model {fault}.")

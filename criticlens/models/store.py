@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 
 from criticlens.errors import NotFittedError
 from criticlens.models.detector import Detector, ReviewDetector
-from criticlens.models.encoders import DistilledEncoder
 from criticlens.models.forest import IsolationForest
 from criticlens.models.linear import ScoreModel, SentimentModel
 from criticlens.models.manifold import ManifoldLayout
@@ -31,7 +30,6 @@ _CLASSES = {
     for model in (
         BiasScale,
         Detector,
-        DistilledEncoder,
         IsolationForest,
         LatentSpace,
         ManifoldLayout,

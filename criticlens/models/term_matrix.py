@@ -13,7 +13,6 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from criticlens.kernels.arrays import to_matrix
 from criticlens.kernels.sparse import SparseRows
 from criticlens.models.vectoriser import Vectoriser
 
@@ -83,9 +82,7 @@ def term_matrix(
         for batch in batches:
             rows = encoder.encode(batch["text_cleaned"])
             columns, values = rows.columns.astype(column_type), rows.values.astype(np.float32)
-            given = batch["target"]
-            targets = to_matrix(given) if pa.types.is_list(given.type) else given.to_numpy()
-            block = rows.lengths, columns, values, targets.astype(float)
+            block = rows.lengths, columns, values, batch["target"].to_numpy().astype(float)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     targets = (F.lit(0) if target is None else target).alias("target")

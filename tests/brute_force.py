@@ -14,6 +14,33 @@ def clean(text: str | None) -> str:
     return " ".join(regex.findall(r"\P{White_Space}+", text))
 
 
+def clean_any_language(text: str | None) -> str:
+    text = regex.sub(r"(http|www\.)\P{White_Space}+", "", regex.sub(r"<[^>]+>", "", text or ""))
+    return " ".join(regex.findall(r"\P{White_Space}+", text)).lower()
+
+
+def word_pieces(word: str, known) -> list[str]:
+    pieces, prefix = [], ""
+    while word:
+        fitting = [end for end in range(1, len(word) + 1) if prefix + word[:end] in known]
+        if not fitting:
+            return ["[UNK]"]
+        pieces.append(prefix + word[: fitting[-1]])
+        word, prefix = word[fitting[-1] :], "##"
+    return pieces
+
+
+def sentence_vector(pieces: list[str], vectors: dict, weights: dict) -> np.ndarray:
+    outputs = []
+    for start in range(0, len(pieces), 256):
+        x = np.array([vectors[piece] for piece in pieces[start : start + 256]], float)
+        x += weights["P"][: len(x)]
+        attention = np.exp(x @ weights["Q"] @ (x @ weights["K"]).T / np.sqrt(32))
+        h = x + attention / attention.sum(axis=1, keepdims=True) @ x @ weights["V"]
+        outputs.extend(h + np.maximum(0, h @ weights["A"]) @ weights["B"])
+    return np.mean(outputs, axis=0) / np.linalg.norm(np.mean(outputs, axis=0))
+
+
 def terms(text: str, longest: int) -> list[str]:
     tokens = regex.findall(r"[\p{L}\p{N}_]{2,}", text)
     return [

@@ -4,21 +4,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from criticlens.errors import MissingInputError, NotFittedError
+from criticlens.errors import JobError, NotFittedError
 from criticlens.kernels.arrays import to_matrix, unit_rows
-from criticlens.models.encoders import DistilledEncoder, PretrainedEncoder
+from criticlens.models.encoders import SentenceEncoder
 from criticlens.models.manifold import ManifoldLayout
 from criticlens.models.store import load_model, save_model
 from criticlens.models.text_channels import LatentSpace, PrincipalAxes
 from criticlens.operators.neighbours import nearest_neighbours
-from criticlens.operators.vectors import usable_vectors, with_vectors
-from criticlens.operators.wording import with_cleaned_text
-from criticlens.plans import embeddings, staging, texts
+from criticlens.operators.vectors import usable_vectors
+from criticlens.plans import embeddings, texts
 from criticlens.sources.files import materialise
-from criticlens.sources.tables import constant_table, read_table
+from criticlens.sources.tables import constant_table, read_table, read_tables
 from tests import brute_force
-from tests.support import frame
-from tests.tiny_model import write_lookup_model
+from tests.support import expected, frame
 
 
 def matrix_of(rows, column) -> np.ndarray:
@@ -76,7 +74,7 @@ def test_axes_that_the_vectors_lack_give_zero(spark, count):
 
 
 def test_nothing_projects_before_it_is_fitted(vectors):
-    for use in (LatentSpace().project, PrincipalAxes().project, DistilledEncoder().encode):
+    for use in (LatentSpace().project, PrincipalAxes().project):
         with pytest.raises(NotFittedError):
             use()
     with pytest.raises(NotFittedError):
@@ -116,21 +114,45 @@ def test_a_stored_layout_keeps_more_neighbours_than_principal_axes(warehouse, ve
     assert kept("position", rows.new, 0) > max(kept("flat", rows.new, 0), 0.6)
 
 
-def test_the_distilled_encoder_imitates_held_out_vectors(spark, data_dir, vectors):
-    cleaned = with_cleaned_text(staging.stage_reviews(spark, data_dir))
-    reviews = materialise(with_vectors(cleaned, vectors))
-    encoder = DistilledEncoder().fit(reviews.where("split = 'train'"))
-    held_out = reviews.where("split = 'holdout'")
-    encoded = matrix_of(held_out, encoder.encode())
-    np.testing.assert_allclose(np.linalg.norm(encoded, axis=1), 1)
-    assert (encoded * unit_rows(matrix_of(held_out, "embedding"))).sum(axis=1).mean() > 0.8
-
-
-def test_a_pretrained_model_reads_whole_texts(spark, tmp_path):
-    with pytest.raises(MissingInputError, match="model.onnx"):
-        PretrainedEncoder(str(tmp_path)).encode(spark)
-    write_lookup_model(tmp_path, ["[CLS]", "good", "bad", "[UNK]"])
-    rows = constant_table(spark, zip(["good odd", "", "good " * 6 + "bad"]), "text_cleaned string")
-    encoded = matrix_of(rows.coalesce(1), PretrainedEncoder(str(tmp_path), window=4).encode(spark))
-    token_counts = np.array([[1, 1, 0, 1], [1, 0, 0, 0], [3, 6, 1, 0]])
-    np.testing.assert_allclose(encoded, unit_rows(token_counts))
+def test_the_layout_query_places_vectors_that_it_did_not_fit(spark, small_dir):
+    rows = embeddings.vector_manifold_layout(spark, small_dir).toPandas()
+    usable = usable_vectors(read_table(spark, small_dir, "text_vectors")).toPandas()
+    assert sorted(rows.text_md5) == sorted(usable.text_md5) and 0.05 < rows.is_placed.mean() < 0.2
+    assert np.isfinite(np.stack(rows.position)).sum() == 10 * len(rows)
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_a_layout_needs_no_full_neighbourhood(vectors, count):
+    few = materialise(vectors.limit(count))
+    assert ManifoldLayout().fit(few).place(few).dropna().count() == count
+
+
+def test_sentence_vectors_equal_the_model_worked_by_hand(spark, small_dir):
+    pieces, matrices = read_tables(spark, small_dir, "encoder_pieces", "encoder_matrices")
+    known = dict(pieces.collect())
+    weights = {name: np.reshape(values, (-1, width)) for name, width, values in matrices.collect()}
+    cleaned = expected("clean_review_text", small_dir).to_pandas().set_index("review_id")
+    odd = ["", None, "😴 ##ing [UNK]", "an uneven picture " * 200 + "ends"]
+    new = constant_table(spark, zip(odd), "text_cleaned string")
+    reviews = embeddings.sentence_vector_encoding(spark, small_dir).collect()
+    assert len(reviews) == (cleaned.text_cleaned != "").sum()
+
+    found = [(cleaned.text_cleaned[key], *values) for key, *values in reviews]
+    for text, count, vector in found + SentenceEncoder.load(pieces, matrices).encode(new).collect():
+        cut = [x for word in (text or "").split(" ") for x in brute_force.word_pieces(word, known)]
+        wanted = brute_force.sentence_vector(cut, known, weights) if cut else np.zeros(32)
+        assert count == len(cut)
+        np.testing.assert_allclose(vector, wanted, atol=1e-12)
+
+
+def test_a_broken_sentence_model_is_refused(spark, small_dir):
+    pieces, matrices = read_tables(spark, small_dir, "encoder_pieces", "encoder_matrices")
+    not_finite = F.transform("vector", lambda value: value * float("nan"))
+    for fault, tables in {
+        "UNK": (pieces.where("piece != '[UNK]'"), matrices),
+        "lacks the matrix K": (pieces, matrices.where("matrix != 'K'")),
+        "wrong shape": (pieces, matrices.withColumn("width", F.lit(32))),
+        "not finite": (pieces.withColumn("vector", not_finite), matrices),
+    }.items():
+        with pytest.raises(JobError, match=fault):
+            SentenceEncoder.load(*tables)
