@@ -7,7 +7,8 @@ SPACE = r"\p{IsWhite_Space}"
 NON_SPACE = r"\P{IsWhite_Space}"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 
-_TAG = r"<[^>]++>"
+# A last stretch without ">" matches too and is put back, or each "<" in it would search it anew.
+_TAG = r"<[^>]++>|(<[^>]*+\z)"
 _LINK = rf"(?:https?://|www\.){NON_SPACE}+"
 _LOOSE_LINK = rf"(?:http|www\.){NON_SPACE}+"
 _ASCII_PUNCTUATION = r"\p{Punct}"
@@ -34,7 +35,7 @@ def _may_have_link(text: Column) -> Column:
 def _without_markup(text: Column, filler: str, link: str = _LINK) -> Column:
     """Replace tags and then links. Most texts have neither, and plain searches show that faster."""
     may_have_any = text.contains("<") | _may_have_link(text)
-    stripped = F.regexp_replace(F.regexp_replace(text, _TAG, filler), link, filler)
+    stripped = F.regexp_replace(F.regexp_replace(text, _TAG, f"$1{filler}"), link, filler)
     return F.when(may_have_any, stripped).otherwise(or_empty(text))
 
 

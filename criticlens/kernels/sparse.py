@@ -40,11 +40,13 @@ class SparseRows(NamedTuple):
         """The matrix with every entry squared."""
         return self._replace(values=self.values**2)
 
-    def leading_columns(self, count: int) -> np.ndarray:
-        """The first columns as a dense matrix."""
-        dense, leads = np.zeros((len(self.lengths), count)), self.columns < count
-        rows = np.arange(len(self.lengths)).repeat(self.lengths)
-        dense[rows[leads], self.columns[leads]] = self.values[leads]
+    def dense_block(self, first: int, end: int, width: int) -> np.ndarray:
+        """The first columns of some consecutive rows as a dense matrix."""
+        lengths = self.lengths[first:end]
+        entries = slice(self.lengths[:first].sum(), self.lengths[:end].sum())
+        columns, values = self.columns[entries], self.values[entries]
+        dense, leads = np.zeros((len(lengths), width)), columns < width
+        dense[np.arange(len(lengths)).repeat(lengths)[leads], columns[leads]] = values[leads]
         return dense
 
     def with_unit_rows(self) -> "SparseRows":

@@ -4,6 +4,7 @@ A channel is fitted once and stored with its detector, so that later texts land
 the forest was grown in.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -26,6 +27,8 @@ _NOISE = 1e-12
 _ENERGY_TOLERANCE = 2e-3
 _MAX_PASSES = 20
 
+_log = logging.getLogger(__name__)
+
 
 class TextChannel(Protocol):
     """What the detector needs of a text representation."""
@@ -100,6 +103,8 @@ def _singular_axes(matrix: TermMatrix, count: int) -> np.ndarray:
         energies, mixtures = np.linalg.eigh(basis @ images.T)
         if captured >= (1 - _ENERGY_TOLERANCE) * energies[-count:].sum():
             break
+    else:
+        _log.warning("The text space was still changing after %d passes.", _MAX_PASSES)
     return _strongest_axes(energies[-count:], mixtures[:, -count:].T @ basis, count)
 
 
