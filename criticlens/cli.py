@@ -5,21 +5,21 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from criticlens.errors import JobError
-from criticlens.jobs import ingest, scoring, updates
+from criticlens.jobs import experiments, scoring, updates
 from criticlens.jobs.rebuild import Rebuild
-from criticlens.operators.joins import matching
 from criticlens.plans.catalogue import named_queries
 from criticlens.session import build_session
 from criticlens.settings import Settings
 from criticlens.sources.metrics import read_metrics
 from criticlens.sources.tables import SCHEMAS
-from criticlens.sources.warehouse import Warehouse
+from criticlens.sources.warehouse import PARTITIONS, Warehouse
 from criticlens.streaming import alerts, critics, requests, reviews
-from criticlens.streaming.feed import Feed
+from criticlens.streaming.feed import Feed, supervise
 
 _SHOWN_METRICS = 1000
 _STREAMS = {
@@ -27,7 +27,7 @@ _STREAMS = {
     "load-quality": reviews.watch_load_quality,
     "burst-alerts": alerts.keep_burst_alerts,
     "critic-stats": critics.keep_critic_stats,
-    "requests": lambda warehouse, feed, _: requests.answer_requests(warehouse, feed),
+    "requests": requests.answer_requests,
 }
 
 
@@ -37,9 +37,15 @@ class _Call:
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark, self.args = spark, args
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.warehouse)
+        partitions = vars(self.args).get("partitions", PARTITIONS)
+        return Warehouse(self.spark, self.args.warehouse, partitions)
+
+    @property
+    def text_vectors(self) -> DataFrame | None:
+        path = vars(self.args).get("text_vectors")
+        return self._read("text_vectors", path) if path else None
 
     @property
     def settings(self) -> Settings:
@@ -50,9 +56,14 @@ class _Call:
         return self.spark.read.schema(SCHEMAS[table]).parquet(path)
 
     def _rebuild(self) -> Rebuild:
-        source, vectors = (vars(self.args).get(name) for name in ("source", "text_vectors"))
-        cached = self._read("text_vectors", vectors) if vectors else None
-        return Rebuild(self.warehouse, source, self.settings, cached)
+        source = vars(self.args).get("source")
+        return Rebuild(self.warehouse, source, self.settings, self.text_vectors)
+
+    def _update(self, job: Callable, table: str) -> None:
+        rows = self._read(table, self.args.input)
+        changes = job(self.warehouse, rows, None, self.text_vectors, self.settings)
+        changes.groupBy("is_new").count().show()
+        self.warehouse.maintain()
 
     def _deliver(self, rows: DataFrame) -> None:
         if self.args.output:
@@ -70,24 +81,28 @@ class _Call:
         stored = read_metrics(self.warehouse).orderBy("model_name", "metric")
         stored.show(_SHOWN_METRICS, truncate=False)
 
+    def train_polish(self) -> None:
+        posts = self._read("polish_reviews", self.args.input)
+        experiments.train_polish_models(self.warehouse, posts)
+
     def merge(self) -> None:
-        deliveries = self._read("review_deliveries", self.args.input)
-        loaded = ingest.ingest_deliveries(self.warehouse, deliveries)
-        delivered = matching(loaded, deliveries, "file_name")
-        changes = updates.merge_reviews(self.warehouse, delivered, self.settings)
-        changes.groupBy("is_new").count().show()
+        self._update(updates.merge_deliveries, "review_deliveries")
 
     def refresh(self) -> None:
-        rows, titles = self._read("raw_reviews", self.args.input), self.warehouse.read("raw_titles")
-        updates.refresh_marts(self.warehouse, rows, titles, self.settings)
+        self._update(updates.merge_reviews, "raw_reviews")
 
     def score(self) -> None:
-        scorer = scoring.RequestScorer.load(self.warehouse)
+        scorer = scoring.RequestScorer.load(self.warehouse, self.text_vectors)
         self._deliver(scorer.answer(self._read("score_requests", self.args.input)))
 
+    def score_polish(self) -> None:
+        asked = self._read("score_requests", self.args.input)
+        self._deliver(scoring.answer_polish_requests(self.warehouse, asked))
+
     def stream(self) -> None:
         feed = Feed(self.args.input, self.args.files_per_batch, self.args.interval)
-        _STREAMS[self.args.name](self.warehouse, feed, self.settings).awaitTermination()
+        extra = self.text_vectors if self.args.name == "requests" else self.settings
+        supervise(_STREAMS[self.args.name](self.warehouse, feed, extra), self.warehouse)
 
     def query(self) -> None:
         self._deliver(named_queries()[self.args.name](self.spark, self.args.data))
@@ -104,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         "--fresh": {"action": "store_true", "help": "redo the stages that are already finished"},
         "--interval": {"help": "keep running, and look for files this often, e.g. '1 minute'"},
         "--files-per-batch": {"type": int, "default": Feed.files_per_batch},
+        "--partitions": {"type": int, "default": PARTITIONS, "help": "parts of a new live table"},
     }
     settings = []
     for field in fields(Settings):
@@ -133,11 +149,14 @@ def _parser() -> argparse.ArgumentParser:
     add_job("train-sentiment", _Call.stage, "train the sentiment classifier")
     add_job("train-score", _Call.stage, "train the model that reads a score from text")
     add_job("train-anomaly", _Call.stage, "train the detector and score all", "--text-vectors")
+    add_job("train-polish", _Call.train_polish, "train both Polish models on posts", "--input")
     add_job("metrics", _Call.metrics, "show the metrics of the latest training runs")
-    add_job("merge", _Call.merge, "upsert deliveries into the staged table", "--input", *settings)
-    add_job("refresh", _Call.refresh, "apply new raw reviews to the marts", "--input", *settings)
-    add_job("score", _Call.score, "score loose reviews", "--input", "--output")
-    feed = ("--input", "--interval", "--files-per-batch", *settings)
+    update = ("--input", "--text-vectors", *settings)
+    add_job("merge", _Call.merge, "apply delivered files to the marts and scores", *update)
+    add_job("refresh", _Call.refresh, "apply new raw reviews to the marts and scores", *update)
+    add_job("score", _Call.score, "score loose reviews", "--input", "--output", "--text-vectors")
+    add_job("score-polish", _Call.score_polish, "score loose Polish reviews", "--input", "--output")
+    feed = ("--interval", "--files-per-batch", "--partitions", *update)
     stream = add_job("stream", _Call.stream, "keep a table current from arriving files", *feed)
     stream.add_argument("name", choices=_STREAMS)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from criticlens.jobs.ingest import with_later_reviews
 from criticlens.jobs.parallel import together
 from criticlens.operators import baselines, bursts, corpus, marts, quality, staging
 from criticlens.settings import DEFAULTS, Settings
@@ -69,10 +70,11 @@ def build_warehouse(
 ) -> DataFrame:
     """Build all models, expose each as a SQL view, and return the report of the data tests.
 
-    The report is stored as `data_tests`, and the violating rows of each failed test as
-    `violations/<model>.<column>.<test>`.
+    Increments and deliveries that the warehouse holds are built in with the dump. The report is
+    stored as `data_tests`, and the violating rows of each failed test as
+    `violations/<model>.<column>.<test>`, which is emptied once the test passes again.
     """
-    staged = store_staged(warehouse, raw_reviews, settings)
+    staged = store_staged(warehouse, with_later_reviews(warehouse, raw_reviews), settings)
     mart, dimension = store_marts(warehouse, staged, raw_titles, settings)
     models = {
         "stage_reviews": staged,
@@ -91,9 +93,12 @@ def build_warehouse(
     report = warehouse.table("data_tests").replace(quality.rule_report(models, RULES))
     failed = {row[:3] for row in report.collect() if not row.passed}
     for rule in RULES:
-        if (test := (rule.model, rule.column, rule.name)) in failed:
-            violations = rule.violations(models[rule.model])
-            warehouse.table(f"violations/{'.'.join(test)}").replace(violations)
+        test = (rule.model, rule.column, rule.name)
+        violations = warehouse.table(f"violations/{'.'.join(test)}")
+        if test in failed:
+            violations.replace(rule.violations(models[rule.model]))
+        elif violations.exists():
+            violations.replace(models[rule.model].limit(0))
     return report
 
 

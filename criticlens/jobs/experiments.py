@@ -10,7 +10,7 @@ from criticlens.functions.labels import HOLDOUT, POSITIVE, TRAIN, in_holdout, in
 from criticlens.jobs.parallel import together
 from criticlens.jobs.training import scored_texts, with_words
 from criticlens.models.linear import ScoreModel, SentimentModel
-from criticlens.models.store import save_model
+from criticlens.models.store import load_model, save_model
 from criticlens.models.vectoriser import Vectoriser
 from criticlens.operators import corpus
 from criticlens.operators.ranking import top_k
@@ -20,6 +20,7 @@ from criticlens.sources.files import materialise
 from criticlens.sources.metrics import record_metrics
 from criticlens.sources.warehouse import Warehouse
 
+POLISH_SENTIMENT, POLISH_SCORE = "sentiment_pl", "score_pl"
 # The scores that stand in for a negative and a positive Polish post.
 NEGATIVE_TARGET, POSITIVE_TARGET = 3.0, 8.5
 # An error over fewer reviews than this says nothing.
@@ -64,19 +65,37 @@ def _split_posts(posts: DataFrame) -> DataFrame:
 
 
 def train_polish_sentiment(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
-    """Train a classifier on the clearly positive and negative forum posts."""
+    """Train and store a classifier on the clearly positive and negative forum posts."""
+    return _polish_sentiment(warehouse, _split_posts(posts))
+
+
+def train_polish_score(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
+    """Learn and store a 1-10 score from the posts' sentiment labels alone; give it to each post."""
+    return _polish_score(warehouse, _split_posts(posts))
+
+
+def train_polish_models(warehouse: Warehouse, posts: DataFrame) -> None:
+    """Train and store both Polish models, cleaning and splitting the posts once."""
+    documents = _split_posts(posts)
+    together(
+        warehouse.spark,
+        lambda: _polish_sentiment(warehouse, documents),
+        lambda: _polish_score(warehouse, documents),
+    )
+
+
+def _polish_sentiment(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     untrained = SentimentModel(Vectoriser(max_terms=10_000), balanced=False)
-    return _train_classifier(warehouse, "sentiment_pl", untrained, _split_posts(posts))
+    return _train_classifier(warehouse, POLISH_SENTIMENT, untrained, documents)
 
 
-def polish_implied_scores(posts: DataFrame) -> DataFrame:
-    """Learn a 1-10 score from the posts' sentiment labels alone, and give it to each post."""
+def _polish_score(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     target = F.when(F.col("label") == POSITIVE, POSITIVE_TARGET).otherwise(NEGATIVE_TARGET)
-    documents = _split_posts(posts).withColumn("target_score", target)
-    model = ScoreModel().fit(documents.where(in_training()), "target_score")
-    return documents.select(
-        "post_id", "target_score", "split", model.implied_score().alias("predicted_score")
-    )
+    scored = documents.withColumn("target_score", target)
+    fitted = ScoreModel().fit(scored.where(in_training()), "target_score")
+    save_model(warehouse, POLISH_SCORE, fitted)
+    implied = load_model(warehouse, POLISH_SCORE).implied_score()
+    return scored.select("post_id", "target_score", "split", implied.alias("predicted_score"))
 
 
 def phrase_weights(staged: DataFrame) -> DataFrame:

@@ -1,17 +1,18 @@
 """Loading CSV dumps and deliveries into raw tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from criticlens.errors import MissingInputError
 from criticlens.jobs.parallel import together
-from criticlens.operators.joins import look_up
+from criticlens.operators.shapes import union_all
 from criticlens.sources import files
 from criticlens.sources.csv_files import parse_deliveries, read_csv
 from criticlens.sources.tables import REVIEW_RECORD, SCHEMAS
-from criticlens.sources.warehouse import Table, Warehouse
+from criticlens.sources.warehouse import Warehouse
 
 DUMP_SCHEMAS = {
     "raw_reviews": REVIEW_RECORD,
@@ -19,6 +20,8 @@ DUMP_SCHEMAS = {
     "raw_corpus": SCHEMAS["raw_corpus"],
 }
 REQUIRED_DUMPS = ("raw_reviews", "raw_titles")
+QUARANTINE_COLUMNS = ("file_name", "record_number", "problem", "record")
+_REVIEW_FIELDS = [field.split()[0] for field in REVIEW_RECORD.split(", ")]
 
 
 def ingest_dumps(warehouse: Warehouse, source_dir: str) -> dict[str, DataFrame]:
@@ -41,23 +44,39 @@ def ingest_dumps(warehouse: Warehouse, source_dir: str) -> dict[str, DataFrame]:
 
 
 def ingest_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """Add the records of new files to `delivered_reviews`, and return that table.
+    """Load the files that are not loaded yet, and return all good records so far."""
+    with new_records(warehouse, deliveries, "loaded_files"):
+        return warehouse.read("delivered_reviews").drop("record_number")
 
-    Malformed records go to `quarantined_records`. They are written first, so a file counts as
-    loaded only when both parts are stored, and a rerun after a stop repeats neither.
+
+@contextmanager
+def new_records(warehouse: Warehouse, deliveries: DataFrame, ledger: str) -> Iterator[DataFrame]:
+    """Store the records of the files that a ledger table does not name, and give the good ones.
+
+    They go to `delivered_reviews`, and malformed ones to `quarantined_records`. The files enter the
+    ledger when the block ends. Records are keyed by their place, so a rerun repeats none.
     """
-    loaded = warehouse.table("delivered_reviews")
-    quarantine = warehouse.table("quarantined_records")
-    is_good = F.col("problem").isNull()
-    diagnosis = ("record_number", "problem", "record")
-    with files.materialised(parse_deliveries(_from_other_files(deliveries, loaded))) as records:
-        bad = records.where(~is_good).select("file_name", *diagnosis)
-        quarantine.append(_from_other_files(bad, quarantine))
-        loaded.append(records.where(is_good).drop(*diagnosis))
-    return loaded.read()
-
-
-def _from_other_files(rows: DataFrame, table: Table) -> DataFrame:
-    if not table.exists():
-        return rows
-    return look_up(rows, table.read().select("file_name").distinct(), "file_name", how="left_anti")
+    done = warehouse.table(ledger)
+    fresh = deliveries.join(done.read(), "file_name", "left_anti") if done.exists() else deliveries
+    with files.materialised(parse_deliveries(fresh)) as records:
+        good = records.where("problem IS NULL").drop("problem", "record")
+        bad = records.dropna(subset="problem").select(*QUARANTINE_COLUMNS)
+        together(
+            warehouse.spark,
+            lambda: warehouse.table("delivered_reviews").upsert(good),
+            lambda: warehouse.table("quarantined_records").upsert(bad),
+        )
+        yield good
+    done.append(fresh.select("file_name"))
+
+
+def store_increment(warehouse: Warehouse, raw_reviews: DataFrame) -> None:
+    """Keep raw rows that came after the dump. Storing them twice only adds copies."""
+    warehouse.table("review_increments").append(raw_reviews.select(_REVIEW_FIELDS))
+
+
+def with_later_reviews(warehouse: Warehouse, raw_reviews: DataFrame) -> DataFrame:
+    """A dump together with all stored increments and deliveries."""
+    later = map(warehouse.read_if_present, ("review_increments", "delivered_reviews"))
+    parts = (rows for rows in (raw_reviews, *later) if rows is not None)
+    return union_all(rows.select(_REVIEW_FIELDS) for rows in parts)

@@ -5,6 +5,7 @@ with the stored copy, and records the run's metrics.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from criticlens.functions.labels import in_holdout, in_training
 from criticlens.functions.text import clean_text
 from criticlens.jobs import build
+from criticlens.jobs.ingest import with_later_reviews
 from criticlens.jobs.parallel import together
 from criticlens.models.detector import BEHAVIOURAL_FEATURES, Detector, ReviewDetector
 from criticlens.models.linear import ScoreModel, SentimentModel
 from criticlens.models.scaling import BiasScale
 from criticlens.models.store import load_model, save_model
-from criticlens.models.text_channels import PrincipalAxes
+from criticlens.models.text_channels import LatentSpace, PrincipalAxes, TextChannel
 from criticlens.operators.corpus import sentiment_corpus
 from criticlens.operators.marts import with_features
 from criticlens.operators.vectors import usable_vectors, with_vectors
@@ -44,8 +46,12 @@ _CONTEXT = (
 
 def sentiment_documents(staged: DataFrame, raw_corpus: DataFrame | None) -> DataFrame:
     """The labelled, cleaned texts of both folds. Only those of critics have a `review_id`."""
-    labelled = sentiment_corpus(staged, raw_corpus).where(F.col("label").isNotNull())
-    return with_cleaned_text(labelled).select("review_id", "label", "split", "text_cleaned")
+    reviews = with_cleaned_text(staged).withColumn("review_text", F.col("text_cleaned"))
+    if raw_corpus is not None:
+        written = raw_corpus.dropna(subset="review")
+        raw_corpus = written.withColumn("review", clean_text(F.col("review")))
+    labelled = sentiment_corpus(reviews, raw_corpus).where(F.col("label").isNotNull())
+    return labelled.selectExpr("review_id", "label", "split", "review_text AS text_cleaned")
 
 
 def fit_sentiment(
@@ -131,7 +137,7 @@ def fit_model_features(
     with materialised(cleaned if "review_text" in keep else cleaned.drop("review_text")) as history:
         scored = history.where(has_score())
         model = ScoreModel().fit(scored.where(in_training()))
-        _, reviews = fit_bias(with_features(scored, raw_titles, history, history), model, keep)
+        _, reviews = fit_bias(with_features(scored, raw_titles, history), model, keep)
     return reviews
 
 
@@ -159,38 +165,60 @@ def train_anomaly(
         with_sentiment: Whether to record how often the sentiment model agrees with the critics.
     """
     sentiment_model = load_model(warehouse, SENTIMENT) if with_sentiment else None
-    mart = scored_texts(warehouse.read("review_feature_mart"))
+    run = _store_detector(warehouse, warehouse.read("review_feature_mart"), text_vectors)
+    return _recorded(warehouse, run, sentiment_model)
+
+
+class _DetectorRun(NamedTuple):
+    detector: Detector
+    reviews: DataFrame
+    scores: DataFrame
+
+
+def _store_detector(
+    warehouse: Warehouse,
+    mart: DataFrame,
+    text_vectors: DataFrame | None,
+    channel: TextChannel = LatentSpace(),
+) -> _DetectorRun:
     raw_text = () if text_vectors is None else ("review_text",)
-    scale, reviews = fit_bias(mart, load_model(warehouse, SCORE), raw_text)
-    reviews, untrained, keep = with_words(reviews), Detector(), ()
+    scale, reviews = fit_bias(scored_texts(mart), load_model(warehouse, SCORE), raw_text)
+    reviews, keep = with_words(reviews), ()
     if text_vectors is not None:
-        axes, located = fit_vector_channel(reviews, text_vectors)
-        reviews, untrained, keep = materialise(located), Detector(text_channel=axes), ("text_md5",)
-    detector, scores = untrained.fit(reviews, "review_id", keep)
+        channel, located = fit_vector_channel(reviews, text_vectors)
+        reviews, keep = materialise(located), ("text_md5",)
+    detector, scores = Detector(text_channel=channel).fit(reviews, "review_id", keep)
+    stored, _ = together(
+        warehouse.spark,
+        lambda: warehouse.table("anomaly_scores").replace(scores),
+        lambda: save_model(warehouse, ANOMALY, ReviewDetector(scale, detector)),
+    )
+    return _DetectorRun(detector, reviews, stored)
+
+
+def _recorded(
+    warehouse: Warehouse, run: _DetectorRun, sentiment_model: SentimentModel | None
+) -> DataFrame:
+    """The run's scores, after recording its metrics."""
 
     def agreement() -> float | None:
         if sentiment_model is None:
             return None
-        return sentiment_model.classify(reviews).agg(evaluation.verdict_agreement()).first()[0]
+        return sentiment_model.classify(run.reviews).agg(evaluation.verdict_agreement()).first()[0]
 
-    stored, flagged, agreed, _ = together(
-        warehouse.spark,
-        lambda: warehouse.table("anomaly_scores").replace(scores),
-        scores.where(F.col("is_fake_review") == 1).count,
-        agreement,
-        lambda: save_model(warehouse, ANOMALY, ReviewDetector(scale, detector)),
-    )
-    total = detector.scaler.rows
+    count_flagged = run.scores.where(F.col("is_fake_review") == 1).count
+    flagged, agreed = together(warehouse.spark, count_flagged, agreement)
+    total = run.detector.scaler.rows
     metrics = {
         "n_reviews": total,
-        "n_features": len(detector.input_names),
+        "n_features": len(run.detector.input_names),
         "flagged": flagged,
         "flagged_pct": 100 * flagged / total if total else None,
-        "embedder": detector.text_channel.name,
+        "embedder": run.detector.text_channel.name,
         "sentiment_vs_label_agreement": agreed,
     }
     record_metrics(warehouse, ANOMALY, metrics)
-    return stored
+    return run.scores
 
 
 def train_models(
@@ -203,13 +231,30 @@ def train_models(
     with_sentiment: bool = True,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store the feature mart and all models from raw tables, and return the anomaly scores."""
-    staged = build.store_staged(warehouse, raw_reviews, settings)
-    jobs = [
-        lambda: train_score(warehouse, staged),
-        lambda: build.store_feature_mart(warehouse, staged, raw_titles, settings),
-    ]
-    if with_sentiment:
-        jobs.append(lambda: train_sentiment(warehouse, staged, raw_corpus))
-    together(warehouse.spark, *jobs)
-    return train_anomaly(warehouse, text_vectors, with_sentiment)
+    """Store the feature mart and all models from raw tables, and return the anomaly scores.
+
+    Each text is cleaned once for all three, and no step waits for one that it does not need.
+    """
+    staged = build.store_staged(warehouse, with_later_reviews(warehouse, raw_reviews), settings)
+    labels = ("split", "score_10", "review_type_encoded")
+    cleaned = materialise(with_cleaned_text(staged).select("review_id", "text_cleaned", *labels))
+    scored = scored_texts(cleaned).drop(*labels)
+
+    def fit_space() -> LatentSpace:
+        return LatentSpace().fit(with_words(scored)) if text_vectors is None else LatentSpace()
+
+    def detect() -> _DetectorRun:
+        _, mart, space = together(
+            warehouse.spark,
+            lambda: train_score(warehouse, cleaned),
+            lambda: build.store_feature_mart(warehouse, staged, raw_titles, settings),
+            fit_space,
+        )
+        return _store_detector(warehouse, mart.join(scored, "review_id"), text_vectors, space)
+
+    if not with_sentiment:
+        return _recorded(warehouse, detect(), None)
+    run, _ = together(
+        warehouse.spark, detect, lambda: train_sentiment(warehouse, cleaned, raw_corpus)
+    )
+    return _recorded(warehouse, run, load_model(warehouse, SENTIMENT))

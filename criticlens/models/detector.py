@@ -116,7 +116,3 @@ class ReviewDetector:
 
     bias_scale: BiasScale
     detector: Detector
-
-    def score(self, reviews: DataFrame) -> DataFrame:
-        """Add the bias score and the anomaly scores to mart rows that carry their residuals."""
-        return self.detector.score(self.bias_scale.with_bias_score(reviews))

@@ -86,41 +86,41 @@ def enriched_reviews(staged: DataFrame, raw_titles: DataFrame) -> DataFrame:
 
 
 def with_features(
-    reviews: DataFrame,
-    raw_titles: DataFrame,
-    critic_history: DataFrame,
-    publisher_history: DataFrame,
-    settings: Settings = DEFAULTS,
+    reviews: DataFrame, raw_titles: DataFrame, history: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add the mart's features to some reviews, given all those of their critics and publishers."""
-    score = F.col("score_10")
-    rows = with_titles(reviews, raw_titles)
-    rows = look_up(rows, _critic_features(critic_history, settings), *bursts.DAY_KEY)
-    rows = look_up(rows, baselines.publisher_stats(publisher_history), "publisher_name")
-    deviations = {
-        name: F.greatest(name, F.lit(DEVIATION_FLOOR))
-        for name in ("critic_std_score_10", "publisher_std_score_10")
-    }
-    from_critic = score - F.col("critic_mean_score_10")
-    from_publisher = F.abs(score - F.col("publisher_mean_score_10"))
-    return (
-        rows.withColumns(deviations)
-        .withColumn("z_score_critic", from_critic / F.col("critic_std_score_10"))
-        .withColumn("publisher_z_score", from_publisher / F.col("publisher_std_score_10"))
-    )
+    rows = with_critic_features(with_titles(reviews, raw_titles), history, settings)
+    return with_publisher_features(rows, history)
 
 
-def _critic_features(history: DataFrame, settings: Settings) -> DataFrame:
-    """Bursts and habits by critic and date, so that one shuffle brings both to the wide rows."""
+def with_critic_features(reviews: DataFrame, history: DataFrame, settings: Settings) -> DataFrame:
+    """Add or replace the bursts and habits that follow from all reviews of each one's critic."""
+    # Both are joined by critic and date, so that one shuffle brings them to the wide rows.
     days = bursts.with_burst_measures(bursts.daily_counts(history), settings)
-    return look_up(days, baselines.critic_stats(history), "critic_name")
+    features = look_up(days, baselines.critic_stats(history), "critic_name")
+    rows = _renewed(reviews, features, "critic_std_score_10", *bursts.DAY_KEY)
+    gap = F.col("score_10") - F.col("critic_mean_score_10")
+    return rows.withColumn("z_score_critic", gap / F.col("critic_std_score_10"))
+
+
+def with_publisher_features(reviews: DataFrame, history: DataFrame) -> DataFrame:
+    """Add or replace what follows from all reviews of each one's publisher."""
+    features = baselines.publisher_stats(history).drop("scored_reviews")
+    rows = _renewed(reviews, features, "publisher_std_score_10", "publisher_name")
+    gap = F.abs(F.col("score_10") - F.col("publisher_mean_score_10"))
+    return rows.withColumn("publisher_z_score", gap / F.col("publisher_std_score_10"))
+
+
+def _renewed(reviews: DataFrame, features: DataFrame, deviation: str, *keys: str) -> DataFrame:
+    rows = look_up(reviews.drop(*features.drop(*keys).columns), features, *keys)
+    return rows.withColumn(deviation, F.greatest(deviation, F.lit(DEVIATION_FLOOR)))
 
 
 def feature_mart(
     staged: DataFrame, raw_titles: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every review with its timing, bursts and distance from critic, publisher and consensus."""
-    return with_features(staged, raw_titles, staged, staged, settings).select(*MART_COLUMNS)
+    return with_features(staged, raw_titles, staged, settings).select(*MART_COLUMNS)
 
 
 def critics_with_bursts(staged: DataFrame, settings: Settings, *extra: Column) -> DataFrame:

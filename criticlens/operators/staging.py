@@ -7,7 +7,6 @@ from criticlens.functions import labels, scores
 from criticlens.functions.dates import iso_date, plausible_date
 from criticlens.functions.numeric import finite, or_else
 from criticlens.functions.text import has_content, space_separated_count
-from criticlens.operators.joins import matching
 from criticlens.settings import DEFAULTS, Settings
 
 STAGED_COLUMNS = (
@@ -103,13 +102,14 @@ def stage_reviews(raw_reviews: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 def improving_copies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The staged arrivals that change a stored table: unknown (`is_new`) or preferred copies."""
+    """The staged arrivals that are unknown (`is_new`) or preferred to their stored copies."""
     preference = F.struct(*copy_preference())
-    rivals = matching(stored, arrived, "review_id").select("review_id", preference.alias("rival"))
+    rivals = stored.select("review_id", preference.alias("rival"))
     return (
         arrived.join(rivals, "review_id", "left")
         .withColumn("is_new", F.col("rival").isNull())
         .where(F.col("is_new") | (preference < F.col("rival")))
+        .withColumn("former_publisher", F.col("rival.publisher_name"))
         .drop("rival")
     )
 

@@ -12,7 +12,9 @@ FILM_WORDS = ("film", "films", "movie", "movies", "scene", "scenes")
 
 
 def with_cleaned_text(reviews: DataFrame) -> DataFrame:
-    """Add `text_cleaned`, the form of `review_text` that the English models read."""
+    """Add `text_cleaned`, the form of `review_text` that the English models read, if absent."""
+    if "text_cleaned" in reviews.columns:
+        return reviews
     return reviews.withColumn("text_cleaned", text.clean_text(F.col("review_text")))
 
 

@@ -63,7 +63,7 @@ def polish_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polish_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 1-10 score for each post, learned from the sentiment labels alone."""
-    return experiments.polish_implied_scores(_posts(spark, data_dir))
+    return experiments.train_polish_score(Warehouse.scratch(spark), _posts(spark, data_dir))
 
 
 def polish_anomaly_export(

@@ -1,11 +1,15 @@
 """Queries that score reviews which the models were not trained on."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from criticlens.jobs import ingest, scoring, studies, training, updates
+from criticlens.functions.dates import date_literal
+from criticlens.jobs import experiments, scoring, studies, training, updates
 from criticlens.jobs.parallel import together
 from criticlens.models.detector import SCORE_COLUMNS, Detector
+from criticlens.models.store import load_model
 from criticlens.plans.scores import review_model_features
 from criticlens.reports.anomalies import SUSPICIOUS_PROBABILITY
 from criticlens.sources.tables import read_table, read_tables
@@ -21,6 +25,13 @@ def score_review_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.RequestScorer.load(warehouse).answer(requests).drop("submitted_date")
 
 
+def score_polish_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment and implied score of loose Polish reviews, by the stored Polish models."""
+    warehouse = Warehouse.scratch(spark)
+    experiments.train_polish_models(warehouse, read_table(spark, data_dir, "polish_reviews"))
+    return scoring.answer_polish_requests(warehouse, read_table(spark, data_dir, "score_requests"))
+
+
 def bilingual_request_verdicts(
     spark: SparkSession, data_dir: str, threshold: float = SUSPICIOUS_PROBABILITY
 ) -> DataFrame:
@@ -42,21 +53,45 @@ def score_unseen_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     reviews, titles = read_tables(spark, data_dir, "raw_reviews", "raw_titles")
     deliveries = read_table(spark, data_dir, "review_deliveries")
-    _, delivered = together(
-        spark,
-        lambda: training.train_models(warehouse, reviews, titles, with_sentiment=False),
-        lambda: ingest.ingest_deliveries(warehouse, deliveries),
+    training.train_models(warehouse, reviews, titles, with_sentiment=False)
+    scoring.require_repeatable_scores(warehouse)
+    new = _new_rows(warehouse, updates.merge_deliveries(warehouse, deliveries, titles))
+    return scoring.score_mart_rows(warehouse, new).select(
+        "review_id",
+        "score_10",
+        "reviewer_reviews_last_7d",
+        "z_score_critic",
+        "predicted_score",
+        *SCORE_COLUMNS,
     )
-    _, changes = together(
-        spark,
-        lambda: scoring.require_repeatable_scores(warehouse),
-        lambda: updates.merge_reviews(warehouse, delivered),
+
+
+def score_unseen_with_vectors(
+    spark: SparkSession, data_dir: str, unseen_from: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Later reviews scored by a stored detector of sentence vectors, also those without one."""
+    warehouse = Warehouse.scratch(spark)
+    reviews, titles, corpus, vectors = read_tables(
+        spark, data_dir, "raw_reviews", "raw_titles", "raw_corpus", "text_vectors"
     )
-    return scoring.score_new_reviews(warehouse, changes.where(F.col("is_new")), titles).select(
+    is_unseen = F.col("loaded_at") >= date_literal(unseen_from)
+    seen = reviews.where(~is_unseen)
+    training.train_models(warehouse, seen, titles, corpus, text_vectors=vectors)
+    scoring.require_repeatable_scores(warehouse, vectors)
+    changes = updates.merge_reviews(warehouse, reviews.where(is_unseen), titles, vectors)
+    scored = scoring.score_mart_rows(warehouse, _new_rows(warehouse, changes), vectors)
+    classified = load_model(warehouse, training.SENTIMENT).classify(scored)
+    return classified.select(
         "review_id",
+        "text_md5",
+        "has_vector",
         "score_10",
-        "reviewer_reviews_last_7d",
         "z_score_critic",
+        "predicted_sentiment",
         "predicted_score",
         *SCORE_COLUMNS,
     )
+
+
+def _new_rows(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    return warehouse.table("review_feature_mart").find(changes.where("is_new"))

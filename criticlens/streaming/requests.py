@@ -10,13 +10,16 @@ from criticlens.streaming.feed import Feed
 _ANSWERS = "request_answers"
 
 
-def answer_requests(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
+def answer_requests(
+    warehouse: Warehouse, feed: Feed, text_vectors: DataFrame | None = None
+) -> StreamingQuery:
     """Answer each arriving request once, with the models that are stored when the stream starts.
 
     Retries are dropped by the stream's state, and the file sink's own log hides a batch that was
     written but not committed.
     """
-    answers = RequestScorer.load(warehouse).answer(feed.read(warehouse.spark, "score_requests"))
+    scorer = RequestScorer.load(warehouse, text_vectors)
+    answers = scorer.answer(feed.read(warehouse.spark, "score_requests"))
     writer = answers.writeStream.format("parquet").option("path", f"{warehouse.root}/{_ANSWERS}")
     return feed.start(writer, warehouse, _ANSWERS)
 

@@ -9,11 +9,12 @@ import pytest
 
 from criticlens.errors import MissingInputError
 from criticlens.jobs import ingest
+from criticlens.plans.updates import quarantined_delivery_records
 from criticlens.reports.intake import column_profile
 from criticlens.session import session_settings
-from criticlens.sources.csv_files import WHOLE_FILE_BYTES, read_csv, write_csv
+from criticlens.sources.csv_files import read_csv, write_csv
 from criticlens.sources.tables import constant_table, read_table
-from tests.support import frame, review, stopping_at
+from tests.support import frame, review, stopping_at, write_table
 
 FIELDS = list(review())[:8]
 CHARACTERS = ('"', ",", "\n", "\r", "\\", " ", "#", "é", "\t")
@@ -35,12 +36,11 @@ def rows_of(table) -> Counter:
     return Counter(map(tuple, table.collect()))
 
 
-@pytest.fixture(params=["whole", "split"])
-def read_pairs(request, spark):
-    """Reads a file of two text columns in one task, or in splits that cut through its records."""
-    limit = {"whole": WHOLE_FILE_BYTES, "split": 0}[request.param]
+@pytest.fixture
+def read_pairs(spark):
+    """Reads a file of two text columns, which may be many times the size of a split."""
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4999"}):
-        yield lambda path: rows_of(read_csv(spark, str(path), "a string, b string", limit))
+        yield lambda path: rows_of(read_csv(spark, str(path), "a string, b string"))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -84,6 +84,15 @@ def test_a_malformed_dump_fails_rather_than_losing_data(read_pairs, tmp_path, co
         read_pairs(tmp_path / "dump.csv")
 
 
+@pytest.mark.parametrize("repeats", [1, 3000])
+def test_a_dump_is_read_alike_at_any_size(spark, read_pairs, tmp_path, repeats):
+    (tmp_path / "inches.csv").write_text("A,B\n" + 'a 12" disc,x\n' * repeats)
+    assert read_pairs(tmp_path / "inches.csv") == {('a 12" disc', "x"): repeats}
+    (tmp_path / "flags.csv").write_text("a,b\n" + "x,yes\n" * repeats)
+    with pytest.raises(Exception, match="flags.csv"):
+        read_csv(spark, str(tmp_path / "flags.csv"), "a string, b boolean").collect()
+
+
 def good_records(deliveries) -> Counter:
     good = Counter()
     for delivery in deliveries.collect():
@@ -126,3 +135,13 @@ def test_no_delivery_is_loaded_twice_even_after_a_stop(spark, warehouse):
     for _ in range(2):
         assert rows_of(ingest.ingest_deliveries(warehouse, both)) == good_records(both)
     assert warehouse.read("quarantined_records").count() == 2
+
+
+def test_quarantined_records_keep_their_place_and_text(spark, tmp_path):
+    good, flawed = ["m", "Ada", "true", *"abcd", "two\nlines"], ["m", "Ada", "yes", *"abcde"]
+    text = as_csv(FIELDS, [good, ["short", 'a "b"\nc'], [], good, flawed], "\r\n")
+    write_table(tmp_path, "review_deliveries", [{"file_name": "f", "csv_text": text}])
+    assert sorted(quarantined_delivery_records(spark, str(tmp_path)).collect()) == [
+        ("f", 2, "field_count", 'short,"a ""b""\nc"'),
+        ("f", 4, "bad_flag", "m,Ada,yes,a,b,c,d,e"),
+    ]

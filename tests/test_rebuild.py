@@ -83,6 +83,9 @@ def test_the_incremental_commands_change_the_warehouse(warehouse, dumps, small_d
     run("refresh", "--input", str(tmp_path / "arrivals"))
     assert warehouse.read("review_feature_mart").count() == built + 1
     run("merge", "--input", f"{small_dir}/review_deliveries.parquet")
-    assert warehouse.read("stage_reviews").count() > built + 1
+    merged = warehouse.read("review_feature_mart")
+    assert warehouse.read("stage_reviews").count() == merged.count() > built + 1
+    run("build")
+    assert_same_rows(warehouse.read("review_feature_mart"), merged)
     run("stream", "reviews", "--input", str(tmp_path / "arrivals"))
     assert [row.copies for row in warehouse.read("live_reviews").collect()] == [2]

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from criticlens.jobs import scoring, training
 from criticlens.models.detector import BEHAVIOURAL_FEATURES
+from criticlens.models.scaling import BIAS_WEIGHTS
 from criticlens.models.store import load_model
 from criticlens.plans import anomalies as anomaly_queries
-from criticlens.reports import anomalies, evaluation, words
+from criticlens.plans import scores as score_queries
+from criticlens.plans import texts as text_queries
+from criticlens.reports import anomalies, evaluation, profiles, words
 from criticlens.sources.files import materialise
 from criticlens.sources.metrics import read_metrics
+from criticlens.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import expected
 
@@ -135,3 +139,65 @@ def test_unusualness_by_release_timing_and_by_input(trained, scored):
     found = anomalies.strongest_inputs(inputs).orderBy("rank").toPandas()
     assert found.feature.tolist() == strengths.index.tolist()
     np.testing.assert_allclose(found.abs_correlation, strengths)
+
+
+def assert_describes(summary, columns: pd.DataFrame) -> None:
+    lines = summary.collect()
+    assert sorted(line.feature for line in lines) == sorted(columns)
+    for feature, *found in lines:
+        values = columns[feature].dropna()
+        quantiles = values.quantile([0, *profiles.QUANTILES.values(), 1])
+        wanted = [len(values), values.mean(), values.std(), *quantiles]
+        assert found == pytest.approx(wanted, abs=1e-7)
+
+
+def test_text_lengths_cover_every_staged_review(spark, data_dir):
+    staged, cleaned, tokens = (
+        expected(name, data_dir).to_pandas().set_index("review_id")
+        for name in ("stage_reviews", "clean_review_text", "review_tokens")
+    )
+    lengths = {
+        "raw_length": staged.review_text.str.len(),
+        "cleaned_length": cleaned.text_cleaned.str.len(),
+        "token_count": tokens.token_count,
+    }
+    assert len(tokens) < len(staged)
+    summary = text_queries.text_length_summary(spark, data_dir)
+    assert_describes(summary, pd.DataFrame(lengths).fillna(0))
+
+
+def test_the_bias_reports_equal_pandas(spark, small_dir):
+    rows = score_queries.review_bias_scores(spark, small_dir).toPandas()
+    parts = rows[[*BIAS_WEIGHTS, "bias_score"]]
+    assert_describes(score_queries.bias_summary(spark, small_dir), parts)
+    pairs = score_queries.bias_correlations(spark, small_dir).toPandas()
+    pairs = pairs.set_index(["feature_a", "feature_b"], verify_integrity=True)
+    assert pairs.correlation.to_dict() == pytest.approx(parts.corr().stack().to_dict())
+    known = parts.notna().astype(int)
+    assert pairs.pair_count.to_dict() == (known.T @ known).stack().to_dict()
+
+
+def test_histograms_of_model_outputs_equal_numpy(spark, data_dir, scored):
+    rows, bins = scored.toPandas(), anomaly_queries.model_output_histograms(spark, data_dir)
+    by_feature = bins.toPandas().sort_values("bin_index").groupby("feature")
+    assert set(by_feature.groups) == {"score_residual", "bias_score", "fraud_probability"}
+    for feature, found in by_feature:
+        counts, edges = np.histogram(rows[feature], 50)
+        assert found.reviews.tolist() == counts.tolist()
+        np.testing.assert_allclose([*found.lower_edge, found.upper_edge.max()], edges, atol=1e-7)
+
+
+def test_the_vector_detector_flags_a_twentieth_and_records_all_metrics(
+    spark, small_dir, warehouse, monkeypatch
+):
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
+    rows = anomaly_queries.vector_anomaly_detector(spark, small_dir).toPandas()
+    cached = pd.read_parquet(f"{small_dir}/text_vectors.parquet").dropna().text_md5
+    assert rows.review_id.is_unique and rows.text_md5.isin(cached).all()
+    assert rows.is_fake_review.mean() == pytest.approx(0.05, abs=0.005)
+    ordinariness = (rows.anomaly_score - rows.anomaly_score.min()) / np.ptp(rows.anomaly_score)
+    np.testing.assert_allclose(rows.fraud_probability, 100 * (1 - ordinariness), atol=1e-9)
+    entry = read_metrics(warehouse).where("model_name = 'anomaly'").toPandas().set_index("metric")
+    assert entry.text_value["embedder"] == "vectors"
+    assert entry.number_value["n_reviews"] == len(rows)
+    assert entry.number_value["sentiment_vs_label_agreement"] > 0.7

@@ -2,18 +2,19 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from criticlens.errors import DataTestError, MissingInputError
+from criticlens.functions.nested import leaves
 from criticlens.jobs import build
 from criticlens.operators import quality
 from criticlens.sources import metrics
-from criticlens.sources import warehouse as warehouse_module
 from criticlens.sources.tables import constant_table, read_tables
 from criticlens.sources.warehouse import Table
-from tests.support import assert_same_rows, expected, frame, stopping_at
+from tests.support import assert_same_rows, expected, final_plan, frame, stopping_at
 
 
 @pytest.fixture
@@ -48,13 +49,50 @@ def test_a_half_written_version_does_not_count(table, pairs):
     assert dict(table.read().collect()) == {"a": 2, "b": 4}
 
 
-def test_compaction_keeps_the_rows_and_the_tag(table, pairs, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "UPSERTS_PER_COMPACTION", 2)
+def test_compaction_keeps_the_rows_and_the_tag(table, pairs):
     for number, key in enumerate("abc"):
         table.upsert(pairs(**{key: number, "last": number}), tag=f"batch{number}")
+    assert table.superseded() == []
+    with stopping_at(table):
+        table.compact()
+    assert table.superseded() == []
+    table.compact()
     table.upsert(pairs(last=99), tag="batch2")
     assert dict(table.read().collect()) == {"a": 0, "b": 1, "c": 2, "last": 2}
-    assert len(table.superseded()) == 3
+    assert len(table.superseded()) >= 3
+
+
+def test_small_changes_are_folded_without_rewriting_the_table(spark, table, pairs):
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    for changed in ({"1": -1}, {"2": 0}, {"1": -2}):
+        table.upsert(pairs(**changed), delete=F.col("value") == 0)
+    table.compact()
+    assert len(table.superseded()) == 3 and not any("-full-" in old for old in table.superseded())
+    table.upsert(pairs(new=7))
+    wanted = pairs(**dict.fromkeys(["1", "2", "3", "new"]))
+    assert dict(table.find(wanted).collect()) == {"1": -2, "3": 3, "new": 7}
+    assert table.read().count() == 20_000
+
+
+def test_a_run_retires_only_its_own_versions_after_their_grace(table, pairs):
+    Table(table.spark, table.path).replace(pairs(a=0))
+    for value in (1, 2):
+        table.replace(pairs(a=value))
+    table.retire()
+    assert len(table.superseded()) == 2
+    table.retire(grace_seconds=0)
+    assert [Path(old).name[:9] for old in table.superseded()] == ["000000001"]
+    assert dict(table.read().collect()) == {"a": 2}
+
+
+def test_a_spread_table_keeps_its_partitions_and_may_be_empty(spark, tmp_path, pairs):
+    def opened(partitions: int) -> Table:
+        return Table(spark, str(tmp_path / "spread"), ["key"], "ascii(key)", partitions)
+
+    assert opened(4).replace(pairs()).columns == ["key", "value"]
+    opened(3).upsert(pairs(a=1, b=2, c=3))
+    assert dict(opened(5).find(pairs(b=0, z=0)).collect()) == {"b": 2}
+    assert opened(5).find(pairs()).isEmpty()
 
 
 def run(run_id: int, model: str, day: int, document: str | None) -> dict:
@@ -64,13 +102,13 @@ def run(run_id: int, model: str, day: int, document: str | None) -> dict:
 
 def test_the_last_valid_run_replaces_its_models_entry(spark, warehouse):
     nested = dict(a={"b": {"c": {"d": 1}}, "none": None}, kind="1.5", on=True, xs=[1], e={})
-    broken = [None, '{"a":', "[1]", '{"a":NaN}', "{} x"]
+    broken = [None, '{"a":', "[1]", '{"a":NaN}', "{} x", "{}] x"]
     runs = [
         run(1, "m", 5, '{"gone": 1}'),
         run(2, "m", 5, json.dumps(nested)),
         run(3, "m", 4, '{"earlier": 1}'),
         *(run(4 + number, "m", 9, document) for number, document in enumerate(broken)),
-        run(10, "M", 1, '{"x": 1, "x": 1}'),
+        run(20, "M", 1, '{"x": 1, "x": 1}'),
         run(11, "emptied", 1, '{"x": 1}'),
         run(12, "emptied", 2, "{}"),
         run(13, "crashed", 1, None),
@@ -78,7 +116,7 @@ def test_the_last_valid_run_replaces_its_models_entry(spark, warehouse):
     for batch in (runs[:1], runs, runs[2:3] + runs[-3:-2]):
         metrics.apply_runs(warehouse, frame(spark, "training_runs", batch))
     assert sorted(map(tuple, metrics.read_metrics(warehouse).collect())) == [
-        ("M", "x", 10, 1.0, None),
+        ("M", "x", 20, 1.0, None),
         ("m", "a.b.c.d", 2, 1.0, None),
         ("m", "a.none", 2, None, None),
         ("m", "kind", 2, None, "1.5"),
@@ -87,6 +125,18 @@ def test_the_last_valid_run_replaces_its_models_entry(spark, warehouse):
     ]
 
 
+def test_leaves_are_read_without_python(spark):
+    text = '{"a.b": 1, "a": {"b": 1, "c": "{"}, "third": 0.3333333333333333, "big": -1e300}'
+    found = constant_table(spark, [(text,)], "text string").select(F.inline(leaves(F.col("text"))))
+    assert sorted(found.collect()) == [
+        ("a.b", 1.0, None),
+        ("a.c", None, "{"),
+        ("big", -1e300, None),
+        ("third", 1 / 3, None),
+    ]
+    assert "Python" not in final_plan(found)
+
+
 def test_recording_metrics_keeps_the_other_models(warehouse):
     with pytest.raises(MissingInputError):
         metrics.read_metrics(warehouse)
@@ -122,6 +172,8 @@ def test_a_build_reports_a_bad_corpus_without_blocking_the_marts(spark, warehous
         wanted = expected(model, awkward_dir)
         assert rows_tested == len(wanted)
         assert_same_rows(spark.table(model), wanted)
+    build.build_warehouse(warehouse, *raw[:2], None)
+    assert warehouse.read(f"violations/{'.'.join(failed[:3])}").isEmpty()
 
 
 def test_repeated_titles_block_training(spark, warehouse, awkward_dir):
