@@ -63,20 +63,32 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this run has made."""
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)
-    file_system.cancelDeleteOnExit(location)
+class NewFolder:
+    """Makes a folder that must not exist yet. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str, temporary: bool = False):
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise JobError(f"{path} exists already.")
+        self._file_system.mkdirs(self._location)
+        if temporary:
+            self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder below `spark.checkpoint.dir`. It is removed when the application ends."""
-    folder = f"{_shared_folder(spark)}/criticlens-{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    return _scratch(spark, purpose).path
+
+
+def _scratch(spark: SparkSession, purpose: str) -> NewFolder:
+    path = f"{_shared_folder(spark)}/criticlens-{purpose}-{uuid.uuid4().hex}"
+    return NewFolder(spark, path, temporary=True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -113,11 +125,11 @@ def materialised(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
     Give a stream's batch the session to read it back in: its own has adaptive execution off.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    folder = _scratch(spark, "step")
     try:
-        yield _copy(spark, rows, folder)
+        yield _copy(spark, rows, folder.path)
     finally:
-        remove(spark, folder)
+        folder.remove()
 
 
 def _copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:

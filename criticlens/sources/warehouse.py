@@ -62,8 +62,8 @@ class Table:
     ):
         self.spark, self.path, self.key = spark, path, list(key)
         self.spread_by, self.partitions = spread_by, partitions
-        # The versions that this object wrote, and when each was first seen to be replaced.
-        self._own: dict[_Version, float | None] = {}
+        self._written: dict[str, files.NewFolder] = {}
+        self._replaced_at: dict[str, float] = {}
         self._writing = threading.RLock()
 
     def exists(self) -> bool:
@@ -139,14 +139,11 @@ class Table:
 
     def retire(self, grace_seconds: float = GRACE_SECONDS) -> None:
         """Remove the replaced versions that this object wrote, once their grace has passed."""
-        own, now = list(self._own.items()), time.monotonic()
-        superseded = set(self.superseded())
-        for version, since in own:
-            if self._folder(version) in superseded:
-                self._own[version] = since = since or now
-                if now - since >= grace_seconds:
-                    files.remove(self.spark, self._folder(version))
-                    del self._own[version]
+        now = time.monotonic()
+        for path in filter(self._written.__contains__, self.superseded()):
+            if now - self._replaced_at.setdefault(path, now) >= grace_seconds:
+                self._written.pop(path).remove()
+                del self._replaced_at[path]
 
     def superseded(self) -> list[str]:
         """The folders of replaced versions. A retention policy may delete those of past runs."""
@@ -185,6 +182,7 @@ class Table:
 
     def _write(self, rows: DataFrame, version: _Version) -> None:
         folder = self._folder(version)
+        self._written[folder] = files.NewFolder(self.spark, folder)
         # A partitioned write of no rows leaves no Parquet file to take the schema from.
         files.write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
         if self.spread_by:
@@ -192,7 +190,6 @@ class Table:
             spread.write.partitionBy("_part").parquet(folder, mode="append")
         else:
             rows.write.parquet(folder, mode="append")
-        self._own[version] = None
 
     def _partition(self, version: _Version) -> Column:
         return F.expr(f"int(pmod({self.spread_by}, {version.partitions}))")
