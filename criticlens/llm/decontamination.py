@@ -147,9 +147,10 @@ class Decontaminator:
 
     def _hits(self, documents: DataFrame, bloom: np.ndarray) -> DataFrame:
         """The n-grams of the documents that pass the filter, with their positions."""
+        n = self.seed_words
 
         def probe(texts: pa.Array) -> pa.Array:
-            grams = ngram_hashes(_words(texts), self.seed_words)
+            grams = ngram_hashes(_words(texts), n)
             kept, values = np.arange(len(grams.values)), grams.values
             for shift in _FILTER_SHIFTS:
                 bits = (values >> shift) & (64 * len(bloom) - 1)

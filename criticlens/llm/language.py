@@ -6,6 +6,7 @@ compressed with each, and the smallest result names its language.
 
 import re
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import zip_longest
 
 import pyarrow as pa
@@ -97,25 +98,27 @@ class LanguageIdentifier:
         if self.dictionaries is None:
             raise NotFittedError("Fit the language identifier before using it.")
         returns = "label string, margin double, accepted boolean"
-        return map_slices(letters(text), self._classify, returns, most_bytes=16 << 20)
-
-    def _classify(self, texts: pa.Array) -> list[tuple]:
-        labels = list(self.dictionaries)
-        # A lone language has to beat compression without a dictionary.
-        contents = [*self.dictionaries.values(), _PADDING][: max(len(labels), 2)]
-        compressors = [_compressor(content) for content in contents]
-
-        def classify(text: bytes | None) -> tuple:
-            if text is None or not labels:
-                return UNDETERMINED, 0.0, False
-            starts = range(0, len(text), _PIECE_BYTES)
-            pieces = [text[start : start + _PIECE_BYTES] + _PADDING for start in starts]
-            sizes = [sum(map(len, map(each.compress, pieces))) for each in compressors]
-            best = min(range(len(labels)), key=sizes.__getitem__)
-            margin = max(1 - sizes.pop(best) / min(sizes), 0.0)
-            return labels[best], margin, margin >= self.min_margin
-
-        return [classify(text) for text in texts.cast(pa.binary()).to_pylist()]
+        classify = partial(_classify, self.dictionaries, self.min_margin)
+        return map_slices(letters(text), classify, returns, most_bytes=16 << 20)
+
+
+def _classify(dictionaries: dict[str, bytes], min_margin: float, texts: pa.Array) -> list[tuple]:
+    labels = list(dictionaries)
+    # A lone language has to beat compression without a dictionary.
+    contents = [*dictionaries.values(), _PADDING][: max(len(labels), 2)]
+    compressors = [_compressor(content) for content in contents]
+
+    def classify(text: bytes | None) -> tuple:
+        if text is None or not labels:
+            return UNDETERMINED, 0.0, False
+        starts = range(0, len(text), _PIECE_BYTES)
+        pieces = [text[start : start + _PIECE_BYTES] + _PADDING for start in starts]
+        sizes = [sum(map(len, map(each.compress, pieces))) for each in compressors]
+        best = min(range(len(labels)), key=sizes.__getitem__)
+        margin = max(1 - sizes.pop(best) / min(sizes), 0.0)
+        return labels[best], margin, margin >= min_margin
+
+    return [classify(text) for text in texts.cast(pa.binary()).to_pylist()]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

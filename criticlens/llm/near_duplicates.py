@@ -86,8 +86,10 @@ class NearDuplicateFinder:
         )
 
     def _signed(self, documents: DataFrame, count: int) -> DataFrame:
+        words = self.shingle_words
+
         def sign(texts: pa.Array) -> list[tuple]:
-            sets = shingle_sets(texts, self.shingle_words)
+            sets = shingle_sets(texts, words)
             return [
                 (len(sets[row]), xxhash.xxh3_128_digest(sets[row]), signature.tobytes())
                 for row, signature in enumerate(signatures(sets, count))
@@ -100,8 +102,9 @@ class NearDuplicateFinder:
     def _sets(self, documents: DataFrame, ids: DataFrame) -> DataFrame:
         """The full sets of some documents. Making them again is cheaper than storing all."""
         chosen = join_by(F.col("doc_id"), documents, ids, "left_semi")
+        words = self.shingle_words
         shingles = map_slices(
-            F.col("text"), lambda x: shingle_sets(x, self.shingle_words).to_arrow(), "array<long>"
+            F.col("text"), lambda texts: shingle_sets(texts, words).to_arrow(), "array<long>"
         )
         return (
             chosen.select(F.col("doc_id").cast("bigint"), "text")
