@@ -23,7 +23,7 @@ _PIECE_BYTES = 2048
 # Without something to gain, zstandard stores a short piece as it is, whatever the dictionary.
 _PADDING = bytes(32)
 _EXCERPT_CHARS = 2048
-_SOME_WORDS = re.compile(r"(?: [^ ]+){1,40}")
+_SOME_WORDS = re.compile(r"(?: [^ ]+){1,3}")
 
 
 def letters(text: Column) -> Column:
@@ -73,7 +73,10 @@ class LanguageIdentifier:
         return lowest.groupBy("lang").agg(sample)
 
     def _dictionary(self, excerpts: list[str]) -> bytes:
-        """The excerpts take turns to add some words, so that no single document dominates."""
+        """The excerpts take turns to add a few words.
+
+        So no document dominates, and no boilerplate gets in whole to claim all texts that have it.
+        """
         pieces = (_SOME_WORDS.findall(excerpt) for excerpt in excerpts)
         content = "".join("".join(turn) for turn in zip_longest(*pieces, fillvalue=""))
         return content.encode()[: self.dictionary_bytes] + _PADDING
