@@ -15,6 +15,7 @@ def spark():
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
