@@ -9,7 +9,7 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from criticlens.llm.batches import map_slices
@@ -62,18 +62,30 @@ class ChatFormatter:
             raise ValueError("Chat formatting needs a vocabulary that decodes texts exactly.")
 
     def format(self, turns: DataFrame) -> DataFrame:
-        """One row of conv_id, part, ids and loss_mask per `turns_per_part` turn numbers.
+        """Rows of conv_id, part, ids and loss_mask, each of `turns_per_part` turns at most.
 
-        A conversation is its parts in order, so even an endless one is spread over tasks.
-        Turns go by number, with nulls in a last part, and ties go by role and text. Every row is
-        a turn, repeated ones too. A null role or text is empty, and null ids are one conversation.
-        Texts are never cut, other columns are ignored, and an empty table gives no rows.
+        A conversation is its parts in order. A part is a stretch of turn numbers, cut further if
+        numbers repeat, so even an endless conversation is spread over tasks.
+
+        Turns go by number, with nulls last, and ties go by role and text. Every row is a turn,
+        repeated ones too. A null role or text is empty, and null ids are one conversation. Texts
+        are never cut, other columns are ignored, and an empty table gives no rows.
         """
-        number, size = F.col("turn"), self.turns_per_part
-        part = F.coalesce(F.floor(number / size), F.lit(2**63 - 1)).alias("part")
-        turn = F.struct(number, or_empty("role").alias("role"), or_empty("text").alias("text"))
-        in_order = F.sort_array(F.collect_list(turn))
-        parts = turns.groupBy("conv_id", part).agg(in_order.alias("turns"))
+        size = self.turns_per_part
+        turn = F.struct(
+            F.coalesce("turn", F.lit(2**63 - 1)).alias("number"),
+            or_empty("role").alias("role"),
+            or_empty("text").alias("text"),
+        )
+        stretch = F.floor(turn["number"] / size).alias("stretch")
+        place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn")) - 1
+        parts = (
+            turns.select("conv_id", stretch, turn.alias("turn"))
+            .withColumn("piece", F.floor(place / size))
+            .groupBy("conv_id", "stretch", "piece")
+            .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+            .withColumn("part", F.struct("stretch", "piece"))
+        )
 
         def escaped(turn: Column) -> Column:
             return F.struct(

@@ -42,8 +42,11 @@ def test_the_mask_covers_the_assistant(spark, formatter, train_on_end, trained):
 
 
 def test_a_long_conversation_is_cut_into_parts(spark, formatter):
-    turns = table(spark, "conversations", [(1, n, "user", "x") for n in range(1000)])
-    assert sorted(row.part for row in formatter.format(turns).collect()) == [0, 1, 2, 3]
+    numbers = [*range(600), *[0] * 300]
+    turns = table(spark, "conversations", [(1, number, "user", "x") for number in numbers])
+    found = formatter.read_back(formatter.format(turns)).collect()
+    parts = {row.part: len(row.turns) for row in found}
+    assert parts == {(0, 0): 256, (0, 1): 256, (0, 2): 44, (1, 0): 256, (2, 0): 88}
 
 
 def test_digests_equal_their_sql(spark, small_dir):
