@@ -1,3 +1,5 @@
+from types import FunctionType
+
 import pytest
 from pyspark.cloudpickle import cloudpickle
 
@@ -9,8 +11,8 @@ def tasks_carry_their_code(monkeypatch):
 
     def checked(pickler, value):
         reduced = reduce(pickler, value)
-        if reduced is NotImplemented and hasattr(value, "__qualname__"):
-            assert not str(getattr(value, "__module__", "")).startswith("criticlens"), value
+        if reduced is NotImplemented and isinstance(value, type | FunctionType):
+            assert not str(value.__module__).startswith("criticlens"), value
         return reduced
 
     monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", checked)
