@@ -11,26 +11,29 @@ from criticlens.operators.joins import look_up, matching
 from criticlens.sources.files import materialise
 
 # Each unit takes the white space after it along. A paragraph ends at a blank line. Sentences are
-# lines cut further at full stops, for passages that were pasted into the middle of a line.
+# lines cut further at their stops, for passages that were pasted into the middle of a line. A
+# stop within a few words of the last one cuts nothing, and no cut falls inside an ASCII word.
 UNITS = {
     "paragraph": r"(?s)\S.*?(?:\n[^\S\n]*+\n\s*+|\z)",
     "line": r"[^\n]++\n*+",
-    "sentence": r"[^\n]+?(?:(?<=[.!?]) \s*+|(?<=[。！？])\s*+|\n++|\z)",
+    "sentence": r"(?=[^\n])(?:[^.!?\n]{0,23}+[.!?]++)*+[^.!?\n]*[!-~]*\s*",
 }
+# Replacing these is several times faster than naming them in the pattern, and moves no offset.
+_WIDE_STOPS = "。！？"
 
 
 def normalised(unit: Column) -> Column:
-    """The words of a unit in lower case, one space apart, without punctuation."""
-    return F.lower(F.trim(F.regexp_replace(unit, r"[^\p{L}\p{M}\p{N}]+", " ")))
+    """The words of a unit in lower case, without spacing or punctuation."""
+    return F.regexp_extract_all(F.lower(unit), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 @dataclass(frozen=True)
 class RepeatRemover:
     """Keeps the earliest occurrence of every unit and removes the others.
 
-    Occurrences are ranked by the columns `rank_by` (nulls last), then by doc_id and offset. Adjacent
-    repeats form one span, which stays if it has fewer than `min_words`: short phrases recur by
-    chance.
+    Occurrences are ranked by the columns `rank_by` (nulls last), then by doc_id and offset.
+    Adjacent repeats form one span, which stays if it has fewer than `min_words`: short phrases
+    recur by chance.
     """
 
     unit: str = "line"
@@ -40,10 +43,10 @@ class RepeatRemover:
     def remove(self, documents: DataFrame) -> DataFrame:
         """Cut the repeats out of `text`, and add their (start, end) in the original as `removed`.
 
-        Every row stays, even if nothing is left of its text. Null texts stay null, and units without
-        a letter or digit are never repeats. A repeat within one text counts like any other. Rows
-        with the same id and text are one document and get the same result. An input column named
-        `removed` is replaced, and an empty table stays empty.
+        Every row stays, even if nothing is left of its text. Null texts stay null, and units
+        without a letter or digit are never repeats. A repeat within one text counts like any other.
+        Rows with the same id and text are one document and get the same result. An input column
+        named `removed` is replaced, and an empty table stays empty.
         """
         rows = documents.select(F.struct("*").alias("row"), identity())
         spans = F.coalesce("spans", F.array())
@@ -54,21 +57,24 @@ class RepeatRemover:
     def _units(self, documents: DataFrame) -> DataFrame:
         """Each unit's place and a 96-bit digest. Its text is never shuffled."""
         nulls_last = (key for name in self.rank_by for key in (F.col(name).isNull(), name))
-        units = documents.select(
-            identity(),
-            F.struct(*nulls_last, F.col("doc_id").isNull()).alias("rank"),
-            F.inline_outer(located_matches(F.col("text"), UNITS[self.unit])),
+        rank = F.struct(*nulls_last, F.col("doc_id").isNull()).alias("rank")
+        text = F.col("text")
+        for stop in _WIDE_STOPS:
+            text = F.replace(text, F.lit(stop), F.lit("."))
+        # In one step, Spark would hash the whole text again for each of its units.
+        units = documents.select(identity(), rank, "text").select(
+            "document", "rank", F.inline_outer(located_matches(text, UNITS[self.unit]))
         )
         words = F.col("words")
         return (
             units.withColumn("words", F.explode(F.array(normalised(F.col("value")))))
-            .where(words != "")
+            .where(F.size(words) > 0)
             .select(
                 F.xxhash64(words).alias("digest"),
                 F.hash(words).alias("check"),
                 F.struct("rank", "document", "start").alias("place"),
                 "end",
-                (F.length(words) - F.length(F.replace(words, F.lit(" "))) + 1).alias("n_words"),
+                F.size(words).alias("n_words"),
             )
         )
 

@@ -38,6 +38,13 @@ def test_a_passage_pasted_into_a_line_goes_and_a_short_phrase_stays(spark):
     assert found == {n: t.replace(whole_sentences, "") if n else t for n, t in enumerate(texts)}
 
 
+def test_wide_stops_end_sentences_and_a_decimal_point_cuts_no_number(spark):
+    wide, price = "静かで長い映画" * 5 + "。", "The ticket for this film cost 12.50 "
+    texts = [f"{wide}一", f"{wide}二", f"{price}then", f"{price}now"]
+    found = texts_of(RepeatRemover("sentence").remove(documents(spark, texts)))
+    assert found == {0: texts[0], 1: "二", 2: texts[2], 3: "now"}
+
+
 def test_odd_rows_all_stay(spark):
     extra = [(20, "twice\ntwice\n"), (20, "twice\ntwice\n"), (20, "own"), (None, "own\n--\n--")]
     rows = with_clashes(documents(spark, ODD_TEXTS + extra))
