@@ -88,7 +88,8 @@ class Decontaminator:
         items = materialise(
             texts.select(F.xxhash64("*").alias("item"), "item_id", _hashed(F.col("text")))
         )
-        passages = self._passages(documents, self._windows(documents, items))
+        # Stored, or splitting and aligning would share a stage and each take a Python worker.
+        passages = materialise(self._passages(documents, self._windows(documents, items)))
         pair = F.struct("words", "passage")
         returns = "points int, first int, end int"
         aligned = look_up(passages, items, "item", how="inner").select(
