@@ -18,7 +18,7 @@ from criticlens.llm.components import connected_components, relabelled
 from criticlens.llm.crowds import remaining_links
 from criticlens.llm.forest import Forest
 from criticlens.llm.kernels.minhash import shingle_sets, signatures
-from criticlens.llm.selection import identity, join_by
+from criticlens.llm.selection import broadcast_if_few, identity, join_by
 from criticlens.operators.joins import look_up
 from criticlens.sources.files import materialise
 
@@ -52,8 +52,10 @@ class NearDuplicateFinder:
         special = materialise(rows.where("NOT kept OR count > 1"))
         single = join_by(identity(), documents, special.select("document"), "left_anti")
         repeated = special.where("kept").select("document")
-        once = join_by(identity(), documents, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
-        return single if repeated.isEmpty() else single.union(once)
+        if repeated.isEmpty():
+            return single
+        copies = join_by(identity(), documents, repeated, "left_semi")
+        return single.union(copies.dropDuplicates(["doc_id", "text"]))
 
     def _grouped(self, documents: DataFrame) -> DataFrame:
         forest = Forest(self.min_percent / 100, self.miss_chance)
@@ -96,8 +98,8 @@ class NearDuplicateFinder:
             ]
 
         sketch = map_slices(F.col("text"), sign, "n_shingles long, digest binary, signature binary")
-        signed = documents.select(identity(), F.col("doc_id").cast("bigint"), sketch.alias("sketch"))
-        return signed.select("document", "doc_id", "sketch.*")
+        signed = documents.select(identity(), "doc_id", sketch.alias("sketch"))
+        return signed.select("document", F.col("doc_id").cast("bigint"), "sketch.*")
 
     def _sets(self, documents: DataFrame, ids: DataFrame) -> DataFrame:
         """The full sets of some documents. Making them again is cheaper than storing all."""
@@ -118,7 +120,8 @@ class NearDuplicateFinder:
         common = F.size(F.array_intersect("shingles", "others")).cast("bigint")
         both = F.col("size") + F.col("other_size")
         return (
-            candidates.join(sets, "doc_id")
+            broadcast_if_few(candidates)
+            .join(sets, "doc_id")
             .join(others, "other_id")
             .where((100 + self.min_percent) * common >= self.min_percent * both)
             .select("doc_id", "other_id")

@@ -12,12 +12,12 @@ def identity() -> Column:
     return F.struct("doc_id", F.hash("text").alias("version")).alias("document")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a stored table of fixed-width keys. A join broadcasts few of them and shuffles many."""
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_KEYS else keys
+
+
 def join_by(key: Column, documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join with a stored table whose one column holds fixed-width keys.
-
-    That table is counted and broadcast if it is small. Otherwise both sides are shuffled.
-    """
-    other = keys.toDF("key").alias("wanted")
-    if keys.count() <= MOST_BROADCAST_KEYS:
-        other = F.broadcast(other)
-    return documents.join(other, key == F.col("wanted.key"), how)
+    """A semi or anti join with a stored table whose one column holds the keys."""
+    wanted = broadcast_if_few(keys.toDF("key")).alias("wanted")
+    return documents.join(wanted, key == F.col("wanted.key"), how)
