@@ -8,7 +8,7 @@ import xxhash
 from criticlens.llm.kernels.ragged import Ragged
 
 # The golden ratio times 2**64: an odd multiplier that spreads bits well.
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(texts: pa.Array) -> Ragged:
@@ -28,7 +28,7 @@ def ngram_hashes(words: Ragged, n: int, keep_short: bool = False) -> Ragged:
     remaining = np.repeat(words.offsets[1:], lengths) - np.arange(len(hashes))
     runs = hashes.copy()
     for step in range(1, n):
-        runs *= _SPREAD
+        runs *= SPREAD
         runs ^= runs >> np.uint64(32)
         runs[:-step] += hashes[step:] * (remaining[:-step] > step)
     whole = remaining >= n

@@ -101,8 +101,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of twenty words or more that occurred before."""
-    remover = RepeatRemover(unit="sentence", min_words=20)
+    """Each document without the runs of twenty words or more that occurred before.
+
+    A repeated passage of fifty words is always found, even in the middle of a sentence.
+    """
+    remover = RepeatRemover(unit="piece", min_words=20)
     lengths = F.transform("removed", lambda span: span["end"] - span["start"])
     return remover.remove(read_table(spark, data_dir, "documents")).select(
         "doc_id",

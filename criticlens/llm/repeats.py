@@ -1,11 +1,14 @@
 """Removing repeated text across a corpus by hashing its lines or paragraphs."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from criticlens.llm.batches import map_slices
 from criticlens.llm.expressions import located_matches, replace_spans, with_text
+from criticlens.llm.kernels.pieces import PIECES_TYPE, WIDE_STOPS, hashed_pieces
 from criticlens.llm.selection import identity
 from criticlens.operators.joins import look_up, matching
 from criticlens.sources.files import materialise
@@ -18,8 +21,7 @@ UNITS = {
     "line": r"[^\n]++\n*+",
     "sentence": r"(?=[^\n])(?:[^.!?\n]{0,23}+[.!?]++)*+[^.!?\n]*[!-~]*\s*",
 }
-# Replacing these is several times faster than naming them in the pattern, and moves no offset.
-_WIDE_STOPS = "。！？"
+PIECE = "piece"
 
 
 def normalised(unit: Column) -> Column:
@@ -34,11 +36,16 @@ class RepeatRemover:
     Occurrences are ranked by the columns `rank_by` (nulls last), then by doc_id and offset.
     Adjacent repeats form one span, which stays if it has fewer than `min_words`: short phrases
     recur by chance.
+
+    The unit is a `paragraph`, a `line`, a `sentence` or a `piece`. Pieces are lines cut further by
+    their content, to `piece_words` at most. Wherever a repeated passage begins and ends, they find
+    all of it but that many words at either end.
     """
 
     unit: str = "line"
     min_words: int = 1
     rank_by: tuple[str, ...] = ()
+    piece_words: int = 15
 
     def remove(self, documents: DataFrame) -> DataFrame:
         """Cut the repeats out of `text`, and add their (start, end) in the original as `removed`.
@@ -58,24 +65,29 @@ class RepeatRemover:
         """Each unit's place and a 96-bit digest. Its text is never shuffled."""
         nulls_last = (key for name in self.rank_by for key in (F.col(name).isNull(), name))
         rank = F.struct(*nulls_last, F.col("doc_id").isNull()).alias("rank")
-        text = F.col("text")
-        for stop in _WIDE_STOPS:
-            text = F.replace(text, F.lit(stop), F.lit("."))
         # In one step, Spark would hash the whole text again for each of its units.
-        units = documents.select(identity(), rank, "text").select(
-            "document", "rank", F.inline_outer(located_matches(text, UNITS[self.unit]))
-        )
-        words = F.col("words")
+        texts = documents.select(identity(), rank, "text")
+        units = self._pieces(texts) if self.unit == PIECE else self._matches(texts)
+        place = F.struct("rank", "document", "start").alias("place")
+        return units.select("digest", "check", place, "end", "n_words")
+
+    def _pieces(self, texts: DataFrame) -> DataFrame:
+        cut = partial(hashed_pieces, most_words=self.piece_words)
+        pieces = texts.withColumn("pieces", map_slices(F.col("text"), cut, PIECES_TYPE))
+        return pieces.select("document", "rank", F.inline("pieces"))
+
+    def _matches(self, texts: DataFrame) -> DataFrame:
+        text, words = F.col("text"), F.col("words")
+        # Replacing these is several times faster than matching them, and moves no offset.
+        for stop in WIDE_STOPS:
+            text = F.replace(text, F.lit(stop), F.lit("."))
+        matches = F.inline_outer(located_matches(text, UNITS[self.unit]))
+        hashed = {"digest": F.xxhash64(words), "check": F.hash(words), "n_words": F.size(words)}
         return (
-            units.withColumn("words", F.explode(F.array(normalised(F.col("value")))))
+            texts.select("document", "rank", matches)
+            .withColumn("words", F.explode(F.array(normalised(F.col("value")))))
             .where(F.size(words) > 0)
-            .select(
-                F.xxhash64(words).alias("digest"),
-                F.hash(words).alias("check"),
-                F.struct("rank", "document", "start").alias("place"),
-                "end",
-                F.size(words).alias("n_words"),
-            )
+            .withColumns(hashed)
         )
 
     def _repeats(self, documents: DataFrame) -> DataFrame:

@@ -1,8 +1,14 @@
 """Removing repeated lines, paragraphs and passages from made-up texts."""
 
+import re
+
 import pandas as pd
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from criticlens.llm import queries
+from criticlens.llm.kernels.pieces import hashed_pieces
 from criticlens.llm.repeats import RepeatRemover
 from criticlens.llm.tables import read_table
 from tests.llm import brute_force
@@ -45,6 +51,50 @@ def test_wide_stops_end_sentences_and_a_decimal_point_cuts_no_number(spark):
     assert found == {0: texts[0], 1: "二", 2: texts[2], 3: "now"}
 
 
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("abÉ7映😴 \t\n.。-", max_size=80), max_size=4), st.integers(1, 5))
+def test_pieces_hold_every_word_once_whatever_their_batch(texts, most):
+    together = hashed_pieces(pa.array(texts, pa.string()), most).to_pylist()
+    for text, pieces in zip(texts, together, strict=True):
+        assert [pieces] == hashed_pieces(pa.array([text], pa.string()), most).to_pylist()
+        assert all(one["end"] == other["start"] for one, other in zip(pieces, pieces[1:]))
+        words = [re.findall(r"\w+", text[piece["start"] : piece["end"]]) for piece in pieces]
+        assert sum(words, []) == re.findall(r"\w+", text or "")
+        assert all(0 < len(own) == piece["n_words"] <= most for own, piece in zip(words, pieces))
+
+
+def test_a_piece_is_known_by_its_words_alone():
+    texts = pa.array(["Même  mots, ici!", "- MÊME mots ici", "mots même ici", "mêmem ots ici"])
+    digests = [pieces[0]["digest"] for pieces in hashed_pieces(texts, 15).to_pylist()]
+    assert digests[0] == digests[1] and len(set(digests)) == 3
+
+
+def test_pieces_find_fifty_words_wherever_they_are_cut_out_and_pasted(spark):
+    sources = [prose(0, 150), prose(1, 150).replace(".", ""), prose(2, 150).replace(". ", ".\n")]
+    words = [re.findall(r"\S+\s*", f"{source} ") for source in sources]
+    passages = [own[at : at + 50] for own in words for at in range(0, 100, 3)]
+    hosts = [(f"{prose(10 + n, n + 1)[:-1]} a{n} ", f"b{n} {prose(-n, 3)}") for n in range(102)]
+    pasted = [head + "".join(own) + tail for (head, tail), own in zip(hosts, passages, strict=True)]
+    rows = documents(spark, sources + pasted)
+    found = texts_of(RepeatRemover("piece", min_words=20).remove(rows))
+    assert [found[n] for n in range(3)] == sources
+    for n, ((head, tail), own) in enumerate(zip(hosts, passages), start=3):
+        left = {"".join(own[:first] + own[end:]) for first in range(16) for end in range(35, 51)}
+        assert found[n] in {head + rest + tail for rest in left}
+
+
+def test_pieces_of_odd_rows(spark):
+    *plain, looping = ODD_TEXTS
+    extra = [(20, "twice\ntwice\n"), (20, "twice\ntwice\n"), (20, "own"), (None, "own\nnew")]
+    rows = with_clashes(documents(spark, [*plain, *extra, (21, looping)]))
+    found = RepeatRemover("piece").remove(rows)
+    texts = [row.text for row in found.collect() if row.doc_id != 21]
+    assert sorted(texts, key=repr) == sorted([*plain, "twice\n", "twice\n", "own", "new"], key=repr)
+    assert 2 <= len(texts_of(found)[21].split()) <= 4
+    assert found.columns == [*rows.columns, "removed"]
+    assert RepeatRemover("piece").remove(documents(spark, [])).isEmpty()
+
+
 def test_odd_rows_all_stay(spark):
     extra = [(20, "twice\ntwice\n"), (20, "twice\ntwice\n"), (20, "own"), (None, "own\n--\n--")]
     rows = with_clashes(documents(spark, ODD_TEXTS + extra))
