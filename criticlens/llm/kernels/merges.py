@@ -11,11 +11,15 @@ _NEVER = np.iinfo(np.int32).max
 
 @dataclass(frozen=True)
 class MergeTable:
-    """Sorted pair `keys` with their `ranks`, and the symbol that each rank makes."""
+    """Sorted pair `keys` with their `ranks`, and the symbol that each rank makes.
+
+    No symbol is made of more than `longest` of those that merging starts with.
+    """
 
     keys: np.ndarray
     ranks: np.ndarray
     made: np.ndarray
+    longest: int
 
     @classmethod
     def of(cls, merges: list[tuple[int, int, int]]) -> "MergeTable":
@@ -27,14 +31,18 @@ class MergeTable:
         # Only then is merging all of a word's best pairs at once the same as one after another.
         if (np.maximum(made_at[left], made_at[right]) >= ranks).any():
             raise ValueError("Every merge must come after the merges that make its parts.")
+        sizes = [1] * len(made_at)
+        for first, second, both in merges:
+            sizes[both] = sizes[first] + sizes[second]
         keys = np.append(_pair_keys(left, right), np.iinfo(np.int64).max)
         order = np.argsort(keys)
-        return cls(keys[order], np.append(ranks, np.int32(_NEVER))[order], made)
+        return cls(keys[order], np.append(ranks, np.int32(_NEVER))[order], made, max(sizes))
 
     def merge(self, words: Ragged) -> Ragged:
         """Merge the symbols of non-empty words to the end.
 
         In a round every word merges its lowest-ranked pair, and words without one leave the array.
+        A long word does so in each of its stretches, so it takes few rounds however long it is.
         Only the pairs beside a merge are looked up again.
         """
         symbols, owners = words.values, words.rows.astype(np.int32)
@@ -43,12 +51,12 @@ class MergeTable:
         while len(symbols):
             starts = np.flatnonzero(np.diff(owners, prepend=-1))
             lengths = np.diff(starts, append=len(owners))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
-            stays = lowest != _NEVER
+            stays = np.repeat(np.minimum.reduceat(ranks, starts) != _NEVER, lengths)
             done_symbols.append(symbols[~stays])
             done_owners.append(owners[~stays])
 
-            lefts = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            lowest = _lowest_nearby(ranks, starts, lengths, self.longest + 1)
+            lefts = _without_overlaps(np.flatnonzero((ranks == lowest) & (ranks != _NEVER)), ranks)
             made = self.made[ranks[lefts]]
             stays[lefts + 1] = False
             staying = np.flatnonzero(stays)
@@ -75,7 +83,28 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
-def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
-    """Of pairs at consecutive places, as in "aaa", the first, third and so on."""
+def _lowest_nearby(
+    ranks: np.ndarray, starts: np.ndarray, lengths: np.ndarray, reach: int
+) -> np.ndarray:
+    """For each place, the lowest rank in its word's block of `reach` places and the two beside it.
+
+    A merge further off could only get to that place by growing one symbol all the way there. If no
+    symbol is that long, a pair with this rank will be merged whatever happens elsewhere.
+    """
+    counts = -(-lengths // reach)
+    blocks = Ragged.of_lengths(np.repeat(starts, counts), counts)
+    numbers = blocks.positions
+    firsts = blocks.values + numbers * reach
+    own = np.minimum.reduceat(ranks, firsts)
+    before = np.where(numbers > 0, np.roll(own, 1), _NEVER)
+    after = np.roll(np.where(numbers > 0, own, _NEVER), -1)
+    return np.repeat(np.minimum.reduce([before, own, after]), np.diff(firsts, append=len(ranks)))
+
+
+def _without_overlaps(lefts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of equal pairs at consecutive places, as in "aaa", the first, third and so on.
+
+    If the very first is not among `lefts`, it may yet be lost, and so the others wait.
+    """
     run_starts = np.maximum.accumulate(np.where(np.diff(lefts, prepend=-2) > 1, lefts, 0))
-    return lefts[(lefts - run_starts) % 2 == 0]
+    return lefts[((lefts - run_starts) % 2 == 0) & (ranks[run_starts - 1] != ranks[lefts])]

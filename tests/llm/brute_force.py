@@ -91,3 +91,12 @@ def local_alignment_score(item: list, passage: list) -> int:
             diagonal = table[i - 1, j - 1] + (2 if left == right else -1)
             table[i, j] = max(0, diagonal, table[i - 1, j] - 1, table[i, j - 1] - 1)
     return max(table.values(), default=0)
+
+
+def merged(word: list[int], merges: list[tuple[int, int, int]]) -> list[int]:
+    """Merge the leftmost pair of the lowest rank until none is left."""
+    ranks, word = {merge[:2]: rank for rank, merge in enumerate(merges)}, list(word)
+    while known := [(ranks[x], at) for at, x in enumerate(zip(word, word[1:])) if x in ranks]:
+        rank, at = min(known)
+        word[at : at + 2] = [merges[rank][2]]
+    return word

@@ -2,8 +2,10 @@
 
 import hashlib
 import os
+import random
 import struct
 import unicodedata
+from unittest import mock
 
 import pandas as pd
 import pyarrow as pa
@@ -14,7 +16,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from criticlens.llm import bpe, queries
+from criticlens.llm.kernels import merges
 from criticlens.llm.kernels.merges import MergeTable
+from criticlens.llm.kernels.ragged import Ragged
+from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
 
 TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", " ", "\n", "aaa", "Σ"]
@@ -50,6 +55,27 @@ def test_python_and_the_library_agree_on_all_of_unicode_3_2(both):
     assert_agree(both, [f"a{'a'.join(known[at : at + 64])}̣" for at in range(0, len(known), 64)])
 
 
+def test_a_very_long_word_takes_few_rounds(both):
+    parts = sorted(token for token in both[1].get_vocab() if token.isascii() and token.isalpha())
+    runs = [letter * size for letter in "aoz" for size in range(2, 400, 7)]
+    word = "".join(random.Random(0).choices(parts + runs, k=20_000))
+    with mock.patch.object(merges, "_lowest_nearby", wraps=merges._lowest_nearby) as one_round:
+        assert_agree(both, [word, "a short text"])
+    assert one_round.call_count < 1000
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_long_words_merge_as_if_one_pair_at_a_time(seed):
+    draw, made = random.Random(seed), {}
+    while len(made) < 3 + seed % 8:
+        pair = tuple(draw.choices(range(2 + len(made)), k=2))
+        made.setdefault(pair, 2 + len(made))
+    table = [(*pair, symbol) for pair, symbol in made.items()]
+    words = [draw.choices([0, 1], [1, bias], k=draw.randint(1, 600)) for bias in (0.05, 1, 1, 20)]
+    found = MergeTable.of(table).merge(Ragged.from_arrow(pa.array(words)))
+    assert found.to_arrow().to_pylist() == [brute_force.merged(word, table) for word in words]
+
+
 def test_columns_round_trip_odd_texts(spark, both):
     own, theirs = both
     rows = documents(spark, ODD_TEXTS * 2).withColumn("ids", bpe.encode(F.col("text"), own))
