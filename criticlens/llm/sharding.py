@@ -7,6 +7,8 @@ Appending a shard moves only the rows that the new shard takes, an equal share o
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from criticlens.llm.selection import MOST_BROADCAST_KEYS
+
 # The multiplier of the 64-bit congruential generator that the algorithm prescribes.
 MULTIPLIER = 2862933555777941757
 # A key makes about ln(shards) jumps. The chance of needing more than this is below 1e-50.
@@ -49,23 +51,25 @@ def stable_key(key: Column | str) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", cells: int = 8192
+    rows: DataFrame, shards: int, row_id: str = "doc_id", key: str | None = None, cells: int = 256
 ) -> DataFrame:
     """Add `shard` and `slot`, the row's place in its shard from 0 without gaps.
 
-    Slots follow the hashed keys, which shuffles each shard reproducibly. No task sees a whole
-    shard: the hash range is cut into about `cells` parts over all shards, rows are numbered within
-    each, and the parts are shifted by the counts before them. Only those counts are broadcast.
+    The shard follows from `key`, such as a source or a group of copies to keep together, or else
+    from `row_id`. Slots follow the hashed row ids, which shuffles each shard reproducibly. No task
+    sees a whole shard or all rows of a key: each shard's hash range is cut into about `cells`
+    parts, rows are numbered within each, and the parts are shifted by the counts before them.
 
-    Every row is kept. Rows with one key, null included, share a shard and take adjacent slots.
-    Input columns named `shard` or `slot` are replaced. An empty table stays empty.
+    Every row is kept. Rows with one key, null included, share a shard, and take adjacent slots if
+    they also share their id. Input columns named `shard` or `slot` are replaced. An empty table
+    stays empty.
     """
-    cell_bits = max(cells // shards, 2).bit_length() - 1
-    hashed = stable_key(key)
+    cell_bits = max(cells, 2).bit_length() - 1
+    hashed = stable_key(row_id)
     placed = rows.select(
         F.struct("*").alias("row"),
         hashed.alias("hashed"),
-        jump_hash(hashed, shards).alias("shard"),
+        jump_hash(stable_key(key or row_id), shards).alias("shard"),
         F.shiftright(hashed, 64 - cell_bits).alias("cell"),
     )
     up_to_here = F.sum("count").over(Window.partitionBy("shard").orderBy("cell"))
@@ -74,10 +78,12 @@ def assign_shards(
         .count()
         .select("shard", "cell", (up_to_here - F.col("count")).alias("first"))
     )
+    if shards << cell_bits <= MOST_BROADCAST_KEYS:
+        firsts = F.broadcast(firsts)
     number = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("hashed"))
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return (
-        placed.join(F.broadcast(firsts), ["shard", "cell"])
+        placed.join(firsts, ["shard", "cell"])
         .withColumn("slot", F.col("first") + number - 1)
         .select(row.alias("row"))
         .select("row.*")

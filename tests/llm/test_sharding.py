@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from criticlens.llm import queries, sharding
+from criticlens.session import session_settings
 from criticlens.sources.tables import constant_table
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
@@ -38,6 +39,24 @@ def test_odd_rows_get_gapless_slots_and_are_written_in_order(spark, tmp_path):
     assert sharding.assign_shards(documents(spark, []), 3).isEmpty()
 
 
+@pytest.mark.parametrize("shards, broadcast", [(24, True), (100_000, False)])
+def test_a_hot_key_stays_in_one_shard_but_not_in_one_task(spark, shards, broadcast):
+    source = F.when(F.col("id") % 3 > 0, F.col("id") % 200).alias("source")
+    rows = spark.range(9000).select(F.col("id").alias("doc_id"), source)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        assigned = sharding.assign_shards(rows, shards, key="source")
+        assert ("BroadcastExchange" in final_plan(assigned)) == broadcast
+        found = assigned.withColumn("task", F.spark_partition_id()).toPandas()
+    assert (found.groupby("source", dropna=False).shard.nunique() == 1).all()
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard").slot)
+    hot = found[found.source.isna()]
+    assert len(hot) == 3000 and hot.task.value_counts().max() < 750
+
+
 def test_a_new_shard_takes_its_share_and_nothing_else_moves(spark, data_dir):
     rows = queries.shard_assignments(spark, data_dir).toPandas()
     moved = rows[rows.shard != rows.grown_shard]
