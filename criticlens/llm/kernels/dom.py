@@ -1,5 +1,6 @@
 """A page as a flat list of elements in document order, forgiving of broken markup."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -20,6 +21,8 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Python refuses to read numbers of thousands of digits. Eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -41,7 +44,7 @@ class Page(HTMLParser):
         self.elements = [Element("body", {}, 0, 0, 0)]
         self.texts: list[tuple[int, int, str]] = []
         self._open, self._open_tags, self._line = self.elements[:], Counter(), 0
-        self.feed(html)
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         # What is left of a page that was cut off within a tag or comment is not text.
         if not self.rawdata.startswith("<"):
             self.close()

@@ -54,6 +54,12 @@ def test_references_and_white_space():
     assert main_text(page) == "a &lt; bold 😴 link\nnext\nx\ny"
 
 
+def test_references_with_thousands_of_digits():
+    zeros, nines = "0" * 5000, "9" * 5000
+    page = f'<p title="&#{nines};">&#{zeros}65; &#{zeros}1114109; &#{zeros}; &#{nines};</p>'
+    assert main_text(page) == "A \U0010fffd \ufffd \ufffd"
+
+
 def test_density_follows_the_published_formula():
     node, body = Subtree(chars=200, link_chars=20, tags=5, link_tags=2), Subtree(1000, 300)
     wanted = 40 * math.log(200 / 20 * 5 / 2, math.log(200 / 180 * 20 + 0.3 * 200 + math.e))
