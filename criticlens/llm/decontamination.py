@@ -131,19 +131,19 @@ class Decontaminator:
         seeds = counted.withColumn("rare", rare).where("rare")
 
         # A hit implies where its item would start. Hits in step imply nearly the same place.
-        starts, length = F.col("starts"), F.col("length")
-        agreed = F.filter(starts, lambda start, i: F.get(starts, i + 1) - start <= self.drift)
-        bands = F.array_distinct(F.transform(agreed, lambda start: F.floor(start / length)))
-        start = F.greatest(F.col("band") * length - F.floor(length / 2), F.lit(0))
+        # Repetitive texts have many hits for each place, so these are combined before the shuffle.
+        place, length = F.col("place"), F.col("length")
+        following = F.lead(place).over(Window.partitionBy("document", "item").orderBy(place))
+        start = F.greatest(F.floor(place / length) * length - F.floor(length / 2), F.lit(0))
         window = F.struct("item", start.cast("int").alias("start"), (3 * length).alias("size"))
         return materialise(
             hits.join(seeds, "gram")
-            .groupBy("document", "item", "length")
-            .agg(F.collect_set(F.struct("position", "at")).alias("hits"))
-            .withColumn("starts", F.sort_array(F.transform("hits", lambda x: x.position - x.at)))
-            .withColumn("band", F.explode(bands))
+            .groupBy("document", "item", "length", (F.col("position") - F.col("at")).alias("place"))
+            .agg((F.min("at") < F.max("at")).alias("several"))
+            .withColumn("in_step", F.col("several") | (following - place <= self.drift))
+            .where("in_step")
             .groupBy("document")
-            .agg(F.collect_list(window).alias("windows"))
+            .agg(F.collect_set(window).alias("windows"))
         )
 
     def _hits(self, documents: DataFrame, bloom: np.ndarray) -> DataFrame:

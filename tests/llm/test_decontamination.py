@@ -51,6 +51,14 @@ def test_an_item_that_leaked_everywhere_is_still_found(spark, monkeypatch):
     assert sorted(row.doc_id for row in clean.collect()) == list(range(0, 300, 3))
 
 
+def test_repetitive_items_are_found_in_long_repetitive_texts(spark):
+    refrain = prose(5, 9)
+    texts = ["la " * 50_000, f"{refrain} " * 2000, f"{prose(1, 50)} la la la la la"]
+    benchmark = table(spark, "benchmark", [(1, "la " * 60), (2, f"{refrain} " * 8)])
+    found = sorted(Decontaminator().assess(documents(spark, texts), benchmark).collect())
+    assert [row[3:] for row in found] == [(1, 1, 0, 60), (2, 1, 0, 72), (None, 0, None, None)]
+
+
 def test_odd_rows_and_odd_items(spark):
     rows = with_clashes(documents(spark, [*ODD_TEXTS, (None, ITEM), *[(9, ITEM)] * 2, (9, "x")]))
     items = [(None, ITEM), (None, ITEM), (1, None), (2, ""), (3, "one"), (4, "again and again")]
