@@ -37,30 +37,38 @@ class Vectoriser:
 
     def choose_terms(self, documents: DataFrame) -> DataFrame:
         """The vocabulary with its counts, ranked by occurrences and then by term."""
+        terms = self._counts(documents).where(F.col("term").isNotNull())
+        return top_k(terms, self.max_terms, F.desc("term_count"), "term")
+
+    def _counts(self, documents: DataFrame) -> DataFrame:
+        """The terms that are common enough, and a null term that every document counts for."""
         longest = self.longest
 
         # A document lies within one batch, so both counts add up with no shuffle by document.
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from term_counts(batch["text_cleaned"], longest).to_batches()
+                counted = term_counts(batch["text_cleaned"], longest)
+                yield from counted.to_batches()
+                yield pa.RecordBatch.from_pylist([{"doc_count": len(batch)}], counted.schema)
 
-        counts = (
+        return (
             documents.select("text_cleaned")
             .mapInArrow(count, "term string, term_count bigint, doc_count bigint")
             .groupBy("term")
             .agg(F.sum("term_count").alias("term_count"), F.sum("doc_count").alias("doc_count"))
+            .where(F.col("term").isNull() | (F.col("doc_count") >= self.min_documents))
         )
-        common = counts.where(F.col("doc_count") >= self.min_documents)
-        return top_k(common, self.max_terms, F.desc("term_count"), "term")
 
     def fit(self, documents: DataFrame) -> "Vectoriser":
-        """Learn the vocabulary and its document frequencies."""
-        chosen = self.choose_terms(documents).toArrow().sort_by("rank")
+        """Learn the vocabulary and its document frequencies, in one pass over the documents."""
+        counts, order = self._counts(documents), (F.desc_nulls_first("term_count"), "term")
+        ranked = top_k(counts, self.max_terms + 1, *order).toArrow().sort_by("rank")
+        total, chosen = ranked[:1], ranked[1:]
         return replace(
             self,
             terms=tuple(chosen["term"].to_pylist()),
             doc_counts=chosen["doc_count"].to_numpy(),
-            documents=documents.count(),
+            documents=sum(total["doc_count"].to_pylist()),
         )
 
     def encoder(self) -> TermEncoder:
