@@ -4,7 +4,7 @@ As in sequence search, exact seeds say where to look and an alignment says what
 
 1. One pass lists the word n-grams of the corpus that occur in the benchmark. A Bloom filter of
    bounded size is all that the tasks are sent, and nothing else is shuffled.
-2. These hits are counted, and joined to the items through each item's rare n-grams.
+2. These hits are joined to the items that hold the same n-grams.
 3. Two hits in step with an item mark a passage, which is aligned with it by Smith-Waterman.
 
 Case and punctuation are ignored throughout.
@@ -35,9 +35,9 @@ _FILTER_SHIFTS = (0, 18, 36)
 class Decontaminator:
     """Compares rows of doc_id and text with a benchmark of item_id and text.
 
-    An item's seeds are its n-grams of `seed_words`, except the most frequent quarter where those
-    occur over `rare_count` times in the corpus. Rarity is relative: stock phrases seed nothing,
-    but an item that leaked a million times keeps its seeds. Take longer seeds for large benchmarks.
+    An item's seeds are all its n-grams of `seed_words`, however common: those of a widely shared
+    leak are the commonest of all. So a document's verdict does not depend on the other documents.
+    Stock phrases are aligned too, and fail by their score. Take longer seeds for large benchmarks.
     Two hits are in step if at most `drift` words were added or dropped between them.
 
     An alignment gains 2 for an equal word and loses 1 for any edit. It is a match if it scores
@@ -46,7 +46,6 @@ class Decontaminator:
     """
 
     seed_words: int = 3
-    rare_count: int = 20
     drift: int = 6
     min_share: float = 0.5
     min_words: int = 8
@@ -123,12 +122,7 @@ class Decontaminator:
             .select("item", F.size("words").alias("length"), own_grams.alias("grams"))
             .select("item", "length", F.posexplode("grams").alias("at", "gram"))
         )
-        hits = materialise(self._hits(documents, _bloom_filter(grams)))
-
-        counted = look_up(grams, hits.groupBy("gram").count(), "gram", how="inner")
-        commonness = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "at"))
-        rare = (F.col("count") <= self.rare_count) | (commonness > (F.col("length") - n + 1) / 4)
-        seeds = counted.withColumn("rare", rare).where("rare")
+        hits = self._hits(documents, _bloom_filter(grams))
 
         # A hit implies where its item would start. Hits in step imply nearly the same place.
         # Repetitive texts have many hits for each place, so these are combined before the shuffle.
@@ -137,7 +131,7 @@ class Decontaminator:
         start = F.greatest(F.floor(place / length) * length - F.floor(length / 2), F.lit(0))
         window = F.struct("item", start.cast("int").alias("start"), (3 * length).alias("size"))
         return materialise(
-            hits.join(seeds, "gram")
+            hits.join(grams, "gram")
             .groupBy("document", "item", "length", (F.col("position") - F.col("at")).alias("place"))
             .agg((F.min("at") < F.max("at")).alias("several"))
             .withColumn("in_step", F.col("several") | (following - place <= self.drift))

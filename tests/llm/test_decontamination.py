@@ -51,6 +51,21 @@ def test_an_item_that_leaked_everywhere_is_still_found(spark, monkeypatch):
     assert sorted(row.doc_id for row in clean.collect()) == list(range(0, 300, 3))
 
 
+def test_edited_and_partial_leaks_are_found_however_many_documents_hold_them(spark):
+    long, other = prose(1001, 59), prose(1002, 40)
+    # Made up for the test: three damaged copies, and a phrase that is too short to be a leak.
+    shared = [
+        (1, edited(ITEM, range(0, 40, 4))),
+        (2, " ".join(long.split()[20:33])),
+        (3, edited(other, range(4, 40, 3))),
+        (None, " ".join(long.split()[20:26])),
+    ] * 300
+    texts = [f"{prose(n, 20)} and {text} end" for n, (_, text) in enumerate(shared, start=2000)]
+    benchmark = table(spark, "benchmark", [(1, ITEM), (2, long), (3, other)])
+    found = sorted(Decontaminator().assess(documents(spark, texts), benchmark).collect())
+    assert [row.item_id for row in found] == [item_id for item_id, _ in shared]
+
+
 def test_repetitive_items_are_found_in_long_repetitive_texts(spark):
     refrain = prose(5, 9)
     texts = ["la " * 50_000, f"{refrain} " * 2000, f"{prose(1, 50)} la la la la la"]
