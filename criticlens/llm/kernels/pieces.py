@@ -15,14 +15,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from criticlens.llm.kernels.ragged import Ragged
 from criticlens.llm.kernels.words import SPREAD
 
-PIECES_TYPE = "array<struct<start:int, end:int, n_words:int, digest:long, check:int>>"
+PIECES_TYPE = (
+    "array<struct<start:int, end:int, n_words:int, digest:long, check:int, is_line:boolean>>"
+)
 WIDE_STOPS = "。！？"
 
 
-def hashed_pieces(texts: pa.Array, most_words: int) -> pa.Array:
+def hashed_pieces(texts: pa.Array, most_words: int, with_lines: bool = False) -> pa.Array:
     """The pieces of each text, with a digest of their words in lower case. Null has none.
 
     A piece has `most_words` at most, all from one line, and reaches to the start of the next.
+    `with_lines` adds each whole line that has a word, with its line breaks, marked as `is_line`.
     """
     strings = texts.fill_null("").to_pylist()
     points = _code_points("\n".join(["", *strings, ""]))
@@ -31,16 +34,24 @@ def hashed_pieces(texts: pa.Array, most_words: int) -> pa.Array:
     scores, begins = _gaps(points, words, word_starts)
     cuts = np.flatnonzero(_lowest_in_a_window(scores, most_words))
 
-    pieces = Ragged(words.values, words.offsets[cuts])
-    digests = b"".join(xxhash.xxh3_128_digest(pieces[at]) for at in range(len(pieces)))
-    starts = Ragged(begins[cuts[:-1]], np.searchsorted(begins[cuts[:-1]], text_starts))
+    breaks = np.flatnonzero(scores == 0) if with_lines else cuts[:0]
+    firsts, lasts = np.append(cuts[:-1], breaks[:-1]), np.append(cuts[1:], breaks[1:])
+    order = np.argsort(firsts, kind="stable")
+    firsts, lasts, is_line = firsts[order], lasts[order], order >= len(cuts) - 1
+
+    bounds = zip(words.offsets[firsts].tolist(), words.offsets[lasts].tolist())
+    digests = b"".join(xxhash.xxh3_128_digest(words.values[first:end]) for first, end in bounds)
+    starts = Ragged(begins[firsts], np.searchsorted(begins[firsts], text_starts))
+    ends = np.where(is_line, _next_lines(points, starts.values), begins[lasts])
     origins, limits = text_starts[starts.rows], text_starts[starts.rows + 1] - 1
     fields = {
         "start": (starts.values - origins).astype(np.int32),
-        "end": (np.minimum(begins[cuts[1:]], limits) - origins).astype(np.int32),
-        "n_words": np.diff(cuts).astype(np.int32),
-        "digest": np.frombuffer(digests, "<i8")[::2],
+        "end": (np.minimum(ends, limits) - origins).astype(np.int32),
+        "n_words": (lasts - firsts).astype(np.int32),
+        # One flipped bit keeps a line apart from a piece with the same words.
+        "digest": np.frombuffer(digests, "<i8")[::2] ^ is_line,
         "check": np.frombuffer(digests, "<i4")[2::4],
+        "is_line": is_line,
     }
     found = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return pa.ListArray.from_arrays(starts.offsets.astype(np.int32), found)
@@ -50,6 +61,13 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def _next_lines(points: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each place, where the next line that is not empty starts, or else the end."""
+    is_break = points == ord("\n")
+    starts = np.append(np.flatnonzero(is_break[:-1] & ~is_break[1:]) + 1, len(points))
+    return starts[np.searchsorted(starts, places, side="right")]
+
+
 def _words(points: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """The runs of letters and digits in lower case, each closed by a 0, and where they start."""
     present = np.bincount(points)

@@ -101,15 +101,16 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of twenty words or more that occurred before.
+    """Each document without the lines, and the runs of twenty words or more, that occurred before.
 
     A repeated passage of fifty words is always found, even in the middle of a sentence.
+    `has_repeats` tells of such runs only; a short repeated line is removed without setting it.
     """
     remover = RepeatRemover(unit="piece", min_words=20)
     lengths = F.transform("removed", lambda span: span["end"] - span["start"])
-    return remover.remove(read_table(spark, data_dir, "documents")).select(
+    return remover.remove(read_table(spark, data_dir, "documents"), flag="has_repeats").select(
         "doc_id",
-        (F.size("removed") > 0).alias("has_repeats"),
+        "has_repeats",
         total(lengths).alias("removed_chars"),
         "removed",
         "text",

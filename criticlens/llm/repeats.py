@@ -10,8 +10,8 @@ from criticlens.llm.batches import map_slices
 from criticlens.llm.expressions import located_matches, replace_spans, with_text
 from criticlens.llm.kernels.pieces import PIECES_TYPE, WIDE_STOPS, hashed_pieces
 from criticlens.llm.selection import identity
-from criticlens.operators.joins import look_up, matching
-from criticlens.sources.files import materialise
+from criticlens.operators.joins import look_up
+from criticlens.sources.files import materialise, materialised
 
 # Each unit takes the white space after it along. A paragraph ends at a blank line. Sentences are
 # lines cut further at their stops, for passages that were pasted into the middle of a line. A
@@ -39,7 +39,8 @@ class RepeatRemover:
 
     The unit is a `paragraph`, a `line`, a `sentence` or a `piece`. Pieces are lines cut further by
     their content, to `piece_words` at most. Wherever a repeated passage begins and ends, they find
-    all of it but that many words at either end.
+    all of it but that many words at either end. Beside pieces, whole lines are compared too, and
+    one that repeats an earlier line goes however short it is.
     """
 
     unit: str = "line"
@@ -47,18 +48,23 @@ class RepeatRemover:
     rank_by: tuple[str, ...] = ()
     piece_words: int = 15
 
-    def remove(self, documents: DataFrame) -> DataFrame:
+    def remove(self, documents: DataFrame, flag: str | None = None) -> DataFrame:
         """Cut the repeats out of `text`, and add their (start, end) in the original as `removed`.
 
         Every row stays, even if nothing is left of its text. Null texts stay null, and units
         without a letter or digit are never repeats. A repeat within one text counts like any other.
         Rows with the same id and text are one document and get the same result. An input column
         named `removed` is replaced, and an empty table stays empty.
+
+        `flag` names a further column: whether a run of `min_words` or more was among the repeats.
         """
         rows = documents.select(F.struct("*").alias("row"), identity())
         spans = F.coalesce("spans", F.array())
         found = look_up(rows, self._spans(self._repeats(documents)), "document")
-        marked = found.select(F.col("row").withField("removed", spans).alias("row")).select("row.*")
+        row = F.col("row").withField("removed", spans)
+        if flag:
+            row = row.withField(flag, F.coalesce("is_long", F.lit(False)))
+        marked = found.select(row.alias("row")).select("row.*")
         return with_text(marked, replace_spans(F.col("text"), F.col("removed")))
 
     def _units(self, documents: DataFrame) -> DataFrame:
@@ -69,10 +75,10 @@ class RepeatRemover:
         texts = documents.select(identity(), rank, "text")
         units = self._pieces(texts) if self.unit == PIECE else self._matches(texts)
         place = F.struct("rank", "document", "start").alias("place")
-        return units.select("digest", "check", place, "end", "n_words")
+        return units.select("digest", "check", place, "end", "n_words", "is_line")
 
     def _pieces(self, texts: DataFrame) -> DataFrame:
-        cut = partial(hashed_pieces, most_words=self.piece_words)
+        cut = partial(hashed_pieces, most_words=self.piece_words, with_lines=True)
         pieces = texts.withColumn("pieces", map_slices(F.col("text"), cut, PIECES_TYPE))
         return pieces.select("document", "rank", F.inline("pieces"))
 
@@ -87,32 +93,42 @@ class RepeatRemover:
             texts.select("document", "rank", matches)
             .withColumn("words", F.explode(F.array(normalised(F.col("value")))))
             .where(F.size(words) > 0)
-            .withColumns(hashed)
+            .withColumns({**hashed, "is_line": F.lit(False)})
         )
 
     def _repeats(self, documents: DataFrame) -> DataFrame:
         """The occurrences after the first. Aggregates and joins both cope with a hot digest."""
-        units = materialise(self._units(documents))
-        recurring = units.groupBy("digest").count().where("count > 1")
-        occurrences = materialise(matching(units, recurring, "digest"))
+        with materialised(self._units(documents)) as units:
+            counts = units.groupBy("digest").count()
+            recurring = materialise(counts.where("count > 1").select("digest"))
+            occurrences = materialise(units.join(recurring, "digest", "left_semi"))
         firsts = occurrences.groupBy("digest", "check").agg(F.min("place").alias("first"))
         return (
             look_up(occurrences, firsts, "digest", "check", how="inner")
             .where("place.document != first.document OR place.start != first.start")
-            .select("place.document", "place.start", "end", "n_words")
+            .select("place.document", "place.start", "end", "n_words", "is_line")
             .distinct()
         )
 
     def _spans(self, repeats: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("document").orderBy("start")
-        begins = ~F.lag("end").over(in_order).eqNullSafe(F.col("start"))
-        span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
+        is_long = (F.sum("n_words") >= self.min_words).alias("is_long")
+        any_long = F.bool_or("is_long").alias("is_long")
+        # Lines overlap their own pieces, so the words of each kind are counted apart.
+        runs = _runs(repeats.repartition("document"), ["document", "is_line"], is_long)
         return (
-            repeats.withColumn("begins", begins)
-            .withColumn("run", F.count_if("begins").over(in_order))
-            .groupBy("document", "run")
-            .agg(span.alias("span"), F.sum("n_words").alias("n_words"))
-            .where(F.col("n_words") >= self.min_words)
+            _runs(runs.where("is_long OR is_line"), ["document"], any_long)
             .groupBy("document")
-            .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"), any_long)
         )
+
+
+def _runs(spans: DataFrame, keys: list[str], summary: Column) -> DataFrame:
+    """Join the spans of each key that touch or overlap, and aggregate `summary` over each run."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("begins", F.col("start") > reached)
+        .withColumn("run", F.count_if("begins").over(in_order))
+        .groupBy(*keys, "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), summary)
+    )

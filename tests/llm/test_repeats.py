@@ -83,6 +83,30 @@ def test_pieces_find_fifty_words_wherever_they_are_cut_out_and_pasted(spark):
         assert found[n] in {head + rest + tail for rest in left}
 
 
+def test_the_query_removes_short_repeated_lines_but_no_short_phrase(spark, tmp_path):
+    line, passage = "Share this page with a friend.\n", f"{prose(0, 60)}\n"
+    long_line, inside = f"{prose(1, 19)}\n", f"{prose(2, 18)} {line}"
+    texts = [
+        inside,
+        f"{line}{long_line}{passage}",
+        f"one\n{line.upper()}\n--\ntwo\n{long_line}three",
+        f"{prose(3, 18)} {line}",
+        f"four\n{passage}{line}five",
+    ]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    wanted = [*texts[:2], "one\n--\ntwo\nthree", texts[3], "four\nfive"]
+    assert [row.text for row in found] == wanted
+    assert [len(row.removed) for row in found] == [0, 0, 2, 0, 1]
+    assert [row.has_repeats for row in found] == [False] * 4 + [True]
+
+
+def test_pieces_leave_no_repeated_line_whatever_the_floor(spark, small_dir):
+    rows = read_table(spark, small_dir, "documents")
+    wanted = brute_force.without_repeated_lines(texts_of(rows))
+    assert texts_of(RepeatRemover("piece", min_words=10**6).remove(rows)) == wanted
+
+
 def test_pieces_of_odd_rows(spark):
     *plain, looping = ODD_TEXTS
     extra = [(20, "twice\ntwice\n"), (20, "twice\ntwice\n"), (20, "own"), (None, "own\nnew")]
