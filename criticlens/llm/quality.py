@@ -18,14 +18,17 @@ from criticlens.sources.files import materialise
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 REPEAT_WINDOW = 8
+# Distinct words are counted per stretch, as their share of a whole text falls with its length.
+DISTINCT_STRETCH = 20
 # Differences in a transformed statistic below about this much never make an outlier.
 _RESOLUTIONS = {
     "word_length": 0.12,
     "symbols": 0.04,
     "capitals": 0.08,
     "non_letters": 0.08,
-    "duplicate_lines": 0.2,
+    "duplicate_lines": 0.14,
     "repeated_words": 0.2,
+    "distinct_words": 0.08,
 }
 
 
@@ -34,6 +37,7 @@ def text_statistics(text: Column) -> Column:
 
     `word_chars` are the code points in words. `n_dup_lines` are lines with a word that equal an
     earlier line. `n_repeat_words` are words within any run of eight that occurs twice or more.
+    `n_distinct_words` sums the different words in each stretch of twenty.
     """
     text = or_empty(text)
 
@@ -50,6 +54,8 @@ def text_statistics(text: Column) -> Column:
             "n_repeat_words": let(_window_hashes(words), _words_in_repeats),
             "n_capitals": characters(r"\p{Lu}+"),
             "n_non_letters": characters(r"[\p{P}\p{S}\p{N}]+"),
+            "n_lines": F.size(lines),
+            "n_distinct_words": _distinct_per_stretch(words),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in found.items()))
 
@@ -60,6 +66,16 @@ def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _distinct_per_stretch(words: Column) -> Column:
+    def distinct(first: Column) -> Column:
+        # Within a lambda, `slice` would copy all the words for each stretch.
+        stretch = F.array(*(F.get(words, first + step) for step in range(DISTINCT_STRETCH)))
+        return F.size(F.array_compact(F.array_distinct(stretch)))
+
+    firsts = F.sequence(F.lit(0), F.size(words), F.lit(DISTINCT_STRETCH))
+    return total(F.transform(firsts, distinct))
+
+
 def _window_hashes(words: Column) -> Column:
     def window(first: Column) -> Column:
         return F.xxhash64(*(words[first + step] for step in range(REPEAT_WINDOW)))
@@ -98,8 +114,9 @@ def _point() -> Column:
         "symbols": share("n_symbols", characters),
         "capitals": share("n_capitals", characters),
         "non_letters": share("n_non_letters", characters),
-        "duplicate_lines": share("n_dup_lines", words),
+        "duplicate_lines": share("n_dup_lines", F.col("n_lines")),
         "repeated_words": share("n_repeat_words", words),
+        "distinct_words": share("n_distinct_words", words),
     }
     return F.array(*(values[name] / unit for name, unit in _RESOLUTIONS.items()))
 

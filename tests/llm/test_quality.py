@@ -60,6 +60,20 @@ def test_a_text_is_judged_by_its_own_source_and_odd_rows_have_a_verdict(spark):
     assert {key for key, row in found.items() if not row.kept} == {*range(len(ODD_TEXTS)), 100}
 
 
+def test_repetition_that_passes_the_base_rule_is_rejected(spark):
+    # Made up for the test: stuttered words, and a text in which most lines are one short line.
+    junk = [
+        " ".join(word for word in prose(70, 18).split() for _ in range(5)),
+        " ".join(word for word in prose(71, 900).split() for _ in range(3)),
+        "".join(f"{prose(72 + n, 45)}\n" + "karito\n" * 4 for n in range(4)),
+    ]
+    footer = f"\n{prose(80, 9)}"
+    good = [*(prose(n, 90) for n in range(60)), prose(81, 20_000), prose(82, 72) + footer * 2]
+    found = sorted(QualityFilter().assess(documents(spark, junk + good)).collect())
+    assert not any(row.base_failed for row in found)
+    assert [row.kept for row in found] == [False] * len(junk) + [True] * len(good)
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_a_table_without_eligible_documents(spark, texts):
     assessed = QualityFilter().assess(documents(spark, texts)).collect()
