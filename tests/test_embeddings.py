@@ -95,6 +95,21 @@ def test_neighbours_found_in_small_blocks_are_nearly_all_true_ones(spark, vector
     assert brute_force.overlap(found.agg(list), true) > 0.9
 
 
+@pytest.mark.parametrize("width, scale, floor", [(4, 1, 0.9), (32, 0, 1)])
+def test_a_search_that_misses_neighbours_goes_on(spark, width, scale, floor):
+    """Positions that tell the points apart need more sorts; equal ones need all pairs."""
+    given = np.random.default_rng(1).standard_normal((1000, width))
+    points = constant_table(
+        spark,
+        zip(range(len(given)), given, given * scale),
+        "node bigint, embedding array<double>, position array<double>",
+    ).withColumns({"seeks": F.lit(True), "serves": F.lit(True)})
+    found = nearest_neighbours(points, 15, 1, 128).toPandas().groupby("node").neighbour
+    true = brute_force.nearest(unit_rows(given), unit_rows(given), 16)[:, 1:]
+    assert brute_force.overlap(found.agg(list), true) >= floor
+    assert (found.nunique() == 15).all()
+
+
 def test_a_stored_layout_keeps_more_neighbours_than_principal_axes(warehouse, vectors):
     is_new = F.col("text_md5") < "2"
     save_model(warehouse, "layout", ManifoldLayout().fit(vectors.where(~is_new)))
