@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from criticlens.errors import JobError, NotFittedError
 from criticlens.kernels.arrays import to_matrix, unit_rows
+from criticlens.models import manifold
 from criticlens.models.encoders import SentenceEncoder
 from criticlens.models.manifold import ManifoldLayout
 from criticlens.models.store import load_model, save_model
 from criticlens.models.text_channels import LatentSpace, PrincipalAxes
+from criticlens.operators import neighbours
 from criticlens.operators.neighbours import nearest_neighbours
 from criticlens.operators.vectors import usable_vectors
 from criticlens.plans import embeddings, texts
@@ -129,6 +131,20 @@ def test_a_stored_layout_keeps_more_neighbours_than_principal_axes(warehouse, ve
     assert kept("position", rows.new, 0) > max(kept("flat", rows.new, 0), 0.6)
 
 
+def test_a_layout_made_in_turns_is_the_same_and_keeps_only_its_nodes(spark, tmp_path, monkeypatch):
+    given = np.random.default_rng(2).standard_normal((300, 16))
+    rows = constant_table(spark, zip(given), "embedding array<double>")
+    layout = ManifoldLayout(sorts=2, tolerance=0.1)
+    at_once = matrix_of(layout.fit(rows).nodes.orderBy("embedding"), "position")
+    monkeypatch.setattr(neighbours, "_COPIES_AT_ONCE", 300)
+    monkeypatch.setattr(manifold, "_TILE_SIZE", 100)
+    monkeypatch.setattr(manifold, "_TILES_AT_ONCE", 2)
+    monkeypatch.setattr("criticlens.sources.files._shared_folder", lambda _: tmp_path.as_uri())
+    in_turns = matrix_of(layout.fit(rows).nodes.orderBy("embedding"), "position")
+    np.testing.assert_allclose(in_turns, at_once, atol=1e-9)
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_the_layout_query_places_vectors_that_it_did_not_fit(spark, small_dir):
     rows = embeddings.vector_manifold_layout(spark, small_dir).toPandas()
     usable = usable_vectors(read_table(spark, small_dir, "text_vectors")).toPandas()
