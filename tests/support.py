@@ -2,7 +2,9 @@
 
 import itertools
 import math
-from collections.abc import Iterator
+import random
+import string
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -15,6 +17,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from criticlens.plans.reference import reference_sql
+from criticlens.session import session_settings
 from criticlens.sources.tables import SCHEMAS
 from criticlens.sources.warehouse import Table
 
@@ -97,6 +100,34 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark, job: Callable[[], object]) -> int:
+    """How much a job writes to shuffles when no join is broadcast for being small."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job()
+    return so_far() - before
+
+
+def long_reviews(count: int, letters: int) -> list[dict]:
+    """Made-up reviews of random letters, which no shuffle can compress, by 50 critics."""
+    draw = random.Random(0)
+    return [
+        review(
+            critic_name=f"Critic {number % 50}",
+            publisher_name=f"Paper {number % 50}",
+            review_score=f"{draw.randint(1, 5)}/5",
+            review_content="".join(draw.choices(string.ascii_lowercase, k=letters)),
+        )
+        for number in range(count)
+    ]
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
