@@ -1,5 +1,6 @@
 """Properties of the plans that small data cannot show by its results."""
 
+import hashlib
 import re
 from unittest import mock
 
@@ -7,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from criticlens.errors import JobError
+from criticlens.jobs import training
 from criticlens.operators import marts, staging
 from criticlens.operators.joins import look_up
 from criticlens.plans.catalogue import named_queries
 from criticlens.session import session_settings
 from criticlens.sources.files import materialise, scratch_folder
 from criticlens.sources.tables import read_table
-from tests.support import assert_same_rows, expected, final_plan, write_table
+from tests.support import assert_same_rows, expected, final_plan, frame, long_reviews, write_table
 
 # Makes a few kilobytes look like a table too large to broadcast, with a key too large for a task.
 AS_IF_HUGE = {
@@ -66,3 +68,23 @@ def test_scratch_space_is_never_a_local_folder_on_a_cluster():
     session.sparkContext.master = "yarn"
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
         scratch_folder(session, "rows")
+
+
+def reviews_titles_and_vectors(spark):
+    """Made-up reviews of one title, each with a made-up vector."""
+    reviews = long_reviews(150, 30)
+    keys = (hashlib.md5(row["review_content"].encode()).hexdigest() for row in reviews)
+    vectors = [{"text_md5": key, "embedding": [*map(ord, key)]} for key in keys]
+    title = {"title_id": "m/one", "release_date": "2020-01-01", "consensus_rating": 50.0}
+    tables = {"raw_reviews": reviews, "raw_titles": [title], "text_vectors": vectors}
+    return [frame(spark, name, rows) for name, rows in tables.items()]
+
+
+def test_the_vector_detector_copies_no_raw_text(spark, warehouse):
+    reviews, titles, vectors = reviews_titles_and_vectors(spark)
+    with mock.patch.object(training, "materialise", wraps=materialise) as copy:
+        scores = training.train_models(
+            warehouse, reviews, titles, text_vectors=vectors, with_sentiment=False
+        )
+    assert scores.select("text_md5").distinct().count() == 150
+    assert not any("review_text" in call.args[0].columns for call in copy.call_args_list)
