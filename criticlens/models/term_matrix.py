@@ -5,7 +5,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from operator import add
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from criticlens.models.vectoriser import Vectoriser
 # With fewer entries than this, starting a task costs more than its arithmetic.
 _ENTRIES_PER_TASK = 600_000
 _FEWEST_TASKS = 4
-# The most partial sums that one task, or the application, adds up.
+# The most partial sums that one task adds up.
 _FAN_IN = 32
 
 
@@ -38,6 +38,7 @@ class TermMatrix:
     ) -> np.ndarray:
         """One pass: the sum of `measure(rows, targets)` over all blocks, added up in a tree.
 
+        The executors add until a few sums are left, so no more are collected from more data.
         For a `light` measure, of a few operations per entry, small partitions share a task.
         """
         source, width = self._merged if light else self._blocks, self.width
@@ -53,11 +54,12 @@ class TermMatrix:
                 total = total + measure(rows, targets)
             yield total
 
-        depth = math.ceil(math.log(max(source.getNumPartitions(), 2), _FAN_IN))
         partial_sums = source.mapPartitions(partition_sum)
+        while partial_sums.getNumPartitions() > _FEWEST_TASKS:
+            partial_sums = _added_in_groups(partial_sums)
         # The measure of no rows gives the result its shape when there are no blocks.
         no_rows = SparseRows(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0), width)
-        return measure(no_rows, np.zeros(0)) + partial_sums.treeAggregate(0.0, add, add, depth)
+        return sum(partial_sums.collect(), measure(no_rows, np.zeros(0)))
 
     def gram_times(self, vectors: np.ndarray) -> np.ndarray:
         """One pass: each row of `vectors` multiplied by the matrix and then by its transpose."""
@@ -66,6 +68,13 @@ class TermMatrix:
         )
 
 
+def _added_in_groups(sums: RDD) -> RDD:
+    """One level of the tree. Sums are added in a fixed order, so that every pass rounds alike."""
+    numbered = sums.mapPartitionsWithIndex(lambda number, found: ((number, x) for x in found))
+    grouped = numbered.partitionBy(math.ceil(sums.getNumPartitions() / _FAN_IN), int)
+    return grouped.mapPartitions(lambda few: [sum(x for _, x in sorted(few, key=itemgetter(0)))])
+
+
 @contextmanager
 def term_matrix(
     documents: DataFrame, vectoriser: Vectoriser, target: Column | None = None
