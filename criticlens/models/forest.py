@@ -1,6 +1,7 @@
 """An isolation forest: Spark draws the samples, grows the trees in parallel and scores the rows."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -75,6 +76,10 @@ class IsolationForest:
 
     def normality(self, point: Column) -> Column:
         """From -1 for a point that one cut isolates towards 0; ordinary points are near -0.5."""
+        return self.normality_of(to_matrix, point)
+
+    def normality_of(self, points: Callable[..., np.ndarray], *columns: Column | str) -> Column:
+        """The `normality` of the `points` that a function makes of a batch of these columns."""
         if self.features is None:
             raise NotFittedError("The forest has not been fitted.")
         if not self.usual_length:
@@ -82,9 +87,9 @@ class IsolationForest:
         arrays, usual = (self.features, self.cuts, self.path_lengths), self.usual_length
 
         @F.arrow_udf("double")
-        def isolation(points: pa.Array) -> pa.Array:
-            batch = to_matrix(points)
+        def isolation(*values: pa.Array) -> pa.Array:
+            batch = points(*values)
             total = sum(path_lengths(Tree(*tree), batch) for tree in zip(*arrays))
             return pa.array(-np.exp2(-total / (len(arrays[0]) * usual)))
 
-        return isolation(point)
+        return isolation(*columns)

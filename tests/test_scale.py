@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from criticlens.errors import JobError
 from criticlens.jobs import training
+from criticlens.models.detector import Detector
 from criticlens.operators import marts, staging
 from criticlens.operators.joins import look_up
 from criticlens.plans.catalogue import named_queries
@@ -88,3 +89,14 @@ def test_the_vector_detector_copies_no_raw_text(spark, warehouse):
         )
     assert scores.select("text_md5").distinct().count() == 150
     assert not any("review_text" in call.args[0].columns for call in copy.call_args_list)
+
+
+def test_scoring_needs_one_python_worker_per_task(spark):
+    text = F.format_string("word%d word%d", F.col("id") % 3, F.col("id") % 7)
+    rows = materialise(spark.range(0, 60, 1, 1).withColumn("text_cleaned", text))
+    detector, _ = Detector(("id",)).fit(rows, "id")
+    scored = detector.score(rows).select("id", "anomaly_score")
+    assert final_plan(scored).count("ArrowEvalPython") == 1
+    in_two_steps = detector.forest.normality(F.array(detector.input_names)) - detector.threshold
+    inputs = detector.inputs(rows.withColumn("key", F.col("id")), "key")
+    assert_same_rows(scored, inputs.select("key", in_two_steps).toDF(*scored.columns))
