@@ -11,7 +11,6 @@ from criticlens.jobs.parallel import together
 from criticlens.models.detector import BEHAVIOURAL_FEATURES, SCORE_COLUMNS, Detector
 from criticlens.operators import forum
 from criticlens.operators.corpus import labelled_posts
-from criticlens.operators.joins import look_up
 from criticlens.operators.lexicon import with_lexicon_features
 from criticlens.operators.wording import with_word_statistics
 from criticlens.reports import anomalies
@@ -75,15 +74,14 @@ def first_run_scores(reviews: DataFrame) -> DataFrame:
 
 def extended_study(staged: DataFrame, raw_titles: DataFrame, text_vectors: DataFrame) -> Study:
     """Add word statistics and the critic's suspicion score, on the reviews that lack no feature."""
-    critics = scored_critics(staged, raw_titles).select("critic_name", "suspicious_score")
-    reviews, suspicion = together(
-        staged.sparkSession,
-        lambda: training.fit_model_features(staged, raw_titles, ("review_text", *CAREER_FEATURES)),
-        lambda: materialise(critics.dropna()),
-    )
-    measured = training.with_words(reviews).dropna(subset=BEHAVIOURAL_FEATURES)
-    axes, located = training.fit_vector_channel(measured, text_vectors)
-    complete = look_up(located, suspicion, "critic_name", how="inner")
+
+    def suspicion(history: DataFrame) -> DataFrame:
+        return scored_critics(history, raw_titles).select("critic_name", "suspicious_score")
+
+    keep = ("review_text", "suspicious_score", *CAREER_FEATURES)
+    reviews = training.with_words(training.fit_model_features(staged, raw_titles, keep, suspicion))
+    measured = reviews.dropna(subset=(*BEHAVIOURAL_FEATURES, "suspicious_score"))
+    axes, complete = training.fit_vector_channel(measured, text_vectors)
     rows = with_word_statistics(complete, "lexical_diversity", "avg_word_length").withColumn(
         "sentence_marks", sentence_marks(F.col("review_text"))
     )

@@ -4,7 +4,7 @@ Each `fit_` function only learns. The `train_` function beside it also stores th
 with the stored copy, and records the run's metrics.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -126,18 +126,25 @@ def fit_bias(
 
 
 def fit_model_features(
-    staged: DataFrame, raw_titles: DataFrame, keep: Sequence[str] = ()
+    staged: DataFrame,
+    raw_titles: DataFrame,
+    keep: Sequence[str] = (),
+    by_critic: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The rows of `fit_bias` straight from staged reviews, for studies that store no mart or model.
 
-    Each text is cleaned once, and only the cleaned texts of scored reviews pass through the joins.
+    Only scored reviews pass through the joins, with one form of their text: the raw one if that is
+    kept, and else the cleaned one. `by_critic` derives more columns from all staged reviews.
     """
     scored_text = F.when(has_score(), clean_text(F.col("review_text")))
-    cleaned = staged.withColumn("text_cleaned", scored_text)
-    with materialised(cleaned if "review_text" in keep else cleaned.drop("review_text")) as history:
+    cleaned, keeps_raw = staged.withColumn("text_cleaned", scored_text), "review_text" in keep
+    with materialised(cleaned if keeps_raw else cleaned.drop("review_text")) as history:
         scored = history.where(has_score())
         model = ScoreModel().fit(scored.where(in_training()))
-        _, reviews = fit_bias(with_features(scored, raw_titles, history), model, keep)
+        lean = scored.drop("text_cleaned") if keeps_raw else scored
+        critics = by_critic(history) if by_critic else None
+        featured = with_features(lean, raw_titles, history, by_critic=critics)
+        _, reviews = fit_bias(with_cleaned_text(featured), model, keep)
     return reviews
 
 

@@ -86,18 +86,30 @@ def enriched_reviews(staged: DataFrame, raw_titles: DataFrame) -> DataFrame:
 
 
 def with_features(
-    reviews: DataFrame, raw_titles: DataFrame, history: DataFrame, settings: Settings = DEFAULTS
+    reviews: DataFrame,
+    raw_titles: DataFrame,
+    history: DataFrame,
+    settings: Settings = DEFAULTS,
+    by_critic: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the mart's features to some reviews, given all those of their critics and publishers."""
-    rows = with_critic_features(with_titles(reviews, raw_titles), history, settings)
+    """Add the mart's features to some reviews, given all those of their critics and publishers.
+
+    Further columns `by_critic` are attached without another shuffle of the reviews.
+    """
+    rows = with_critic_features(with_titles(reviews, raw_titles), history, settings, by_critic)
     return with_publisher_features(rows, history)
 
 
-def with_critic_features(reviews: DataFrame, history: DataFrame, settings: Settings) -> DataFrame:
+def with_critic_features(
+    reviews: DataFrame, history: DataFrame, settings: Settings, by_critic: DataFrame | None = None
+) -> DataFrame:
     """Add or replace the bursts and habits that follow from all reviews of each one's critic."""
     # Both are joined by critic and date, so that one shuffle brings them to the wide rows.
     days = bursts.with_burst_measures(bursts.daily_counts(history), settings)
-    features = look_up(days, baselines.critic_stats(history), "critic_name")
+    critics = baselines.critic_stats(history)
+    if by_critic is not None:
+        critics = look_up(critics, by_critic, "critic_name")
+    features = look_up(days, critics, "critic_name")
     rows = _renewed(reviews, features, "critic_std_score_10", *bursts.DAY_KEY)
     gap = F.col("score_10") - F.col("critic_mean_score_10")
     return rows.withColumn("z_score_critic", gap / F.col("critic_std_score_10"))

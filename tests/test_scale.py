@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from criticlens.errors import JobError
-from criticlens.jobs import training
+from criticlens.jobs import studies, training
 from criticlens.models.detector import Detector
 from criticlens.operators import marts, staging
 from criticlens.operators.joins import look_up
@@ -100,3 +100,18 @@ def test_scoring_needs_one_python_worker_per_task(spark):
     in_two_steps = detector.forest.normality(F.array(detector.input_names)) - detector.threshold
     inputs = detector.inputs(rows.withColumn("key", F.col("id")), "key")
     assert_same_rows(scored, inputs.select("key", in_two_steps).toDF(*scored.columns))
+
+
+def test_the_extended_study_stages_once_and_joins_one_form_of_the_text(spark):
+    reviews, titles, vectors = reviews_titles_and_vectors(spark)
+    staged, rows_staged = staging.stage_reviews(reviews), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_staged.add(len(batch))
+            yield batch
+
+    with mock.patch.object(training, "with_features", wraps=marts.with_features) as join:
+        study = studies.extended_study(staged.mapInArrow(counted, staged.schema), titles, vectors)
+    assert study.results.count() == rows_staged.value == 150
+    assert "text_cleaned" not in join.call_args.args[0].columns
