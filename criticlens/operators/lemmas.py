@@ -7,6 +7,9 @@ verb 'end' and 'the ending' keeps its noun. Failing that, the commonest reading
 affects another's lemmas.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from criticlens.operators.joins import look_up
 from criticlens.operators.wording import english_stop_words, worded_reviews
 from criticlens.sources.files import materialise
 
+# A dictionary up to this size is sent to the tasks; a larger one is joined word by word.
+SENT_WORDS = 500_000
 _ENDS_SHORT = "(?:[^aeiou]|qu)[aeiou]([^aeiouwxy])"
 
 
@@ -54,15 +59,52 @@ _CUES = {
 }
 
 
-def lemmatise(staged: DataFrame, stop_words: DataFrame, word_forms: DataFrame) -> DataFrame:
+def lemmatise(
+    staged: DataFrame, stop_words: DataFrame, word_forms: DataFrame, sent_words: int = SENT_WORDS
+) -> DataFrame:
     """Per review with a cleaned text: its content words as `tokens`, and their `lemmas`."""
     stops = english_stop_words(stop_words).distinct().withColumn("is_stop", F.lit(True))
     lexicon = materialise(_lemmas_by_cue(word_forms).join(stops, "word", "full"))
     words = tokens.letter_runs(F.col("text_cleaned"), shortest=1).alias("words")
+    texts = worded_reviews(staged).select("review_id", words)
+    if lexicon.count() > sent_words:
+        return _joined(texts, lexicon)
+    return texts.withColumn("kept", _looked_up(lexicon)).select("review_id", "kept.*")
+
+
+def _looked_up(lexicon: DataFrame) -> Column:
+    """The `tokens` and `lemmas` of `words`. Each distinct word of a batch is looked up once."""
+    names = [*_CUES, "none"]
+    cue_of = {word: at for at, listed in enumerate(_CUES.values()) for word in listed.split()}
+    by_cue = lexicon.select("word", "is_stop", *(F.col("lemmas")[n].alias(n) for n in names))
+    sent = lexicon.sparkSession.sparkContext.broadcast(by_cue.toArrow())
+
+    @F.arrow_udf("struct<tokens: array<string>, lemmas: array<string>>")
+    def content_words(texts: pa.Array) -> pa.Array:
+        words = texts.flatten().dictionary_encode()
+        distinct, ids = words.dictionary, words.indices.to_numpy()
+        entries = sent.value.take(pc.index_in(distinct, sent.value["word"]))
+        is_content = pc.and_(entries["is_stop"].is_null(), pc.greater(pc.utf8_length(distinct), 1))
+        kept = is_content.to_numpy()[ids]
+        starts = np.r_[0, texts.value_lengths().to_numpy().cumsum()]
+        no_cue = len(names) - 1
+        gives = np.array([cue_of.get(word, no_cue) for word in distinct.to_pylist()], int)
+        cues = np.r_[no_cue, gives[ids]]
+        cues[starts] = no_cue
+        choices = [pc.coalesce(entries[name].combine_chunks(), distinct) for name in names]
+        lemmas = pa.concat_arrays(choices).take((cues[:-1] * len(distinct) + ids)[kept])
+        offsets = np.r_[0, kept.cumsum()][starts].astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, of) for of in (distinct.take(ids[kept]), lemmas)]
+        return pa.StructArray.from_arrays(lists, ["tokens", "lemmas"])
+
+    return content_words("words")
+
+
+def _joined(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     previous = F.get("words", F.col("position") - 1)
     cues = (F.when(previous.isin(listed.split()), name) for name, listed in _CUES.items())
     occurrences = (
-        materialise(worded_reviews(staged).select("review_id", words))
+        materialise(texts)
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .select("review_id", "position", "word", F.coalesce(*cues, F.lit("none")).alias("cue"))
     )

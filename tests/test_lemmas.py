@@ -6,7 +6,7 @@ from criticlens.operators.lemmas import lemmatise
 from criticlens.plans.texts import lemmatised_tokens
 from criticlens.sources.tables import SCHEMAS, constant_table, read_table
 from tests.labelled_forms import LABELLED
-from tests.support import expected, frame
+from tests.support import assert_same_rows, expected, final_plan, frame
 
 SENTENCES = {
     "They are ending stories, and the ending ends.": "end story ending end",
@@ -47,6 +47,20 @@ def test_words_are_reduced_by_their_part_of_speech(widened):
     assert lemmas_of([*SENTENCES, "!!!"], widened) == SENTENCES
 
 
+def test_words_are_not_shuffled_unless_the_dictionary_is_huge(spark):
+    texts = [*SENTENCES, "so they", "leaves", "—", "!!!"]
+    reviews = constant_table(spark, zip(texts, texts), "review_id string, review_text string")
+    stop_words = frame(spark, "stop_words", [{"word": "the", "lang": "en"}])
+    headwords = [("leaf", "leaf", "noun", 9), ("leave", "leave", "verb", 5)]
+    word_forms = constant_table(spark, headwords, SCHEMAS["word_forms"])
+    joined = lemmatise(reviews, stop_words, word_forms, sent_words=0).toArrow()
+    in_place = lemmatise(reviews.coalesce(1), stop_words, word_forms)
+    assert "Exchange" not in final_plan(in_place)
+    assert_same_rows(in_place, joined)
+    wordless = lemmatise(reviews.where("review_id = '—'"), stop_words, word_forms)
+    assert wordless.collect() == [("—", [], [])]
+
+
 def test_misleading_endings_whatever_other_reviews_say(supplied):
     wanted = {
         "lens canvas bias species circuses wretched": "lens canvas bias species circus wretched",
