@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 from unittest import mock
 
 import pytest
@@ -15,7 +16,7 @@ from criticlens.operators.joins import look_up
 from criticlens.plans.catalogue import named_queries
 from criticlens.session import session_settings
 from criticlens.sources.files import materialise, scratch_folder
-from criticlens.sources.tables import read_table
+from criticlens.sources.tables import constant_table, read_table
 from tests.support import assert_same_rows, expected, final_plan, frame, long_reviews, write_table
 
 # Makes a few kilobytes look like a table too large to broadcast, with a key too large for a task.
@@ -37,6 +38,17 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark):
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("load"), F.max("count")))
 
 
+def test_a_lookup_sorts_by_plain_keys_and_tells_null_from_empty(spark):
+    keys = [(name, day) for name in (None, "", "Ada") for day in (None, 0, 1)]
+    rows = [(*key, at) for at, key in enumerate(keys)]
+    dimension = constant_table(spark, rows[:-1], "name string, day int, place int")
+    facts = constant_table(spark, keys * 2, "name string, day int")
+    joined = look_up(facts, dimension, "name", "day")
+    with session_settings(spark, AS_IF_HUGE):
+        assert len(re.findall(r"Sort \[coalesce\(", final_plan(joined))) == 2
+    assert Counter(map(tuple, joined.collect())) == Counter([*rows[:-1], ("Ada", 1, None)] * 2)
+
+
 def test_the_mart_is_the_same_when_nothing_can_be_broadcast(spark, awkward_dir):
     with session_settings(spark, AS_IF_HUGE):
         staged = materialise(staging.stage_reviews(read_table(spark, awkward_dir, "raw_reviews")))
