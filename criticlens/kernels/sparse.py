@@ -4,9 +4,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from criticlens.kernels.terms import occurrences
+from criticlens.kernels.terms import TermIndex
 
 # The most rows that are held as a dense matrix, and the most pairs of entries, at a time.
 _DENSE_ROWS, _PAIRS = 2048, 200_000
@@ -92,21 +91,22 @@ class SparseRows(NamedTuple):
 class TermEncoder(NamedTuple):
     """Turns texts into matrix rows: term counts or, given `idf`, unit-length TF-IDF."""
 
-    terms: pa.Array
-    longest: int
+    vocabulary: TermIndex
+    width: int
     idf: np.ndarray | None
     sublinear: bool
 
     def counts(self, texts: pa.Array) -> SparseRows:
         """How often each text holds each vocabulary term."""
-        width, found = len(self.terms), []
-        for rows, ids, terms in occurrences(texts, self.longest):
-            columns = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()[ids]
-            found.append((rows * width + columns)[columns >= 0])
-        cells, counts = np.unique(np.concatenate(found), return_counts=True)
-        rows, columns = np.divmod(cells, max(width, 1))
-        lengths = np.bincount(rows, minlength=len(texts))
-        return SparseRows(lengths, columns, counts.astype(float), width)
+        # The narrowest numbers that hold a row and a column are sorted fastest.
+        shift = self.width.bit_length()
+        kind = np.int32 if len(texts) << shift < 2**31 else np.int64
+        found = self.vocabulary.find(texts)
+        cells = np.concatenate([rows.astype(kind) << shift | columns for rows, columns in found])
+        cells, counts = np.unique(cells, return_counts=True)
+        lengths = np.diff(cells.searchsorted(np.arange(len(texts) + 1, dtype=kind) << shift))
+        columns = (cells & ((1 << shift) - 1)).astype(np.intp)
+        return SparseRows(lengths, columns, counts.astype(float), self.width)
 
     def weigh(self, counts: SparseRows) -> SparseRows:
         """The model's input for these counts."""

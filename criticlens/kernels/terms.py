@@ -21,19 +21,79 @@ class Occurrences(NamedTuple):
     terms: pa.Array
 
 
-def _owners(lists: pa.ListArray) -> np.ndarray:
-    return np.arange(len(lists)).repeat(lists.value_lengths().to_numpy())
-
-
 def _tokens(texts: pa.Array) -> Occurrences:
     pieces = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), " ")
     distinct_pieces = pieces.flatten().dictionary_encode()
     runs = pc.split_pattern_regex(distinct_pieces.dictionary, r"[^\pL\pN_]+")
     words = runs.flatten().dictionary_encode()
-    found = pa.ListArray.from_arrays(runs.offsets, words.indices).take(distinct_pieces.indices)
-    ids, rows = found.flatten().to_numpy().astype(np.int64), _owners(pieces)[_owners(found)]
-    is_token = (pc.utf8_length(words.dictionary).to_numpy() >= 2)[ids]
-    return Occurrences(rows[is_token], ids[is_token], words.dictionary.cast(pa.string()))
+    run_ids = words.indices.to_numpy().astype(np.int64)
+    is_token = (pc.utf8_length(words.dictionary).to_numpy() >= 2)[run_ids]
+    # Each distinct piece owns a stretch of the tokens, which every use of it repeats.
+    starts = np.r_[0, is_token.cumsum()][runs.offsets.to_numpy()]
+    uses = distinct_pieces.indices.to_numpy().astype(np.intp)
+    sizes = np.diff(starts).take(uses)
+    bounds = np.r_[0, sizes.cumsum()]
+    places = (starts.take(uses) - bounds[:-1]).repeat(sizes)
+    places += np.arange(len(places))
+    rows = np.arange(len(texts)).repeat(np.diff(bounds[pieces.offsets.to_numpy()]))
+    return Occurrences(rows, run_ids[is_token].take(places), words.dictionary.cast(pa.string()))
+
+
+class TermIndex(NamedTuple):
+    """Finds the terms of a vocabulary by the numbers of their words, without spelling out phrases.
+
+    Attributes:
+        words: All words of the terms. A word's place is its number as a phrase of one word.
+        phrases: For each length from two, the beginnings of terms, as the number of the shorter
+            beginning times the number of words, plus that of the last word.
+        columns: For each length from one, each beginning's place in the vocabulary, or -1.
+    """
+
+    words: pa.Array
+    phrases: list[pa.Array]
+    columns: list[np.ndarray]
+
+    def find(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the text's row and the term's place of all occurrences."""
+        rows, ids, words = _tokens(texts)
+        ids = _places(words, self.words).take(ids)
+        goes_on = np.r_[(rows[1:] == rows[:-1]) & (ids[1:] >= 0), False]
+        ends = np.flatnonzero(ids >= 0)
+        begun = ids.take(ends)
+        for length, known in enumerate(self.columns):
+            if length:
+                longer = goes_on.take(ends)
+                ends = ends[longer] + 1
+                codes = begun[longer] * len(self.words) + ids.take(ends)
+                begun = _places(pa.array(codes), self.phrases[length - 1])
+                ends, begun = ends[begun >= 0], begun[begun >= 0]
+            columns = known.take(begun)
+            is_term = columns >= 0
+            yield rows.take(ends[is_term]), columns[is_term]
+
+
+def _places(values: pa.Array, among: pa.Array) -> np.ndarray:
+    return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def index_terms(terms: pa.Array, longest: int) -> TermIndex:
+    """Index the distinct terms of a vocabulary, up to `longest` tokens."""
+    split = pc.split_pattern(terms, " ")
+    words = split.flatten().dictionary_encode()
+    ids, bounds = words.indices.to_numpy().astype(np.int64), split.offsets.to_numpy()
+    places, lengths = np.arange(len(terms)), np.diff(bounds)
+    index, begun, known = TermIndex(words.dictionary, [], []), ids[bounds[:-1]], words
+    for length in range(1, longest + 1):
+        if length > 1:
+            codes = begun * len(index.words) + ids[bounds[places] + length - 1]
+            known = pa.array(codes).dictionary_encode()
+            begun = known.indices.to_numpy().astype(np.int64)
+            index.phrases.append(known.dictionary)
+        is_whole = lengths[places] == length
+        index.columns.append(np.full(len(known.dictionary), -1, np.int32))
+        index.columns[-1][begun[is_whole]] = places[is_whole]
+        places, begun = places[~is_whole], begun[~is_whole]
+    return index
 
 
 def occurrences(texts: pa.Array, longest: int) -> Iterator[Occurrences]:

@@ -40,7 +40,7 @@ class LinearTextModel:
     def term_table(self, spark: SparkSession) -> DataFrame:
         """Every vocabulary term with its doc_count and coefficient."""
         columns = {
-            "term": self.vectoriser.encoder().terms,
+            "term": self.vectoriser.term_array(),
             "doc_count": self.vectoriser.doc_counts,
             "coefficient": self.coefficients,
         }

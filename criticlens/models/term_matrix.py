@@ -85,7 +85,7 @@ def term_matrix(
     every row to Arrow anew for each of them.
     """
     encoder = vectoriser.encoder()
-    column_type = np.min_scalar_type(len(encoder.terms))
+    column_type = np.min_scalar_type(encoder.width)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,6 +98,6 @@ def term_matrix(
     packed = documents.select("text_cleaned", targets).mapInArrow(pack, "block binary")
     blocks = packed.rdd.map(lambda row: bytes(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield TermMatrix(blocks, len(encoder.terms))
+        yield TermMatrix(blocks, encoder.width)
     finally:
         blocks.unpersist()

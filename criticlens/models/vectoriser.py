@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from criticlens.errors import NotFittedError
 from criticlens.kernels.sparse import TermEncoder
-from criticlens.kernels.terms import term_counts
+from criticlens.kernels.terms import index_terms, term_counts
 from criticlens.operators.ranking import top_k
 
 
@@ -71,22 +71,27 @@ class Vectoriser:
             documents=sum(total["doc_count"].to_pylist()),
         )
 
-    def encoder(self) -> TermEncoder:
-        """What a task needs to turn `token_lists` into matrix rows."""
+    def term_array(self) -> pa.Array:
+        """The terms, in the order of the matrix columns."""
         if self.terms is None:
             raise NotFittedError("The vocabulary has not been fitted.")
+        return pa.array(self.terms, pa.string())
+
+    def encoder(self) -> TermEncoder:
+        """What a task needs to turn `token_lists` into matrix rows."""
+        vocabulary = index_terms(self.term_array(), self.longest)
         idf = np.log((1 + self.documents) / (1 + self.doc_counts)) + 1 if self.use_idf else None
-        return TermEncoder(pa.array(self.terms, pa.string()), self.longest, idf, self.sublinear)
+        return TermEncoder(vocabulary, len(self.terms), idf, self.sublinear)
 
     def weights(self) -> Column:
         """The vocabulary terms in `text_cleaned`, each with its occurrences and weight."""
-        encoder = self.encoder()
+        encoder, terms = self.encoder(), self.term_array()
 
         @F.arrow_udf("array<struct<term: string, occurrences: int, weight: double>>")
         def term_weights(texts: pa.Array) -> pa.Array:
             counts = encoder.counts(texts)
             fields = {
-                "term": encoder.terms.take(counts.columns),
+                "term": terms.take(counts.columns),
                 "occurrences": counts.values.astype(np.int32),
                 "weight": encoder.weigh(counts).values,
             }
