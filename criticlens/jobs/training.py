@@ -88,9 +88,13 @@ def scored_texts(reviews: DataFrame) -> DataFrame:
 
 
 def fit_score(staged: DataFrame) -> tuple[ScoreModel, DataFrame]:
-    """The score model learned from the training fold, and the documents of both folds."""
-    columns = ("review_id", "split", "score_10", "text_cleaned")
-    documents = materialise(scored_texts(staged).select(*columns))
+    """The score model learned from the training fold, and the documents of both folds.
+
+    Reviews that bring their `text_cleaned` are read where they are, so they should be stored.
+    """
+    documents = scored_texts(staged).select("review_id", "split", "score_10", "text_cleaned")
+    if "text_cleaned" not in staged.columns:
+        documents = materialise(documents)
     return ScoreModel().fit(documents.where(in_training())), documents
 
 

@@ -201,3 +201,11 @@ def test_the_vector_detector_flags_a_twentieth_and_records_all_metrics(
     assert entry.text_value["embedder"] == "vectors"
     assert entry.number_value["n_reviews"] == len(rows)
     assert entry.number_value["sentiment_vs_label_agreement"] > 0.7
+
+
+def test_the_score_model_reads_cleaned_texts_where_they_are_stored(spark, warehouse):
+    made_up = ("id AS review_id", "'train' AS split", "7 AS score_10", "'fine' AS text_cleaned")
+    cleaned = warehouse.table("cleaned").replace(spark.range(0, 20, 1, 2).selectExpr(*made_up))
+    _, documents = training.fit_score(cleaned)
+    assert set(documents.inputFiles()) == set(cleaned.inputFiles())
+    assert documents.count() == 20
