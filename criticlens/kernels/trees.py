@@ -1,7 +1,8 @@
 """Isolation trees (Liu, Ting and Zhou, "Isolation Forest", 2008).
 
 A tree is stored as a complete binary heap, so that a whole batch walks it in a fixed number of
-array steps. Below a real leaf, infinite cuts send every row to the left.
+array steps. Below a real leaf, infinite cuts send every row to the left. The rows at a node are a
+set of bits, so one operation takes 64 of them across a cut.
 """
 
 import math
@@ -9,6 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The most rows whose bits are held for every cut at a time.
+_ROWS = 10_240
+
 
 class Tree(NamedTuple):
     """The feature and cut of each inner node, numbered from 1, and each leaf's path length."""
@@ -49,15 +53,53 @@ def grow_tree(sample: np.ndarray, height: int, random: np.random.Generator) -> T
     return tree
 
 
-def path_lengths(tree: Tree, points: np.ndarray) -> np.ndarray:
-    """How many cuts the tree needs to isolate each point."""
-    width = len(tree.path_lengths)
-    cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
-    nodes = np.ones(len(points), np.int64)
-    for _ in range(width.bit_length() - 1):
-        # No index needs wrapping; this mode is just the fastest.
-        tested = cells.take(row_starts + tree.features.take(nodes, mode="wrap"), mode="wrap")
-        above = tested > tree.cuts.take(nodes, mode="wrap")
-        nodes += nodes
-        nodes += above
-    return tree.path_lengths.take(nodes - width)
+def path_lengths(trees: Tree, points: np.ndarray) -> np.ndarray:
+    """How many cuts a tree needs to isolate each point; for stacked trees, the sum over them."""
+    features, cuts, lengths = map(np.atleast_2d, trees)
+    total = np.zeros(len(points))
+    for first in range(0, len(points), _ROWS):
+        some, sums = points[first : first + _ROWS], total[first : first + _ROWS]
+        above, places = _rows_above(some, features, cuts)
+        for own_places, own_lengths in zip(places, lengths):
+            sums += own_lengths.take(_leaves(above, own_places, len(some)))
+    return total
+
+
+def _rows_above(
+    points: np.ndarray, features: np.ndarray, cuts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of rows above the cuts, and each node's place among them. Set 0 is empty."""
+    words, bits = np.divmod(np.arange(len(points)), 64)
+    masks, size = np.uint64(1) << bits.astype(np.uint64), words[-1] + 1
+    is_cut = cuts < np.inf
+    above = np.zeros((1 + is_cut.sum(), size), "<u8")
+    places, first = np.zeros(cuts.shape, np.intp), 1
+    for feature in np.unique(features[is_cut]):
+        nodes, values = np.flatnonzero(is_cut & (features == feature)), points[:, feature]
+        # With the cuts falling, a row is in every set from the first cut that it exceeds.
+        falling, ranks = np.unique(-cuts.take(nodes), return_inverse=True)
+        joining = np.zeros((len(falling) + 1, size), np.uint64)
+        np.add.at(joining.ravel(), falling.searchsorted(-values, "right") * size + words, masks)
+        np.bitwise_or.accumulate(joining[:-1], out=above[first : first + len(falling)])
+        places.put(nodes, first + ranks)
+        first += len(falling)
+    return above, places
+
+
+def _leaves(above: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
+    """The leaf of one tree that each row ends in. Its turns are the bits of that number."""
+    width = len(places)
+    reaching = np.empty((width + 1, above.shape[1]), above.dtype)
+    reaching[1] = ~above[0]
+    leaves = np.zeros(count, np.min_scalar_type(width - 1))
+    for depth in range(width.bit_length() - 1):
+        first, end = 1 << depth, 2 << depth
+        right = above.take(places[first:end], axis=0)
+        right &= reaching[first:end]
+        turns = np.bitwise_or.reduce(right).astype(above.dtype, copy=False)
+        leaves += leaves
+        leaves += np.unpackbits(turns.view(np.uint8), count=count, bitorder="little")
+        if end < width:
+            np.bitwise_xor(reaching[first:end], right, out=reaching[end : 2 * end : 2])
+            reaching[end + 1 : 2 * end : 2] = right
+    return leaves

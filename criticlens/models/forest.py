@@ -84,12 +84,11 @@ class IsolationForest:
             raise NotFittedError("The forest has not been fitted.")
         if not self.usual_length:
             return F.lit(-0.5)
-        arrays, usual = (self.features, self.cuts, self.path_lengths), self.usual_length
+        trees, usual = Tree(self.features, self.cuts, self.path_lengths), self.usual_length
 
         @F.arrow_udf("double")
         def isolation(*values: pa.Array) -> pa.Array:
-            batch = points(*values)
-            total = sum(path_lengths(Tree(*tree), batch) for tree in zip(*arrays))
-            return pa.array(-np.exp2(-total / (len(arrays[0]) * usual)))
+            total = path_lengths(trees, points(*values))
+            return pa.array(-np.exp2(-total / (len(trees.cuts) * usual)))
 
         return isolation(*columns)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from criticlens.errors import MissingInputError, NotFittedError
-from criticlens.kernels.trees import expected_path_length, grow_tree, path_lengths
+from criticlens.kernels.trees import Tree, expected_path_length, grow_tree, path_lengths
 from criticlens.models.detector import Detector
 from criticlens.models.forest import IsolationForest
 from criticlens.models.store import load_model, save_model
@@ -50,6 +50,23 @@ def test_a_tree_gives_each_point_its_depth_plus_the_allowance_of_its_leaf():
     np.testing.assert_allclose(path_lengths(tree, points), [walk(point) for point in points])
 
 
+@pytest.mark.parametrize("height, count", [(1, 1), (8, 65), (9, 11_000)])
+def test_stacked_trees_give_the_sum_of_their_walks_to_the_last_bit(height, count):
+    random = np.random.default_rng(2)
+    trees = [grow_tree(random.random((size, 3)), height, random) for size in (1, 2, 300, 600)]
+    edges = [np.nan, np.inf, -np.inf, *trees[-1].cuts[:16]]
+    points = random.choice(np.r_[edges, random.random(100)], (count, 3))
+
+    def walk(tree):
+        nodes = np.ones(count, int)
+        for _ in range(height):
+            nodes = 2 * nodes + (points[np.arange(count), tree.features[nodes]] > tree.cuts[nodes])
+        return tree.path_lengths[nodes - 2**height]
+
+    stacked = Tree(*map(np.array, zip(*trees * 2)))
+    np.testing.assert_array_equal(path_lengths(stacked, points), sum(map(walk, trees * 2)))
+
+
 @pytest.mark.parametrize("count", [900, 200_000])
 def test_every_tree_gets_a_full_sample_and_little_more(spark, count):
     dealt = IsolationForest()._candidates(spark.range(count), "id", F.array("id"), count)
