@@ -55,7 +55,9 @@ class TermMatrix:
             yield total
 
         partial_sums = source.mapPartitions(partition_sum)
-        while partial_sums.getNumPartitions() > _FEWEST_TASKS:
+        # The sums of other measures take megabytes each, so their tree goes on to a single one.
+        few = _FEWEST_TASKS if light or source.getNumPartitions() <= _FEWEST_TASKS else 1
+        while partial_sums.getNumPartitions() > few:
             partial_sums = _added_in_groups(partial_sums)
         # The measure of no rows gives the result its shape when there are no blocks.
         no_rows = SparseRows(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0), width)
