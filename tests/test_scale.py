@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from criticlens.errors import JobError
 from criticlens.jobs import studies, training
 from criticlens.models.detector import Detector
+from criticlens.models.store import load_model
 from criticlens.operators import marts, staging
 from criticlens.operators.joins import look_up
 from criticlens.plans.catalogue import named_queries
 from criticlens.session import session_settings
 from criticlens.sources.files import materialise, scratch_folder
+from criticlens.sources.metrics import read_metrics
 from criticlens.sources.tables import constant_table, read_table
 from tests.support import assert_same_rows, expected, final_plan, frame, long_reviews, write_table
 
@@ -127,3 +129,22 @@ def test_the_extended_study_stages_once_and_joins_one_form_of_the_text(spark):
         study = studies.extended_study(staged.mapInArrow(counted, staged.schema), titles, vectors)
     assert study.results.count() == rows_staged.value == 150
     assert "text_cleaned" not in join.call_args.args[0].columns
+
+
+def test_the_vector_detector_joins_verdicts_instead_of_texts(spark, warehouse):
+    reviews, titles, vectors = reviews_titles_and_vectors(spark)
+    is_cached = F.md5("review_content") < "8"
+    is_fresh = is_cached & (F.col("review_score") > "3")
+    labelled = reviews.withColumn("review_type", F.when(is_fresh, "Fresh").otherwise("Rotten"))
+    with mock.patch.object(training, "with_vectors", wraps=training.with_vectors) as join:
+        scores = training.train_models(
+            warehouse, labelled, titles, text_vectors=vectors.where("text_md5 < '8'")
+        )
+    assert not {"review_text", "text_cleaned"} & {*join.call_args.args[0].columns}
+    assert 0 < scores.count() == reviews.where(is_cached).count() < 150
+
+    scored = training.scored_texts(warehouse.read("stage_reviews").join(scores, "review_id"))
+    rows = load_model(warehouse, training.SENTIMENT).classify(scored).toPandas()
+    agrees = 2 * rows.review_type_encoded - 1 == rows.predicted_sentiment
+    recorded = read_metrics(warehouse).where("metric = 'sentiment_vs_label_agreement'").first()
+    assert recorded.number_value == pytest.approx(agrees.mean())

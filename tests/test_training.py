@@ -17,7 +17,7 @@ from criticlens.sources.files import materialise
 from criticlens.sources.metrics import read_metrics
 from criticlens.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import expected
+from tests.support import assert_same_rows, expected, frame
 
 
 @pytest.fixture(scope="module")
@@ -209,3 +209,15 @@ def test_the_score_model_reads_cleaned_texts_where_they_are_stored(spark, wareho
     _, documents = training.fit_score(cleaned)
     assert set(documents.inputFiles()) == set(cleaned.inputFiles())
     assert documents.count() == 20
+
+
+def test_the_sentiment_model_reads_cleaned_texts_where_they_are_stored(spark, warehouse):
+    # The reviews and the audience text are made up for this test.
+    labels = ("'train' AS split", "int(id % 2) AS review_type_encoded")
+    reviews = spark.range(0, 20, 1, 2).selectExpr("hex(id) AS review_id", *labels)
+    cleaned = warehouse.table("cleaned").replace(reviews.withColumn("text_cleaned", F.lit("fine")))
+    corpus = frame(spark, "raw_corpus", [{"review": "So <b>DULL</b>!", "sentiment": "negative"}])
+    model, documents = training.fit_sentiment(cleaned, corpus)
+    assert set(cleaned.inputFiles()) < set(documents.inputFiles())
+    assert_same_rows(documents, training.sentiment_documents(cleaned, corpus))
+    assert model.vectoriser.documents == 21
